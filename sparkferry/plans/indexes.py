@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from sparkferry.functions.index_names import index_date, index_name_for
 from sparkferry.operators.clean import clean_for_index
-from sparkferry.session import read_table
+from sparkferry.session import checkpoint, read_table
 from sparkferry.sources.index_store import FileIndexStore
 
 RETENTION_DAYS = 30
@@ -105,12 +105,13 @@ def retention_plan(docs: DataFrame, run_date: dt.date, retention_days: int = RET
 def apply_retention(store: FileIndexStore, run_date: dt.date, retention_days: int = RETENTION_DAYS) -> DataFrame:
     """Delete the store's indexes older than the retention period; returns the plan.
 
-    The plan is computed from the documents and collected (one row per
-    index, a small list), then each index marked ``delete`` is removed. An
-    index that is already gone counts as deleted, so a rerun is harmless.
+    The plan is computed from the documents and checkpointed before
+    anything is deleted; the indexes marked ``delete`` (one name per index,
+    a short list) are then removed. An index that is already gone counts as
+    deleted, so a rerun is harmless.
     """
     spark = SparkSession.getActiveSession()
-    plan = retention_plan(store.read(spark), run_date, retention_days)
+    plan = checkpoint(retention_plan(store.read(spark), run_date, retention_days))
     rows = plan.where(F.col("action") == "delete").select("index_name").collect()
     for r in rows:
         store.delete_index(r["index_name"])
@@ -173,3 +174,55 @@ def appended_view(store: FileIndexStore, index: str) -> DataFrame:
     spark = SparkSession.getActiveSession()
     return store.read(spark, [index]).select("index_name", "doc_id",
                                              product_id_of(F.col("source")).alias("product_id"))
+
+
+# -- reference SQL (DuckDB dialect, tables as views) used by the tests -----------------
+
+_DISTINCT_DOCS = "(SELECT DISTINCT ON (index_name, doc_id) * FROM index_docs)"
+_PRODUCT_ID = "CAST(json_extract_string(source, '$.product_id') AS BIGINT)"
+
+DOC_COUNTS_SQL = f"""
+SELECT index_name, count(*) AS n_docs, count(DISTINCT {_PRODUCT_ID}) AS n_products,
+       min(written_at) AS first_written, max(written_at) AS last_written
+FROM {_DISTINCT_DOCS} GROUP BY 1"""
+
+LATEST_DOC_SQL = f"""
+SELECT product_id, index_name, doc_id, written_at, price, category FROM (
+    SELECT {_PRODUCT_ID} AS product_id, index_name, doc_id, written_at,
+           CAST(json_extract_string(source, '$.price') AS DOUBLE) AS price,
+           json_extract_string(source, '$.category') AS category,
+           row_number() OVER (PARTITION BY {_PRODUCT_ID}
+                              ORDER BY written_at DESC, doc_id DESC, index_name DESC) AS rn
+    FROM index_docs)
+WHERE rn = 1 AND product_id IS NOT NULL"""
+
+RERUN_DUPLICATES_SQL = f"""
+SELECT index_name, {_PRODUCT_ID} AS product_id, count(*) AS n_docs, list_sort(list(doc_id)) AS doc_ids
+FROM {_DISTINCT_DOCS} GROUP BY index_name, source HAVING count(*) >= 2"""
+
+RECONCILE_SQL = f"""
+WITH latest AS ({LATEST_DOC_SQL})
+SELECT p.product_id,
+       CASE WHEN l.product_id IS NULL THEN 'missing' ELSE 'price_differs' END AS status
+FROM products p LEFT JOIN latest l USING (product_id)
+WHERE l.product_id IS NULL
+   OR (round(l.price, 2) IS NULL) <> (p.price IS NULL)
+   OR round(l.price, 2) <> CAST(p.price AS DOUBLE)"""
+
+RETENTION_PLAN_SQL = """
+SELECT index_name, strptime(substr(index_name, 10), '%Y_%m_%d')::DATE AS index_date,
+       CASE WHEN strptime(substr(index_name, 10), '%Y_%m_%d')::DATE < DATE '2026-03-07' THEN 'delete' ELSE 'keep' END
+           AS action,
+       count(DISTINCT doc_id) AS n_docs
+FROM index_docs GROUP BY 1"""
+
+UPSERT_RESULT_SQL = f"""
+WITH e AS (SELECT * FROM {_DISTINCT_DOCS} WHERE index_name = 'es_index_2026_03_15')
+SELECT index_name, doc_id, {_PRODUCT_ID} AS product_id, NULL::VARCHAR AS sku, NULL::VARCHAR AS category,
+       NULL::FLOAT AS price, NULL::INTEGER AS stock_qty, NULL::VARCHAR AS updated_at
+FROM e WHERE doc_id NOT IN (SELECT CAST(product_id AS VARCHAR) FROM products)
+UNION ALL
+SELECT 'es_index_2026_03_15', CAST(product_id AS VARCHAR), product_id, coalesce(sku, 'nan'),
+       coalesce(category, 'nan'), price::FLOAT, coalesce(stock_qty, 0),
+       strftime(updated_at, '%Y-%m-%dT%H:%M:%S.%g')
+FROM products"""

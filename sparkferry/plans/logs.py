@@ -254,3 +254,93 @@ def hourly_volume_anomalies(logs: DataFrame, threshold: float = 4.0, min_count:
 
 def log_anomaly_model(spark: SparkSession, folder: str) -> DataFrame:
     return hourly_volume_anomalies(_logs(spark, folder))
+
+
+# -- reference SQL (DuckDB dialect, tables as views) used by the tests -----------------
+
+_STRIPPED = r"upper(regexp_replace(level, '^\s+|\s+$', '', 'g'))"
+NORM_LEVEL_SQL = (f"CASE {_STRIPPED} WHEN 'WARN' THEN 'WARNING' WHEN 'FATAL' THEN 'CRITICAL' "
+                  f"ELSE {_STRIPPED} END")
+LEVEL_RANK_SQL = ("CASE {lvl} WHEN 'DEBUG' THEN 10 WHEN 'INFO' THEN 20 WHEN 'WARNING' THEN 30 "
+                  "WHEN 'ERROR' THEN 40 WHEN 'CRITICAL' THEN 50 END")
+ISO = "'%Y-%m-%dT%H:%M:%S.%g'"
+LINE_SQL = ("'[' || strftime(ts, '%Y-%m-%d %H:%M:%S,%g') || '] {' || filename || ':' || "
+            "coalesce(CAST(lineno AS VARCHAR), 'null') || '} ' || level || ' - ' || coalesce(message, 'null')")
+
+CLEAN_LOG_RECORDS_SQL = f"""
+SELECT strftime(ts, {ISO}) AS ts, strftime(received_at, {ISO}) AS received_at,
+       coalesce(host, 'nan') AS host, coalesce(logger, 'nan') AS logger,
+       coalesce(filename, 'nan') AS filename, coalesce(lineno, 0) AS lineno,
+       coalesce(level, 'nan') AS level, coalesce(message, 'nan') AS message, context
+FROM log_records"""
+
+LOGS_INDEX_DOCS_SQL = f"""
+SELECT *, 'es_index_2026_04_06' AS index_name FROM ({CLEAN_LOG_RECORDS_SQL})"""
+
+LOG_INDEX_NAMES_SQL = """
+SELECT DISTINCT ts::DATE AS event_date, 'es_index_' || strftime(ts::DATE, '%Y_%m_%d') AS index_name
+FROM log_records"""
+
+_NORMALIZED = f"""SELECT * REPLACE ({NORM_LEVEL_SQL} AS level) FROM log_records"""
+
+LEVEL_FILTER_SQL = f"""
+SELECT * FROM ({_NORMALIZED}) WHERE level IN ('INFO', 'WARNING', 'ERROR', 'CRITICAL')"""
+
+ROUTED_SQL = f"""
+SELECT r.route, l.ts, l.host, l.filename, l.lineno, l.level, l.message
+FROM ({LEVEL_FILTER_SQL}) l
+JOIN (SELECT route, {LEVEL_RANK_SQL.format(lvl=NORM_LEVEL_SQL.replace('level', 'min_level'))} AS rank
+      FROM log_routes WHERE enabled) r
+  ON {LEVEL_RANK_SQL.format(lvl='l.level')} >= r.rank"""
+
+FORMAT_LINES_SQL = f"""
+SELECT ts, host, {LINE_SQL} AS line
+FROM ({_NORMALIZED}) WHERE level IN ('DEBUG', 'INFO', 'WARNING', 'ERROR', 'CRITICAL')"""
+
+ROUTE_WRITE_SQL = f"SELECT route, {LINE_SQL} AS line FROM ({ROUTED_SQL})"
+
+DEDUPE_SQL = "SELECT DISTINCT * FROM log_records"
+
+LATE_ARRIVALS_SQL = """
+SELECT host, count(*) AS n_late, max(epoch_us(received_at) - epoch_us(ts)) / 1e6 AS max_lag_s
+FROM (SELECT DISTINCT * FROM log_records)
+WHERE epoch_us(received_at) - epoch_us(ts) > 600000000 GROUP BY host"""
+
+LEVEL_COUNTS_HOURLY_SQL = f"""
+SELECT date_trunc('hour', ts) AS hour,
+       CASE WHEN level IN ('DEBUG', 'INFO', 'WARNING', 'ERROR', 'CRITICAL') THEN level ELSE 'UNKNOWN' END AS level,
+       count(*) AS n
+FROM ({_NORMALIZED.replace('FROM log_records', 'FROM (SELECT DISTINCT * FROM log_records)')})
+GROUP BY 1, 2"""
+
+_ERRORS = f"""
+SELECT * FROM ({_NORMALIZED.replace('FROM log_records', 'FROM (SELECT DISTINCT * FROM log_records)')})
+WHERE level IN ('ERROR', 'CRITICAL')"""
+
+ERROR_TOP_FILES_SQL = f"""
+SELECT CAST(row_number() OVER (ORDER BY n DESC, filename) AS INTEGER) AS rank, filename, n
+FROM (SELECT filename, count(*) AS n FROM ({_ERRORS}) GROUP BY filename)
+ORDER BY n DESC, filename LIMIT 10"""
+
+ERROR_SPIKES_SQL = f"""
+WITH c AS (SELECT filename, date_trunc('hour', ts) AS hour, count(*) AS n FROM ({_ERRORS}) GROUP BY 1, 2),
+b AS (SELECT filename, hour, n,
+             coalesce(sum(n) OVER (PARTITION BY filename ORDER BY epoch(hour) / 3600
+                                   RANGE BETWEEN 24 PRECEDING AND 1 PRECEDING), 0) / 24.0 AS baseline
+      FROM c)
+SELECT filename, hour, n, baseline FROM b WHERE n >= 10 AND n > 3 * baseline"""
+
+MESSAGE_TEMPLATES_SQL = f"""
+WITH d AS (SELECT * FROM ({_NORMALIZED.replace('FROM log_records', 'FROM (SELECT DISTINCT * FROM log_records)')})
+           WHERE level IN ('DEBUG', 'INFO', 'WARNING', 'ERROR', 'CRITICAL') AND message IS NOT NULL),
+t AS (SELECT level, regexp_replace(regexp_replace(split_part(message, chr(10), 1),
+                                                  '^[ \\t\\r]+|[ \\t\\r]+$', '', 'g'), '[0-9]+', '#', 'g') AS template
+      FROM d)
+SELECT level, template, count(*) AS n FROM t WHERE template <> '' GROUP BY 1, 2"""
+
+RUN_SUMMARIES_SQL = f"""
+SELECT context.run_id AS run_id, min(ts) AS first_ts, max(ts) AS last_ts, count(*) AS n,
+       count(*) FILTER (WHERE level IN ('ERROR', 'CRITICAL')) AS n_errors,
+       count(DISTINCT context.index_name) AS n_indexes
+FROM ({_NORMALIZED.replace('FROM log_records', 'FROM (SELECT DISTINCT * FROM log_records)')})
+WHERE context IS NOT NULL AND context.run_id IS NOT NULL GROUP BY 1"""

@@ -253,3 +253,82 @@ def products_incremental_extract(spark: SparkSession, folder: str,
     while incremental_extract(lambda mark: products, change_time(), output, state, initial_mark) > 0:
         pass
     return spark.read.parquet(output).select(*products.columns)
+
+
+# -- reference SQL (DuckDB dialect, tables as views) used by the tests -----------------
+
+STRIP = r"regexp_replace({c}, '^\s+|\s+$', '', 'g')"
+ISO = "'%Y-%m-%dT%H:%M:%S.%g'"
+
+
+def _norm_sql(c: str) -> str:
+    return f"upper({STRIP.format(c=c)})"
+
+
+TEMPORAL_TO_ISO_SQL = f"""
+SELECT product_id, strftime(release_date, {ISO}) AS release_date,
+       strftime(created_at, {ISO}) AS created_at, strftime(updated_at, {ISO}) AS updated_at
+FROM products"""
+
+FILL_NUMERIC_SQL = """
+SELECT product_id, coalesce(stock_qty, 0) AS stock_qty,
+       CASE WHEN weight_kg IS NULL OR isnan(weight_kg) THEN 0.0 ELSE weight_kg END AS weight_kg
+FROM products"""
+
+FILL_STRING_SQL = """
+SELECT product_id, coalesce(sku, 'nan') AS sku, coalesce(category, 'nan') AS category,
+       coalesce(brand, 'nan') AS brand, coalesce(description, 'nan') AS description
+FROM products"""
+
+FILL_BOOLEAN_SQL = """
+SELECT product_id, is_active, coalesce(CAST(is_active AS VARCHAR), 'nan') AS is_active_text FROM products"""
+
+DECIMAL_TO_FLOAT_SQL = "SELECT product_id, price::FLOAT AS price, cost::FLOAT AS cost FROM products"
+
+TAGS_TEXT_SQL = "'[' || array_to_string(list_transform(tags, lambda x: coalesce(x, 'null')), ', ') || ']'"
+
+ARRAY_TO_STRING_SQL = f"SELECT product_id, {TAGS_TEXT_SQL} AS tags FROM products"
+
+ROW_COUNT_GUARD_SQL = """
+SELECT 'whole' AS input, count(*) AS row_count, count(*) = 0 AS is_empty FROM products
+UNION ALL
+SELECT 'empty', count(*), count(*) = 0 FROM products WHERE product_id < 0"""
+
+CATEGORY_SUMMARY_SQL = f"""
+SELECT {_norm_sql('category')} AS category, count(*) AS n_products,
+       count(*) FILTER (WHERE is_active) AS n_active, avg(price)::DOUBLE AS avg_price,
+       min(price) AS min_price, max(price) AS max_price
+FROM products GROUP BY 1"""
+
+TAG_COUNTS_SQL = """
+WITH t AS (SELECT product_id, unnest(tags) AS tag FROM products)
+SELECT tag, count(DISTINCT product_id) AS n_products, count(*) AS n_occurrences
+FROM t WHERE tag IS NOT NULL GROUP BY tag"""
+
+SKU_CONFLICTS_SQL = f"""
+SELECT {_norm_sql('sku')} AS sku_norm, count(*) AS n, list_sort(list(product_id)) AS product_ids
+FROM products GROUP BY 1 HAVING count(*) >= 2"""
+
+QUALITY_VIOLATIONS_SQL = f"""
+WITH p AS (SELECT *, {_norm_sql('sku')} AS sku_norm FROM products),
+     s AS (SELECT sku_norm FROM p GROUP BY 1 HAVING count(*) >= 2)
+SELECT product_id, 'price_missing' AS rule FROM p WHERE price IS NULL
+UNION ALL SELECT product_id, 'stock_negative' FROM p WHERE stock_qty < 0
+UNION ALL SELECT product_id, 'weight_not_finite' FROM p WHERE isnan(weight_kg) OR isinf(weight_kg)
+UNION ALL SELECT product_id, 'updated_before_created' FROM p WHERE updated_at < created_at
+UNION ALL SELECT product_id, 'sku_not_canonical' FROM p WHERE sku <> sku_norm
+UNION ALL SELECT product_id, 'sku_shared' FROM p WHERE sku_norm IN (SELECT sku_norm FROM s)"""
+
+INCREMENTAL_EXTRACT_SQL = """
+SELECT * FROM products WHERE coalesce(updated_at, created_at) > TIMESTAMPTZ '2026-03-01 00:00:00+00'"""
+
+PRODUCTS_INDEX_DOCS_SQL = f"""
+SELECT product_id, coalesce(sku, 'nan') AS sku, coalesce(product_name, 'nan') AS product_name,
+       coalesce(category, 'nan') AS category, coalesce(brand, 'nan') AS brand,
+       price::FLOAT AS price, cost::FLOAT AS cost, coalesce(stock_qty, 0) AS stock_qty,
+       CASE WHEN weight_kg IS NULL OR isnan(weight_kg) THEN 0.0 ELSE weight_kg END AS weight_kg,
+       is_active, {TAGS_TEXT_SQL} AS tags, dims,
+       strftime(release_date, {ISO}) AS release_date, strftime(created_at, {ISO}) AS created_at,
+       strftime(updated_at, {ISO}) AS updated_at, coalesce(description, 'nan') AS description,
+       'es_index_2026_04_06' AS index_name
+FROM products"""

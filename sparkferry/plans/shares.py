@@ -94,6 +94,31 @@ def share_file_export(spark: SparkSession, folder: str) -> DataFrame:
     return fs.file_digests(spark, root)
 
 
+# -- copying and purging ------------------------------------------------------------------
+
+def copy_share(spark: SparkSession, source_root: str, target_root: str) -> DataFrame:
+    """Copy a share root to another root; returns the target's file listing with digests."""
+    fs.copy_tree(spark, source_root, target_root)
+    return fs.file_digests(spark, target_root)
+
+
+def old_csv_files(manifest: DataFrame, before) -> DataFrame:
+    """Regular files named ``*.csv`` (any case) last changed before ``before``."""
+    return manifest.where(~F.col("is_dir") & F.lower(F.col("name")).endswith(".csv")
+                          & (F.col("modified_at") < F.lit(before)))
+
+
+def purge_old_csv(spark: SparkSession, root: str, before) -> DataFrame:
+    """Delete the old CSV files below ``root``; returns each selected path with its status."""
+    manifest = fs.list_tree(spark, root)
+    return fs.purge_files(spark, root, old_csv_files(manifest, before))
+
+
+def share_entries(spark: SparkSession, root: str) -> DataFrame:
+    """Every entry below ``root``: path, is_dir and length."""
+    return fs.list_tree(spark, root).select("path", "is_dir", "length")
+
+
 # -- student records ----------------------------------------------------------------------
 
 def ingest_student_files(files: DataFrame, accepted_path: str, quarantine_path: str) -> DataFrame:
@@ -177,3 +202,28 @@ def documents_file_roundtrip(spark: SparkSession, folder: str) -> DataFrame:
     back = fs.ingest_files(spark, root)
     return back.select(F.regexp_extract("path", r"^(-?[0-9]+)\.txt$", 1).cast("bigint").alias("doc_id"),
                        F.col("length").alias("byte_length"), "sha256")
+
+
+# -- reference SQL (DuckDB dialect, tables as views) used by the tests -----------------
+
+FOLDER_SUMMARY_SQL = """
+SELECT share, folder, count(*) FILTER (WHERE NOT is_dir) AS n_files, count(*) FILTER (WHERE is_dir) AS n_dirs,
+       coalesce(sum(length) FILTER (WHERE NOT is_dir), 0)::BIGINT AS total_bytes, max(modified_at) AS last_modified
+FROM share_files GROUP BY 1, 2"""
+
+DUPLICATE_CONTENTS_SQL = """
+SELECT sha256(content) AS sha256, octet_length(content)::BIGINT AS length, count(*) AS n, list_sort(list(path)) AS paths
+FROM share_files WHERE NOT is_dir AND length > 0 GROUP BY 1, 2 HAVING count(*) >= 2"""
+
+FILE_DIGESTS_SQL = """
+SELECT path, octet_length(content)::BIGINT AS length, sha256(content) AS sha256 FROM share_files WHERE NOT is_dir"""
+
+FILES_WITH_CONTENT_SQL = """
+SELECT path, octet_length(content)::BIGINT AS length, sha256(content) AS sha256, content
+FROM share_files WHERE NOT is_dir"""
+
+REMAINING_AFTER_PURGE_SQL = """
+SELECT path, is_dir, length FROM share_files
+WHERE is_dir OR NOT (lower(name) LIKE '%.csv' AND modified_at < TIMESTAMPTZ '2026-03-01 00:00:00+00')"""
+
+DOCUMENT_DIGESTS_SQL = "SELECT doc_id, strlen(text)::BIGINT AS byte_length, sha256(text) AS sha256 FROM documents"
