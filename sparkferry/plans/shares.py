@@ -83,7 +83,7 @@ def share_file_size_quantiles(spark: SparkSession, folder: str) -> DataFrame:
 # -- exporting ------------------------------------------------------------------------
 
 def export_share(share_files: DataFrame, root: str) -> int:
-    """Write each regular file of ``share_files`` under ``root`` at its path."""
+    """Write each regular file of ``share_files`` under ``root`` at its path (no content: empty file)."""
     return fs.export_files(share_files.where(~F.col("is_dir")).select("path", "content"), root)
 
 
@@ -194,7 +194,10 @@ def student_top_by_branch(spark: SparkSession, folder: str) -> DataFrame:
 # -- documents as files ------------------------------------------------------------------
 
 def documents_file_roundtrip(spark: SparkSession, folder: str) -> DataFrame:
-    """Export each document as ``<doc_id>.txt`` (UTF-8) and read the folder back."""
+    """Export each document as ``<doc_id>.txt`` (UTF-8) and read the folder back.
+
+    A document without text becomes an empty file, since a file cannot hold a null.
+    """
     docs = read_table(spark, folder, "documents")
     root = new_work_dir(spark, "documents")
     fs.export_files(docs.select(F.concat(F.col("doc_id").cast("string"), F.lit(".txt")).alias("path"),
@@ -215,15 +218,20 @@ DUPLICATE_CONTENTS_SQL = """
 SELECT sha256(content) AS sha256, octet_length(content)::BIGINT AS length, count(*) AS n, list_sort(list(path)) AS paths
 FROM share_files WHERE NOT is_dir AND length > 0 GROUP BY 1, 2 HAVING count(*) >= 2"""
 
-FILE_DIGESTS_SQL = """
-SELECT path, octet_length(content)::BIGINT AS length, sha256(content) AS sha256 FROM share_files WHERE NOT is_dir"""
+_BYTES = "coalesce(content, ''::BLOB)"
+
+FILE_DIGESTS_SQL = f"""
+SELECT path, octet_length({_BYTES})::BIGINT AS length, sha256({_BYTES}) AS sha256
+FROM share_files WHERE NOT is_dir"""
 
-FILES_WITH_CONTENT_SQL = """
-SELECT path, octet_length(content)::BIGINT AS length, sha256(content) AS sha256, content
+FILES_WITH_CONTENT_SQL = f"""
+SELECT path, octet_length({_BYTES})::BIGINT AS length, sha256({_BYTES}) AS sha256, {_BYTES} AS content
 FROM share_files WHERE NOT is_dir"""
 
 REMAINING_AFTER_PURGE_SQL = """
 SELECT path, is_dir, length FROM share_files
 WHERE is_dir OR NOT (lower(name) LIKE '%.csv' AND modified_at < TIMESTAMPTZ '2026-03-01 00:00:00+00')"""
 
-DOCUMENT_DIGESTS_SQL = "SELECT doc_id, strlen(text)::BIGINT AS byte_length, sha256(text) AS sha256 FROM documents"
+DOCUMENT_DIGESTS_SQL = """
+SELECT doc_id, strlen(coalesce(text, ''))::BIGINT AS byte_length, sha256(coalesce(text, '')) AS sha256
+FROM documents"""

@@ -19,6 +19,8 @@ from sparkferry.operators.student_records import split_student_records
 from sparkferry.session import local_path
 from sparkferry.streaming.logs import run_until_caught_up
 
+BINARY_FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
+
 
 def _relative(path_col: F.Column, root: str) -> F.Column:
     """Path of a landed file relative to the watched root."""
@@ -30,7 +32,8 @@ def _relative(path_col: F.Column, root: str) -> F.Column:
 def student_csv_stream(spark: SparkSession, watched: str, accepted: str, quarantine: str, checkpoint: str,
                        *, max_files_per_trigger: int | None = None) -> None:
     """Parse every new file under ``watched`` once; runs until caught up, then stops."""
-    reader = (spark.readStream.format("binaryFile").option("recursiveFileLookup", "true"))
+    reader = (spark.readStream.format("binaryFile").schema(BINARY_FILE_SCHEMA)
+                   .option("recursiveFileLookup", "true"))
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     files = reader.load(watched)
