@@ -14,12 +14,15 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from sparkferry.session import spread
+
 # Header line of a student-record file.
 STUDENT_HEADER = '"Name","Branch","Year","CGPA"'
 BOM = "\ufeff"
 
-# A comma outside double quotes separates fields.
-FIELD_SPLIT = r',(?=(?:[^"]*"[^"]*")*[^"]*$)'
+# One field followed by its separating comma: a double-quoted text (quotes
+# inside doubled) or unquoted text without commas or quotes.
+FIELD = r'("(?:[^"]|"")*"|[^,"]*),'
 
 ACCEPTED_COLUMNS = ["path", "line_no", "name", "branch", "year", "cgpa"]
 QUARANTINE_COLUMNS = ["path", "line_no", "line", "reason"]
@@ -41,9 +44,9 @@ def student_lines(files: DataFrame) -> DataFrame:
     """
     text = F.decode(F.col("content"), "UTF-8")
     text = F.when(text.startswith(BOM), F.substring(text, 2, 1 << 30)).otherwise(text)
-    qualified = (files.where(F.col("name").endswith(".csv"))
-                      .select("path", text.alias("text"))
-                      .where(F.col("text").startswith(STUDENT_HEADER)))
+    qualified = spread(files.where(F.col("name").endswith(".csv"))
+                            .select("path", text.alias("text"))
+                            .where(F.col("text").startswith(STUDENT_HEADER)))
     lines = qualified.select(
         "path",
         F.size(F.split("text", "\n")).alias("_n"),
@@ -60,25 +63,36 @@ def parse_student_lines(lines: DataFrame) -> DataFrame:
 
     A line is accepted (``reason`` null) when it has four fields, the year is
     empty (null) or an integer 1 to 4, quoted or bare, and the grade is a
-    number from 0 to 10. Name and branch keep their spaces.
+    number from 0 to 10. Name and branch keep their spaces. Each step is its
+    own projection so that the field array and the unquoted fields are
+    computed once per line.
     """
-    f = F.split(F.col("line"), FIELD_SPLIT)
-    n_fields = F.size(f)
-    name, branch = _unquote(f.getItem(0)), _unquote(f.getItem(1))
-    year_txt, cgpa_txt = _unquote(f.getItem(2)), _unquote(f.getItem(3))
+    split = lines.select("path", "line_no", "line",
+                         F.regexp_extract_all(F.concat(F.col("line"), F.lit(",")), F.lit(FIELD), 1).alias("_f"))
+    well_formed = F.array_join(F.col("_f"), ",") == F.col("line")
+    fields = split.select("path", "line_no", "line",
+                          F.when(well_formed, F.size("_f")).otherwise(F.lit(-1)).alias("_n"),
+                          *[F.get(F.col("_f"), i).alias(f"_r{i}") for i in range(4)])
+    texts = fields.select("path", "line_no", "line", "_n",
+                          *[_unquote(F.col(f"_r{i}")).alias(f"_t{i}") for i in range(4)])
+    year_txt, cgpa_txt = F.col("_t2"), F.col("_t3")
     year_ok = (year_txt == "") | (year_txt.rlike(r"^[0-9]{1,9}$")
                                   & year_txt.try_cast("int").between(1, 4))
     cgpa_num = F.when(cgpa_txt.rlike(r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)$"), cgpa_txt.try_cast("double"))
-    cgpa_ok = cgpa_num.isNotNull() & cgpa_num.between(0.0, 10.0)
-    reason = (F.when(n_fields != 4, F.lit("field_count"))
-               .when(~year_ok, F.lit("bad_year"))
+    four = F.col("_n") == 4
+    checked = texts.select("path", "line_no", "line", "_n", "_t0", "_t1",
+                           year_ok.alias("_year_ok"), year_txt.alias("_year_txt"), cgpa_num.alias("_cgpa"))
+    cgpa_ok = F.col("_cgpa").isNotNull() & F.col("_cgpa").between(0.0, 10.0)
+    reason = (F.when(~four, F.lit("field_count"))
+               .when(~F.col("_year_ok"), F.lit("bad_year"))
                .when(~cgpa_ok, F.lit("bad_cgpa")))
-    return lines.select(
+    return checked.select(
         "path", "line_no", "line",
-        F.when(n_fields == 4, name).alias("name"),
-        F.when(n_fields == 4, branch).alias("branch"),
-        F.when((n_fields == 4) & year_ok & (year_txt != ""), year_txt.try_cast("int")).alias("year"),
-        F.when(n_fields == 4, cgpa_num).alias("cgpa"),
+        F.when(four, F.col("_t0")).alias("name"),
+        F.when(four, F.col("_t1")).alias("branch"),
+        F.when(four & F.col("_year_ok") & (F.col("_year_txt") != ""),
+               F.col("_year_txt").try_cast("int")).alias("year"),
+        F.when(four, F.col("_cgpa")).alias("cgpa"),
         reason.alias("reason"),
     )
 

@@ -12,7 +12,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from sparkferry.operators.student_records import split_student_records
+from sparkferry.operators.student_records import (ACCEPTED_COLUMNS, QUARANTINE_COLUMNS, parse_student_lines,
+                                                  split_student_records, student_lines)
 from sparkferry.session import new_work_dir, read_table
 from sparkferry.sources import files as fs
 from sparkferry.sources.csv_files import csv_export, csv_ingest
@@ -121,19 +122,27 @@ def share_entries(spark: SparkSession, root: str) -> DataFrame:
 
 # -- student records ----------------------------------------------------------------------
 
-def ingest_student_files(files: DataFrame, accepted_path: str, quarantine_path: str) -> DataFrame:
-    """Parse student CSV files into a typed table and a quarantine table; returns the typed rows."""
+def ingest_student_files(files: DataFrame, output: str) -> DataFrame:
+    """Parse student CSV files in one pass into ``output/kind=accepted`` (typed rows)
+    and ``output/kind=quarantine`` (rejected lines with a reason); returns the typed rows."""
     spark = files.sparkSession
-    accepted, quarantine = split_student_records(files)
-    accepted.write.mode("overwrite").parquet(accepted_path)
-    quarantine.write.mode("overwrite").parquet(quarantine_path)
-    return spark.read.parquet(accepted_path)
+    parsed = parse_student_lines(student_lines(files))
+    kind = F.when(F.col("reason").isNull(), F.lit("accepted")).otherwise(F.lit("quarantine"))
+    parsed.withColumn("kind", kind).write.mode("overwrite").partitionBy("kind").parquet(output)
+    return read_student_table(spark, output)
+
+
+def read_student_table(spark: SparkSession, output: str) -> DataFrame:
+    return spark.read.parquet(os.path.join(output, "kind=accepted")).select(*ACCEPTED_COLUMNS)
+
+
+def read_quarantine_table(spark: SparkSession, output: str) -> DataFrame:
+    return spark.read.parquet(os.path.join(output, "kind=quarantine")).select(*QUARANTINE_COLUMNS)
 
 
 def student_csv_ingest(spark: SparkSession, folder: str) -> DataFrame:
     work = new_work_dir(spark, "students")
-    return ingest_student_files(_share_files(spark, folder), os.path.join(work, "accepted"),
-                                os.path.join(work, "quarantine"))
+    return ingest_student_files(_share_files(spark, folder), os.path.join(work, "students"))
 
 
 def student_records(spark: SparkSession, folder: str) -> DataFrame:

@@ -54,6 +54,19 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(os.path.join(folder, f"{name}.parquet"))
 
 
+def spread(df: DataFrame) -> DataFrame:
+    """Spread ``df`` over all cores when it arrives in fewer partitions than that.
+
+    Small inputs (one Parquet row group) come as a single partition; CPU-heavy
+    per-row work after them would then run in one task. Large inputs already
+    have many partitions and are returned unchanged, with no shuffle added.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
+
+
 def checkpoint(df: DataFrame) -> DataFrame:
     """Cut the lineage of ``df`` with a reliable checkpoint in the shared folder."""
     return df.checkpoint(eager=True)

@@ -15,7 +15,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sparkferry.operators.student_records import split_student_records
+from sparkferry.operators.student_records import (ACCEPTED_COLUMNS, QUARANTINE_COLUMNS, parse_student_lines,
+                                                  student_lines)
 from sparkferry.session import local_path
 from sparkferry.streaming.logs import run_until_caught_up
 
@@ -29,9 +30,14 @@ def _relative(path_col: F.Column, root: str) -> F.Column:
     return F.when(plain.startswith(base), F.substring(plain, len(base) + 1, 1 << 30)).otherwise(plain)
 
 
-def student_csv_stream(spark: SparkSession, watched: str, accepted: str, quarantine: str, checkpoint: str,
+def student_csv_stream(spark: SparkSession, watched: str, output: str, checkpoint: str,
                        *, max_files_per_trigger: int | None = None) -> None:
-    """Parse every new file under ``watched`` once; runs until caught up, then stops."""
+    """Parse every new file under ``watched`` once; runs until caught up, then stops.
+
+    Typed rows land in ``output/kind=accepted``, rejected lines in
+    ``output/kind=quarantine``, each micro-batch in its own ``batch=<id>``
+    folder that a replay of the batch overwrites.
+    """
     reader = (spark.readStream.format("binaryFile").schema(BINARY_FILE_SCHEMA)
                    .option("recursiveFileLookup", "true"))
     if max_files_per_trigger:
@@ -41,14 +47,20 @@ def student_csv_stream(spark: SparkSession, watched: str, accepted: str, quarant
     files = files.select(rel.alias("path"), F.element_at(F.split(rel, "/"), -1).alias("name"), "content")
 
     def write_batch(batch: DataFrame, epoch: int) -> None:
-        ok, bad = split_student_records(batch)
-        ok.write.mode("overwrite").parquet(os.path.join(accepted, f"batch={epoch}"))
-        bad.write.mode("overwrite").parquet(os.path.join(quarantine, f"batch={epoch}"))
+        parsed = parse_student_lines(student_lines(batch))
+        kind = F.when(F.col("reason").isNull(), F.lit("accepted")).otherwise(F.lit("quarantine"))
+        parsed = parsed.withColumn("kind", kind).withColumn("batch", F.lit(epoch))
+        (parsed.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+               .partitionBy("kind", "batch").parquet(output))
 
     q = (files.writeStream.option("checkpointLocation", checkpoint).foreachBatch(write_batch)
               .trigger(availableNow=True).start())
     run_until_caught_up(q)
 
 
-def read_students(spark: SparkSession, accepted: str) -> DataFrame:
-    return spark.read.parquet(accepted).select("path", "line_no", "name", "branch", "year", "cgpa")
+def read_students(spark: SparkSession, output: str) -> DataFrame:
+    return spark.read.parquet(os.path.join(output, "kind=accepted")).select(*ACCEPTED_COLUMNS)
+
+
+def read_quarantine(spark: SparkSession, output: str) -> DataFrame:
+    return spark.read.parquet(os.path.join(output, "kind=quarantine")).select(*QUARANTINE_COLUMNS)
