@@ -29,15 +29,21 @@ def product_id_of(source: F.Column) -> F.Column:
     return F.get_json_object(source, "$.product_id").cast("bigint")
 
 
-def distinct_documents(docs: DataFrame) -> DataFrame:
-    """One row per (index_name, doc_id); copies collapse."""
-    return docs.dropDuplicates(["index_name", "doc_id"])
+def distinct_documents(docs: DataFrame, columns: list | None = None) -> DataFrame:
+    """One row per (index_name, doc_id); copies collapse.
+
+    Rows equal in (index_name, doc_id) are copies equal in every column, so
+    a distinct over the columns a report needs is exact and needs no
+    ``first()`` buffers.
+    """
+    cols = columns if columns is not None else docs.columns
+    return docs.select(*cols).distinct()
 
 
 def doc_counts(docs: DataFrame) -> DataFrame:
     """Per index: documents, distinct products, first and last write."""
-    d = distinct_documents(docs).select("index_name", product_id_of(F.col("source")).alias("product_id"),
-                                        "written_at")
+    d = distinct_documents(docs, ["index_name", "doc_id", "source", "written_at"]).select(
+        "index_name", product_id_of(F.col("source")).alias("product_id"), "written_at")
     return (d.groupBy("index_name")
              .agg(F.count(F.lit(1)).alias("n_docs"), F.countDistinct("product_id").alias("n_products"),
                   F.min("written_at").alias("first_written"), F.max("written_at").alias("last_written")))
@@ -55,10 +61,9 @@ def latest_doc_per_product(docs: DataFrame) -> DataFrame:
     aggregate, combined map-side, so a product with very many documents is
     no hot spot and no sort of whole groups is needed.
     """
-    d = docs.select(product_id_of(F.col("source")).alias("product_id"), "index_name", "doc_id",
-                    "written_at",
-                    F.get_json_object("source", "$.price").cast("double").alias("price"),
-                    F.get_json_object("source", "$.category").alias("category"))
+    fields = F.from_json("source", "product_id bigint, price double, category string")
+    d = docs.select(fields["product_id"].alias("product_id"), "index_name", "doc_id", "written_at",
+                    fields["price"].alias("price"), fields["category"].alias("category"))
     best = F.max(F.struct("written_at", "doc_id", "index_name", "price", "category")).alias("_b")
     return (d.where(F.col("product_id").isNotNull()).groupBy("product_id").agg(best)
              .select("product_id", "_b.index_name", "_b.doc_id", "_b.written_at", "_b.price", "_b.category"))
@@ -70,7 +75,7 @@ def index_latest_doc_per_product(spark: SparkSession, folder: str) -> DataFrame:
 
 def rerun_duplicates(docs: DataFrame) -> DataFrame:
     """Groups of distinct documents of one index whose sources are identical."""
-    d = distinct_documents(docs).select("index_name", "doc_id", "source")
+    d = distinct_documents(docs, ["index_name", "doc_id", "source"])
     return (d.groupBy("index_name", "source")
              .agg(F.count(F.lit(1)).alias("n_docs"), F.sort_array(F.collect_list("doc_id")).alias("doc_ids"))
              .where(F.col("n_docs") >= 2)
@@ -83,7 +88,7 @@ def index_rerun_duplicates(spark: SparkSession, folder: str) -> DataFrame:
 
 def rerun_copies_to_delete(docs: DataFrame) -> DataFrame:
     """Documents to delete so that each (index, source) keeps only its earliest written copy."""
-    d = distinct_documents(docs).select("index_name", "doc_id", "source", "written_at")
+    d = distinct_documents(docs, ["index_name", "doc_id", "source", "written_at"])
     keep = (d.groupBy("index_name", "source")
              .agg(F.min(F.struct("written_at", "doc_id")).alias("_k"))
              .select("index_name", "source", F.col("_k.doc_id").alias("_keep")))

@@ -28,7 +28,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from sparkferry.operators.clean import quoted
-from sparkferry.session import checkpoint, local_path
+from sparkferry.session import checkpoint, local_path, spread
 from sparkferry.sources.ownership import claim, require_claimed
 
 DOC_SCHEMA = T.StructType([
@@ -170,6 +170,7 @@ class FileIndexStore:
 
 def to_documents(df: DataFrame, run_id: str, id_column: str | None = None) -> DataFrame:
     """Render each row as a document: ``doc_id``, JSON ``source``, ``written_at``, ``run_id``."""
+    df = spread(df)
     source = F.to_json(F.struct(*[quoted(c) for c in df.columns]))
     if id_column is not None:
         doc_id = quoted(id_column).cast("string")
