@@ -36,7 +36,7 @@ def share_dir(share: F.Column, folder: F.Column) -> F.Column:
 def list_share_folders(spark: SparkSession, root: str, folders: DataFrame) -> DataFrame:
     """Manifest of the (share, folder) pairs in ``folders``: every entry directly inside each."""
     dirs = folders.select("share", "folder", share_dir(F.col("share"), F.col("folder")).alias("dir"))
-    entries = fs.list_dirs(spark, root, dirs.select("dir"))
+    entries = fs.file_list(spark, root, dirs.select("dir"))
     return (entries.join(dirs, "dir")
                    .select("share", "folder", "name", "is_dir", "length"))
 
@@ -85,7 +85,7 @@ def share_file_size_quantiles(spark: SparkSession, folder: str) -> DataFrame:
 
 def export_share(share_files: DataFrame, root: str) -> int:
     """Write each regular file of ``share_files`` under ``root`` at its path (no content: empty file)."""
-    return fs.export_files(share_files.where(~F.col("is_dir")).select("path", "content"), root)
+    return fs.file_export(share_files.where(~F.col("is_dir")).select("path", "content"), root)
 
 
 def share_file_export(spark: SparkSession, folder: str) -> DataFrame:
@@ -112,7 +112,7 @@ def old_csv_files(manifest: DataFrame, before) -> DataFrame:
 def purge_old_csv(spark: SparkSession, root: str, before) -> DataFrame:
     """Delete the old CSV files below ``root``; returns each selected path with its status."""
     manifest = fs.list_tree(spark, root)
-    return fs.purge_files(spark, root, old_csv_files(manifest, before))
+    return fs.file_purge(spark, root, old_csv_files(manifest, before))
 
 
 def share_entries(spark: SparkSession, root: str) -> DataFrame:
@@ -209,9 +209,9 @@ def documents_file_roundtrip(spark: SparkSession, folder: str) -> DataFrame:
     """
     docs = read_table(spark, folder, "documents")
     root = new_work_dir(spark, "documents")
-    fs.export_files(docs.select(F.concat(F.col("doc_id").cast("string"), F.lit(".txt")).alias("path"),
+    fs.file_export(docs.select(F.concat(F.col("doc_id").cast("string"), F.lit(".txt")).alias("path"),
                                 F.encode(F.col("text"), "UTF-8").alias("content")), root)
-    back = fs.ingest_files(spark, root)
+    back = fs.file_ingest(spark, root)
     return back.select(F.regexp_extract("path", r"^(-?[0-9]+)\.txt$", 1).cast("bigint").alias("doc_id"),
                        F.col("length").alias("byte_length"), "sha256")
 

@@ -202,3 +202,36 @@ def incremental_extract(read_changed: Callable[[dt.datetime], DataFrame], change
         hi = dt.datetime(1970, 1, 1, tzinfo=dt.timezone.utc) + dt.timedelta(microseconds=int(got["hi_us"]))
         save_mark(state_dir, hi)
     return n
+
+
+# -- named scans ----------------------------------------------------------------
+
+def postgres_table_scan(spark: SparkSession, source: JdbcSource, table: str, *, split_column: str | None = None,
+                        num_partitions: int = 1) -> DataFrame:
+    """All rows and columns of a table in the Postgres database named by ``source``."""
+    return table_scan(spark, source, table, split_column=split_column, num_partitions=num_partitions)
+
+
+def mysql_table_scan(spark: SparkSession, source: JdbcSource, qualified_table: str, *,
+                     split_column: str | None = None, num_partitions: int = 1) -> DataFrame:
+    """All rows of ``db.table``; the MySQL URL names no database, so the table is qualified."""
+    if "." not in qualified_table:
+        raise ValueError("address MySQL tables as database.table")
+    return table_scan(spark, source, qualified_table, split_column=split_column, num_partitions=num_partitions)
+
+
+def jdbc_subquery_scan(spark: SparkSession, source: JdbcSource, sql: str, alias: str = "t", *,
+                       partitioning: RangePartitioning | None = None) -> DataFrame:
+    """Result of ``sql`` evaluated by the database, in its own dialect.
+
+    The query is passed as an aliased relation rather than with the
+    ``query`` option, so it can still be split with ``partitioning`` (the
+    split column must be an output column of the query).
+    """
+    return read_jdbc(spark, source, subquery(sql, alias), partitioning=partitioning)
+
+
+def jdbc_limit_scan(spark: SparkSession, source: JdbcSource, table: str, n: int,
+                    order_by: Sequence[str] = (), dialect: str = "limit") -> DataFrame:
+    """At most ``n`` rows of ``table``, cut by the database before they reach the cluster."""
+    return read_jdbc(spark, source, limit_relation(table, n, order_by, dialect))

@@ -38,3 +38,26 @@ def test_mark_round_trip(tmp_path):
     later = dt.datetime(2026, 3, 5, 1, 2, 3, 4, tzinfo=dt.timezone.utc)
     save_mark(str(tmp_path), later)
     assert read_mark(str(tmp_path), initial) == later
+
+
+def test_named_scans_build_the_right_relations(spark, monkeypatch):
+    import sparkferry.sources.jdbc as J
+
+    seen = []
+    monkeypatch.setattr(J, "read_jdbc", lambda s, src, rel, partitioning=None: seen.append((rel, partitioning)))
+    src = JdbcSource.mysql("h", 3306, "", "u", "p")
+    J.jdbc_subquery_scan(spark, src, "SELECT a FROM shop.customers WHERE b > 0")
+    J.jdbc_limit_scan(spark, src, "products", 1000, ["product_id"])
+    assert seen == [("(SELECT a FROM shop.customers WHERE b > 0) AS t", None),
+                    ("(SELECT * FROM products ORDER BY product_id LIMIT 1000) AS t", None)]
+    import pytest
+    with pytest.raises(ValueError):
+        J.mysql_table_scan(spark, src, "customers")
+
+
+def test_inline_table_keeps_types_of_all_null_columns(spark):
+    from sparkferry.sources.inline import inline_table
+
+    df = inline_table(spark, [("Ann", 30), ("Bo", None)], "Name string, Age bigint")
+    assert df.dtypes == [("Name", "string"), ("Age", "bigint")]
+    assert [r["Age"] for r in df.collect()] == [30, None]
