@@ -61,6 +61,8 @@ def spread(df: DataFrame) -> DataFrame:
     per-row work after them would then run in one task. Large inputs already
     have many partitions and are returned unchanged, with no shuffle added.
     """
+    if df.isStreaming:
+        return df
     cores = df.sparkSession.sparkContext.defaultParallelism
     if df.rdd.getNumPartitions() < cores:
         return df.repartition(cores)
