@@ -30,8 +30,10 @@ def connected_components(memberships: DataFrame, node: str = "node", key: str =
     bipartite graph, and each pass takes per key the smallest label of its
     nodes, then per node the smallest label of its keys (both aggregations
     combine map-side, so a key shared by a huge group is not a hot spot).
-    The loop ends when no label changes; passes needed grow with the
-    diameter of a component, not with its size.
+    After each pass every node also takes the label of its label (labels
+    are node ids), which shortcuts long chains, so the number of passes
+    grows roughly with the logarithm of a component's diameter, not with its
+    size. The loop ends when no label changes.
     """
     m = (memberships.select(F.col(node).alias("node"), F.col(key).alias("key"))
                     .where(F.col("node").isNotNull() & F.col("key").isNotNull())
@@ -44,6 +46,9 @@ def connected_components(memberships: DataFrame, node: str = "node", key: str =
                         .groupBy("key").agg(F.min("label").alias("klabel")))
         new = (edges.join(key_min, "key")
                     .groupBy("node").agg(F.min("klabel").alias("label")))
+        hop = new.select(F.col("node").alias("_via"), F.col("label").alias("_hop"))
+        new = (new.join(hop, new["label"] == hop["_via"], "left")
+                  .select("node", F.least("label", F.coalesce("_hop", "label")).alias("label")))
         new = checkpoint(new)
         changed = (new.alias("n").join(labels.alias("o"), "node")
                       .where(F.col("n.label") < F.col("o.label")).limit(1).count())

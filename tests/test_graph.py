@@ -65,3 +65,26 @@ def test_ancestor_closure_and_cycle(spark):
     cyc = spark.createDataFrame([(1, 2), (2, 3), (3, 2)], "e long, m long")
     with pytest.raises(ValueError):
         ancestor_closure(cyc, "e", "m").collect()
+
+
+def test_customer_clusters_on_table_match_union_find(spark, sf01):
+    import re
+
+    import pyarrow.parquet as pq
+
+    rows = pq.read_table(f"{sf01}/shop_customers.parquet", columns=["customer_number", "phone", "email"]).to_pylist()
+    pairs = []
+    for r in rows:
+        digits = re.sub(r"[^0-9]", "", r["phone"] or "")
+        if len(digits) >= 10:
+            pairs.append((r["customer_number"], "p:" + digits[-10:]))
+        email = (r["email"] or "").strip(" \t\n\r\f\v").lower()
+        if email:
+            pairs.append((r["customer_number"], "e:" + email))
+    want = union_find(pairs)
+    sizes = {}
+    for n, c in want.items():
+        sizes[c] = sizes.get(c, 0) + 1
+    df = spark.read.parquet(f"{sf01}/shop_customers.parquet")
+    got = {r["customer_number"]: (r["cluster_id"], r["cluster_size"]) for r in duplicate_clusters(df).collect()}
+    assert got == {n: (c, sizes[c]) for n, c in want.items()}
