@@ -11,7 +11,7 @@ from sparkferry.functions.cleaning import clean_column
 
 
 def quoted(name: str) -> Column:
-    """Column reference that is safe for names holding dots or backticks."""
+    """Column expression that is safe for names holding dots or backticks."""
     return F.col("`" + name.replace("`", "``") + "`")
 
 

@@ -59,7 +59,7 @@ def student_lines(files: DataFrame) -> DataFrame:
 
 
 def parse_student_lines(lines: DataFrame) -> DataFrame:
-    """Fields and verdict for each line: adds ``name``, ``branch``, ``year``, ``cgpa`` and ``reason``.
+    """Fields and outcome for each line: adds ``name``, ``branch``, ``year``, ``cgpa`` and ``reason``.
 
     A line is accepted (``reason`` null) when it has four fields, the year is
     empty (null) or an integer 1 to 4, quoted or bare, and the grade is a

@@ -181,7 +181,7 @@ def appended_view(store: FileIndexStore, index: str) -> DataFrame:
                                              product_id_of(F.col("source")).alias("product_id"))
 
 
-# -- reference SQL (DuckDB dialect, tables as views) used by the tests -----------------
+# -- expected-result SQL (DuckDB dialect, tables as views) used by the tests -----------------
 
 _DISTINCT_DOCS = "(SELECT DISTINCT ON (index_name, doc_id) * FROM index_docs)"
 _PRODUCT_ID = "CAST(json_extract_string(source, '$.product_id') AS BIGINT)"

@@ -86,7 +86,7 @@ def format_log_lines(spark: SparkSession, folder: str) -> DataFrame:
 def write_routed_lines(records: DataFrame, routes: DataFrame, output: str, level: str = "INFO") -> None:
     """Filter, route and format records, then write one folder per route."""
     routed = log_format_lines(log_route(records, routes, level))
-    routed.select("route", "line").write.mode("overwrite").partitionBy("route").parquet(output)
+    routed.select("route", "line").write.partitionBy("route").parquet(output)
 
 
 def log_route_write(spark: SparkSession, folder: str) -> DataFrame:
@@ -256,7 +256,7 @@ def log_anomaly_model(spark: SparkSession, folder: str) -> DataFrame:
     return hourly_volume_anomalies(_logs(spark, folder))
 
 
-# -- reference SQL (DuckDB dialect, tables as views) used by the tests -----------------
+# -- expected-result SQL (DuckDB dialect, tables as views) used by the tests -----------------
 
 _STRIPPED = r"upper(regexp_replace(level, '^\s+|\s+$', '', 'g'))"
 NORM_LEVEL_SQL = (f"CASE {_STRIPPED} WHEN 'WARN' THEN 'WARNING' WHEN 'FATAL' THEN 'CRITICAL' "

@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for the jobs whose result SQL can state.
+"""Expected-result SQL (DuckDB dialect) for the jobs whose result SQL can state.
 
 Each entry maps a job name to SQL over the source tables registered as
 views under their own names. The tests run both and compare.

@@ -187,12 +187,15 @@ def quality_violations(products: DataFrame) -> DataFrame:
 
 
 def run_quality_checks(products: DataFrame, violations_path: str, clean_path: str) -> DataFrame:
-    """Write the rule violations and the products that break no rule; return the violations."""
+    """Write the rule violations and the products that break no rule; return the violations.
+
+    Both paths must be new: existing output is never replaced.
+    """
     spark = products.sparkSession
-    quality_violations(products).write.mode("overwrite").parquet(violations_path)
+    quality_violations(products).write.parquet(violations_path)
     violations = spark.read.parquet(violations_path)
     flagged = violations.select("product_id").distinct()
-    products.join(flagged, "product_id", "left_anti").write.mode("overwrite").parquet(clean_path)
+    products.join(flagged, "product_id", "left_anti").write.parquet(clean_path)
     return violations
 
 
@@ -255,7 +258,7 @@ def products_incremental_extract(spark: SparkSession, folder: str,
     return spark.read.parquet(output).select(*products.columns)
 
 
-# -- reference SQL (DuckDB dialect, tables as views) used by the tests -----------------
+# -- expected-result SQL (DuckDB dialect, tables as views) used by the tests -----------------
 
 STRIP = r"regexp_replace({c}, '^\s+|\s+$', '', 'g')"
 ISO = "'%Y-%m-%dT%H:%M:%S.%g'"

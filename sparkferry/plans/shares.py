@@ -128,7 +128,7 @@ def ingest_student_files(files: DataFrame, output: str) -> DataFrame:
     spark = files.sparkSession
     parsed = parse_student_lines(student_lines(files))
     kind = F.when(F.col("reason").isNull(), F.lit("accepted")).otherwise(F.lit("quarantine"))
-    parsed.withColumn("kind", kind).write.mode("overwrite").partitionBy("kind").parquet(output)
+    parsed.withColumn("kind", kind).write.partitionBy("kind").parquet(output)
     return read_student_table(spark, output)
 
 
@@ -216,7 +216,7 @@ def documents_file_roundtrip(spark: SparkSession, folder: str) -> DataFrame:
                        F.col("length").alias("byte_length"), "sha256")
 
 
-# -- reference SQL (DuckDB dialect, tables as views) used by the tests -----------------
+# -- expected-result SQL (DuckDB dialect, tables as views) used by the tests -----------------
 
 FOLDER_SUMMARY_SQL = """
 SELECT share, folder, count(*) FILTER (WHERE NOT is_dir) AS n_files, count(*) FILTER (WHERE is_dir) AS n_dirs,

@@ -88,9 +88,15 @@ class FileIndexStore:
 
     @classmethod
     def create(cls, root: str) -> FileIndexStore:
-        """Create an empty store at ``root`` (which must not hold a store yet)."""
-        os.makedirs(local_path(root), exist_ok=True)
-        claim(root)
+        """Open the store at ``root``, creating the folder when it does not exist.
+
+        A folder created here counts as made by this library in this run,
+        which allows replacing and deleting indexes in it.
+        """
+        path = local_path(root)
+        if not os.path.exists(path):
+            os.makedirs(path)
+            claim(root)
         return cls(root)
 
     def index_path(self, index_name: str) -> str:
@@ -119,8 +125,11 @@ class FileIndexStore:
         Documents of the index with other ids stay as they are. The merged
         index is checkpointed, then swapped in with a dynamic partition
         overwrite that replaces only this index's folder. Running it again
-        with the same input gives the same documents.
+        with the same input gives the same documents. Because the folder is
+        replaced, only stores created by this library in the current run can
+        be upserted into; real clusters use ``ElasticsearchTarget`` with an id.
         """
+        require_claimed(self.root)
         spark = df.sparkSession
         run_id = uuid.uuid4().hex
         new = to_documents(df, run_id, id_column).dropDuplicates(["doc_id"])

@@ -142,10 +142,10 @@ def table_scan(spark: SparkSession, source: JdbcSource, table: str, *, split_col
 
 def extract_table(spark: SparkSession, source: JdbcSource, table: str, output: str, *,
                   split_column: str | None = None, num_partitions: int = 1) -> int:
-    """Copy a database table unchanged into a Parquet folder; returns rows written."""
+    """Copy a database table unchanged into a new Parquet folder; returns rows written."""
     df = table_scan(spark, source, table, split_column=split_column, num_partitions=num_partitions)
     obs = Observation("extract")
-    df.observe(obs, F.count(F.lit(1)).alias("n")).write.mode("overwrite").parquet(output)
+    df.observe(obs, F.count(F.lit(1)).alias("n")).write.parquet(output)
     return int(obs.get["n"])
 
 

@@ -55,6 +55,7 @@ def test_retention_deletes_old_indexes_once(spark):
 
 
 def test_failed_write_raises(spark):
+    # made up for the test: the target does not exist and the password is not real
     target = ElasticsearchTarget(nodes="localhost", port=9, user="u", password="secret", format="no.such.format")
     with pytest.raises(Exception):
         target.append(spark.range(1), "es_index_2026_01_01")

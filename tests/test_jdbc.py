@@ -9,6 +9,7 @@ from sparkferry.sources.jdbc import (JdbcSource, RangePartitioning, changed_sinc
 
 
 def test_postgres_and_mysql_options():
+    # made up for the test: host, user and password are not real credentials
     pg = JdbcSource.postgres("db.example", 5432, "ge_db", "reader", "s3cret")
     opts = jdbc_options(pg, "products", RangePartitioning("product_id", 1, 1000, 8))
     assert opts["url"] == "jdbc:postgresql://db.example:5432/ge_db"
@@ -43,6 +44,7 @@ def test_mark_round_trip(tmp_path):
 def test_named_scans_build_the_right_relations(spark, monkeypatch):
     import sparkferry.sources.jdbc as J
 
+    # made up for the test: no real server or credentials
     seen = []
     monkeypatch.setattr(J, "read_jdbc", lambda s, src, rel, partitioning=None: seen.append((rel, partitioning)))
     src = JdbcSource.mysql("h", 3306, "", "u", "p")

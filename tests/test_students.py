@@ -21,7 +21,7 @@ def _unquote(f):
 
 
 def brute_force(rows):
-    """Reference parser: (path, name, content) rows -> accepted tuples and quarantined (path, line_no, reason)."""
+    """Plain Python parser: (path, name, content) rows -> accepted tuples and quarantined (path, line_no, reason)."""
     ok, bad = [], []
     for path, name, content in rows:
         if content is None or not name.endswith(".csv"):
