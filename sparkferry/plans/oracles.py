@@ -52,6 +52,11 @@ def library_oracle_sql() -> dict[str, str]:
         "share_folder_summary": S.FOLDER_SUMMARY_SQL,
         "share_duplicate_contents": S.DUPLICATE_CONTENTS_SQL,
         "share_file_export": S.FILE_DIGESTS_SQL,
+        "student_csv_ingest": S.STUDENT_ROWS_SQL,
+        "student_csv_export": S.STUDENT_EXPORT_SQL,
+        "student_cgpa_by_branch_year": S.CGPA_BY_BRANCH_YEAR_SQL,
+        "student_top_by_branch": S.TOP_BY_BRANCH_SQL,
+        "customer_duplicate_clusters": C.DUPLICATE_CLUSTERS_SQL,
         "documents_file_roundtrip": S.DOCUMENT_DIGESTS_SQL,
         "index_doc_counts": I.DOC_COUNTS_SQL,
         "index_latest_doc_per_product": I.LATEST_DOC_SQL,

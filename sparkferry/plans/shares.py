@@ -244,3 +244,43 @@ WHERE is_dir OR NOT (lower(name) LIKE '%.csv' AND modified_at < TIMESTAMPTZ '202
 DOCUMENT_DIGESTS_SQL = """
 SELECT doc_id, strlen(coalesce(text, ''))::BIGINT AS byte_length, sha256(coalesce(text, '')) AS sha256
 FROM documents"""
+
+STUDENT_ROWS_SQL = r"""
+WITH f AS (
+    SELECT path, CASE WHEN starts_with(t, chr(65279)) THEN substr(t, 2) ELSE t END AS text
+    FROM (SELECT path, try(decode(content)) AS t FROM share_files
+          WHERE NOT is_dir AND name LIKE '%.csv' AND content IS NOT NULL)),
+s AS (SELECT path, string_split(text, chr(10)) AS parts FROM f
+      WHERE starts_with(text, '"Name","Branch","Year","CGPA"')),
+lines AS (SELECT path, unnest(generate_series(1, len(parts))) AS line_no, unnest(parts) AS raw, len(parts) AS n
+          FROM s),
+l AS (SELECT path, line_no, regexp_replace(raw, '\r$', '') AS line FROM lines
+      WHERE line_no > 1 AND NOT (line_no = n AND raw = '')),
+p AS (SELECT path, line_no, line, regexp_extract_all(line || ',', '("(?:[^"]|"")*"|[^,"]*),', 1) AS fs FROM l),
+u AS (SELECT path, line_no,
+             CASE WHEN array_to_string(fs, ',') = line THEN len(fs) ELSE -1 END AS nf,
+             list_transform(fs, lambda x: CASE WHEN regexp_full_match(x, '".*"')
+                                              THEN replace(substr(x, 2, length(x) - 2), '""', '"') ELSE x END) AS t
+      FROM p),
+v AS (SELECT path, line_no, nf, t[1] AS name, t[2] AS branch, t[3] AS y,
+             CASE WHEN regexp_full_match(t[4], '[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)') THEN TRY_CAST(t[4] AS DOUBLE) END
+                 AS cgpa
+      FROM u)
+SELECT path, CAST(line_no AS INTEGER) AS line_no, name, branch,
+       CASE WHEN y = '' THEN NULL ELSE TRY_CAST(y AS INTEGER) END AS year, cgpa
+FROM v
+WHERE nf = 4
+  AND (y = '' OR (regexp_full_match(y, '[0-9]{1,9}') AND TRY_CAST(y AS INTEGER) BETWEEN 1 AND 4))
+  AND cgpa BETWEEN 0 AND 10"""
+
+STUDENT_EXPORT_SQL = f"SELECT name, branch, year, cgpa FROM ({STUDENT_ROWS_SQL})"
+
+CGPA_BY_BRANCH_YEAR_SQL = f"""
+SELECT branch, year, count(*) AS n_records, avg(cgpa) AS avg_cgpa
+FROM (SELECT DISTINCT name, branch, year, cgpa FROM ({STUDENT_ROWS_SQL})) GROUP BY 1, 2"""
+
+TOP_BY_BRANCH_SQL = f"""
+SELECT branch, name, year, cgpa, rank FROM (
+    SELECT *, CAST(dense_rank() OVER (PARTITION BY branch ORDER BY cgpa DESC) AS INTEGER) AS rank
+    FROM (SELECT DISTINCT name, branch, year, cgpa FROM ({STUDENT_ROWS_SQL})))
+WHERE rank <= 3"""

@@ -46,3 +46,18 @@ def test_error_spikes_baseline(spark):
     df = spark.createDataFrame(rows, SCHEMA).withColumn("received_at", F.col("ts")).withColumn("host", F.lit("h"))
     got = [(r["n"], round(r["baseline"], 6)) for r in error_spikes(df).collect()]
     assert got == [(12, 1.0)]
+
+
+def test_volume_model_flags_the_burst(spark):
+    from sparkferry.plans.logs import hourly_volume_anomalies
+
+    # made-up log records: steady two records an hour for two days, one hour with forty
+    rows = []
+    for h in range(48):
+        for i in range(40 if h == 30 else 2):
+            rows.append((T0 + dt.timedelta(hours=h, seconds=i), "f.py", i, "INFO", "m"))
+    df = spark.createDataFrame(rows, SCHEMA).withColumn("host", F.lit("h"))
+    got = hourly_volume_anomalies(df).collect()
+    assert [(r["hour"].hour, r["n"]) for r in got] == [((T0 + dt.timedelta(hours=30)).hour, 40)]
+    expected = (47 * 2 + 40) / 48
+    assert abs(got[0]["expected"] - expected) < 1e-9
