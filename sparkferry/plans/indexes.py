@@ -96,6 +96,12 @@ def rerun_copies_to_delete(docs: DataFrame) -> DataFrame:
              .where(F.col("doc_id") != F.col("_keep")).select("index_name", "doc_id"))
 
 
+def remove_rerun_copies(store: FileIndexStore) -> int:
+    """Delete, in every index of ``store``, all but the earliest written copy of each source text."""
+    spark = SparkSession.getActiveSession()
+    return store.delete_documents(rerun_copies_to_delete(store.read(spark)))
+
+
 def retention_plan(docs: DataFrame, run_date: dt.date, retention_days: int = RETENTION_DAYS) -> DataFrame:
     """Per index: its date, ``keep`` or ``delete`` and its number of distinct documents."""
     cutoff = run_date - dt.timedelta(days=retention_days)

@@ -146,6 +146,32 @@ class FileIndexStore:
         (docs.select(*[F.col(f.name).cast(f.dataType) for f in STORE_SCHEMA.fields])
              .write.mode("append").partitionBy("index_name").parquet(self.root))
 
+    def delete_documents(self, keys: DataFrame) -> int:
+        """Delete the documents named by ``keys`` (``index_name``, ``doc_id``); returns how many went.
+
+        Only the indexes that lose documents are rewritten: their remaining
+        documents are checkpointed and swapped in with a dynamic partition
+        overwrite; an index left empty is deleted. Keys that match nothing
+        are ignored, so repeating the call changes nothing.
+        """
+        require_claimed(self.root)
+        spark = keys.sparkSession
+        keys = checkpoint(keys.select("index_name", "doc_id").distinct())
+        names = [r[0] for r in keys.select("index_name").distinct().collect()]
+        if not names:
+            return 0
+        docs = self.read(spark, names)
+        before = docs.count()
+        kept = checkpoint(docs.join(keys, ["index_name", "doc_id"], "left_anti"))
+        after = kept.count()
+        (kept.select(*[f.name for f in STORE_SCHEMA.fields]).write.mode("overwrite")
+             .option("partitionOverwriteMode", "dynamic").partitionBy("index_name").parquet(self.root))
+        left = {r[0] for r in kept.select("index_name").distinct().collect()}
+        for name in names:
+            if name not in left:
+                self.delete_index(name)
+        return before - after
+
     def delete_index(self, index_name: str) -> bool:
         """Delete one index; an index that is already gone counts as deleted.
 

@@ -61,3 +61,19 @@ def test_failed_write_raises(spark):
         target.append(spark.range(1), "es_index_2026_01_01")
     assert "secret" not in repr(target)
     assert target.options("id")["es.mapping.id"] == "id"
+
+
+def test_remove_rerun_copies_keeps_the_earliest(spark):
+    store = FileIndexStore.create(new_work_dir(spark, "t-rerun"))
+    t = [dt.datetime(2026, 1, 1, h, tzinfo=dt.timezone.utc) for h in range(3)]
+    docs = spark.createDataFrame([("es_index_2026_01_01", "a", '{"product_id":1}', t[1]),
+                                  ("es_index_2026_01_01", "b", '{"product_id":1}', t[0]),
+                                  ("es_index_2026_01_01", "c", '{"product_id":1}', t[2]),
+                                  ("es_index_2026_01_01", "d", '{"product_id":2}', t[2]),
+                                  ("es_index_2026_01_02", "a", '{"product_id":1}', t[2])],
+                                 "index_name string, doc_id string, source string, written_at timestamp")
+    store.load_documents(docs.withColumn("run_id", F.lit("r")))
+    assert indexes.remove_rerun_copies(store) == 2
+    left = sorted((r["index_name"], r["doc_id"]) for r in store.read(spark).collect())
+    assert left == [("es_index_2026_01_01", "b"), ("es_index_2026_01_01", "d"), ("es_index_2026_01_02", "a")]
+    assert indexes.remove_rerun_copies(store) == 0
