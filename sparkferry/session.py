@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -15,18 +16,24 @@ def shared_dir(spark: SparkSession) -> str:
     stream checkpoints) put them below this folder so every executor sees
     them and they survive the loss of an executor.
     """
-    path = spark.sparkContext.getCheckpointDir()
+    sc = spark.sparkContext
+    path = sc.getCheckpointDir()
     if path:
         # getCheckpointDir() appends a per-application subfolder; use its parent
-        path = path.rstrip("/").rsplit("/", 1)[0]
-    else:
-        path = spark.conf.get("spark.checkpoint.dir", None)
-    if not path:
-        raise RuntimeError(
-            "spark.checkpoint.dir is not set; set it to a folder every executor "
-            "can reach (for example with SparkContext.setCheckpointDir)"
-        )
-    return path
+        return path.rstrip("/").rsplit("/", 1)[0]
+    path = spark.conf.get("spark.checkpoint.dir", None)
+    if path:
+        sc.setCheckpointDir(path)
+        return path
+    if sc.master.startswith("local"):
+        # one machine runs every executor, so a local folder is shared by all of them
+        path = tempfile.mkdtemp(prefix="sparkferry-")
+        sc.setCheckpointDir(path)
+        return path
+    raise RuntimeError(
+        "spark.checkpoint.dir is not set; set it to a folder every executor "
+        "can reach (for example with SparkContext.setCheckpointDir)"
+    )
 
 
 def local_path(path: str) -> str:
@@ -71,4 +78,5 @@ def spread(df: DataFrame) -> DataFrame:
 
 def checkpoint(df: DataFrame) -> DataFrame:
     """Cut the lineage of ``df`` with a reliable checkpoint in the shared folder."""
+    shared_dir(df.sparkSession)
     return df.checkpoint(eager=True)
