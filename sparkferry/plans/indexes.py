@@ -98,7 +98,7 @@ def rerun_copies_to_delete(docs: DataFrame) -> DataFrame:
 
 def remove_rerun_copies(store: FileIndexStore) -> int:
     """Delete, in every index of ``store``, all but the earliest written copy of each source text."""
-    spark = SparkSession.getActiveSession()
+    spark = store.session()
     return store.delete_documents(rerun_copies_to_delete(store.read(spark)))
 
 
@@ -121,7 +121,7 @@ def apply_retention(store: FileIndexStore, run_date: dt.date, retention_days: in
     a short list) are then removed. An index that is already gone counts as
     deleted, so a rerun is harmless.
     """
-    spark = SparkSession.getActiveSession()
+    spark = store.session()
     plan = checkpoint(retention_plan(store.read(spark), run_date, retention_days))
     rows = plan.where(F.col("action") == "delete").select("index_name").collect()
     for r in rows:
@@ -182,7 +182,7 @@ def upserted_view(store: FileIndexStore, index: str, products: DataFrame) -> Dat
 
 def appended_view(store: FileIndexStore, index: str) -> DataFrame:
     """Documents of ``index`` with the product id held in each source."""
-    spark = SparkSession.getActiveSession()
+    spark = store.session()
     return store.read(spark, [index]).select("index_name", "doc_id",
                                              product_id_of(F.col("source")).alias("product_id"))
 

@@ -237,7 +237,7 @@ def products_clean_and_index(spark: SparkSession, folder: str, run_date: dt.date
 
 # -- incremental extract -----------------------------------------------------------
 
-def change_time(df: DataFrame | None = None):
+def change_time() -> F.Column:
     """A product's change time: last update, or creation when never updated."""
     return F.coalesce(F.col("updated_at"), F.col("created_at"))
 

@@ -86,6 +86,11 @@ class FileIndexStore:
 
     root: str
 
+    @staticmethod
+    def session() -> SparkSession:
+        """The session the store's jobs run in."""
+        return SparkSession.builder.getOrCreate()
+
     @classmethod
     def create(cls, root: str) -> FileIndexStore:
         """Open the store at ``root``, creating the folder when it does not exist.
