@@ -284,3 +284,14 @@ SELECT branch, name, year, cgpa, rank FROM (
     SELECT *, CAST(dense_rank() OVER (PARTITION BY branch ORDER BY cgpa DESC) AS INTEGER) AS rank
     FROM (SELECT DISTINCT name, branch, year, cgpa FROM ({STUDENT_ROWS_SQL})))
 WHERE rank <= 3"""
+
+SHARE_LISTING_SQL = """
+WITH listed AS (SELECT DISTINCT share, folder FROM share_files),
+parts AS (SELECT share, string_split(folder, '/') AS p FROM listed WHERE folder <> ''),
+steps AS (SELECT share, p, unnest(range(1, len(p) + 1)) AS i FROM parts),
+implied AS (SELECT DISTINCT share, array_to_string(p[1:i - 1], '/') AS parent, p[i] AS name FROM steps)
+SELECT share, folder, name, is_dir, length FROM share_files
+UNION ALL
+SELECT i.share, i.parent, i.name, true, NULL
+FROM implied i JOIN listed l ON l.share = i.share AND l.folder = i.parent
+WHERE NOT EXISTS (SELECT 1 FROM share_files s WHERE s.share = i.share AND s.folder = i.parent AND s.name = i.name)"""
