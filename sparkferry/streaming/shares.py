@@ -1,8 +1,8 @@
 """Continuous ingest of student CSV files landing on the share.
 
-New files under the watched root are picked up by Spark's file stream
-source, each exactly once across restarts (progress lives in the
-checkpoint). Each micro-batch is parsed with the same rules as the batch
+New files under the watched root, hidden names included, are picked up by
+the ``landing_files`` stream source, each exactly once across restarts
+(progress lives in the checkpoint). Each micro-batch is parsed with the same rules as the batch
 ingest and written to the typed table and the quarantine table under a
 folder named by the batch id, overwritten if the batch is replayed, so
 neither table ever holds a row twice.
@@ -17,37 +17,23 @@ from pyspark.sql import functions as F
 
 from sparkferry.operators.student_records import (ACCEPTED_COLUMNS, QUARANTINE_COLUMNS, parse_student_lines,
                                                   student_lines)
-from sparkferry.session import local_path
+from sparkferry.streaming.landing import SOURCE_NAME, register
 from sparkferry.streaming.logs import run_until_caught_up
 
-BINARY_FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
 
 
-def _relative(path_col: F.Column, root: str) -> F.Column:
-    """Path of a landed file relative to the watched root."""
-    base = local_path(root).rstrip("/") + "/"
-    plain = F.regexp_replace(path_col, r"^file:(//)?", "")
-    return F.when(plain.startswith(base), F.substring(plain, len(base) + 1, 1 << 30)).otherwise(plain)
-
-
-def student_csv_stream(spark: SparkSession, watched: str, output: str, checkpoint: str,
-                       *, max_files_per_trigger: int | None = None) -> None:
+def student_csv_stream(spark: SparkSession, watched: str, output: str, checkpoint: str) -> None:
     """Parse every new file under ``watched`` once; runs until caught up, then stops.
 
     Typed rows land in ``output/kind=accepted``, rejected lines in
     ``output/kind=quarantine``, each micro-batch in its own ``batch=<id>``
     folder that a replay of the batch overwrites.
     """
-    reader = (spark.readStream.format("binaryFile").schema(BINARY_FILE_SCHEMA)
-                   .option("recursiveFileLookup", "true"))
-    if max_files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    files = reader.load(watched)
-    rel = _relative(F.col("path"), watched)
-    files = files.select(rel.alias("path"), F.element_at(F.split(rel, "/"), -1).alias("name"), "content")
+    register(spark)
+    files = spark.readStream.format(SOURCE_NAME).option("path", watched).load()
 
     def write_batch(batch: DataFrame, epoch: int) -> None:
-        parsed = parse_student_lines(student_lines(batch))
+        parsed = parse_student_lines(student_lines(batch.select("path", "name", "content")))
         kind = F.when(F.col("reason").isNull(), F.lit("accepted")).otherwise(F.lit("quarantine"))
         parsed = parsed.withColumn("kind", kind).withColumn("batch", F.lit(epoch))
         (parsed.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
