@@ -104,3 +104,15 @@ def test_row_count_guard(spark):
     df = spark.range(7)
     assert row_count_guard(df).first().asDict() == {"row_count": 7, "is_empty": False}
     assert row_count_guard(df.where(F.col("id") < 0)).first().asDict() == {"row_count": 0, "is_empty": True}
+
+
+def test_cleaner_starts_no_job(spark, sf001):
+    df = spark.read.parquet(f"{sf001}/log_records.parquet")
+    sc = spark.sparkContext
+    sc.setJobGroup("cleaner-plan-only", "building the cleaned frame")
+    try:
+        out = clean_for_index(df)
+        assert out.columns == df.columns
+        assert list(sc.statusTracker().getJobIdsForGroup("cleaner-plan-only")) == []
+    finally:
+        sc.setLocalProperty("spark.jobGroup.id", None)
