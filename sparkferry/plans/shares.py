@@ -237,8 +237,10 @@ FILES_WITH_CONTENT_SQL = f"""
 SELECT path, octet_length({_BYTES})::BIGINT AS length, sha256({_BYTES}) AS sha256, {_BYTES} AS content
 FROM share_files WHERE NOT is_dir"""
 
-REMAINING_AFTER_PURGE_SQL = """
-SELECT path, is_dir, length FROM share_files
+_DISK_LENGTH = "CASE WHEN is_dir THEN NULL ELSE octet_length(coalesce(content, ''::BLOB))::BIGINT END"
+
+REMAINING_AFTER_PURGE_SQL = f"""
+SELECT path, is_dir, {_DISK_LENGTH} AS length FROM share_files
 WHERE is_dir OR NOT (lower(name) LIKE '%.csv' AND modified_at < TIMESTAMPTZ '2026-03-01 00:00:00+00')"""
 
 DOCUMENT_DIGESTS_SQL = """
@@ -285,12 +287,12 @@ SELECT branch, name, year, cgpa, rank FROM (
     FROM (SELECT DISTINCT name, branch, year, cgpa FROM ({STUDENT_ROWS_SQL})))
 WHERE rank <= 3"""
 
-SHARE_LISTING_SQL = """
+SHARE_LISTING_SQL = f"""
 WITH listed AS (SELECT DISTINCT share, folder FROM share_files),
 parts AS (SELECT share, string_split(folder, '/') AS p FROM listed WHERE folder <> ''),
 steps AS (SELECT share, p, unnest(range(1, len(p) + 1)) AS i FROM parts),
 implied AS (SELECT DISTINCT share, array_to_string(p[1:i - 1], '/') AS parent, p[i] AS name FROM steps)
-SELECT share, folder, name, is_dir, length FROM share_files
+SELECT share, folder, name, is_dir, {_DISK_LENGTH} AS length FROM share_files
 UNION ALL
 SELECT i.share, i.parent, i.name, true, NULL
 FROM implied i JOIN listed l ON l.share = i.share AND l.folder = i.parent
