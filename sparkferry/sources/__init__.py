@@ -1,0 +1 @@
+"""Reading and writing: JDBC, file shares, CSV, literal tables and dated search indexes."""

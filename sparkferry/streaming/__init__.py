@@ -1,0 +1 @@
+"""Structured Streaming jobs and the landing-files stream source."""
