@@ -69,3 +69,17 @@ def test_file_size_quantiles(spark, sf01):
         vals = groups[r["share"]]
         assert r["n"] == len(vals)
         assert _rank_ok(vals, r["p50"], 0.5, 0.005) and _rank_ok(vals, r["p90"], 0.9, 0.005)
+
+
+def test_tag_counts_with_a_hot_tag(spark):
+    from collections import Counter
+
+    from sparkferry.plans.products import tag_counts
+
+    # made-up products: a third carry the same tag, some twice
+    rows = [(i, ["hot", "hot"] if i % 6 == 0 else ["hot"] if i % 3 == 0 else [f"t{i % 7}", None]) for i in range(600)]
+    df = spark.createDataFrame(rows, "product_id long, tags array<string>")
+    got = {r["tag"]: (r["n_products"], r["n_occurrences"]) for r in tag_counts(df).collect()}
+    occ = Counter(t for _, tags in rows for t in tags if t is not None)
+    prods = Counter(t for _, tags in rows for t in {x for x in tags if x is not None})
+    assert got == {t: (prods[t], occ[t]) for t in occ}

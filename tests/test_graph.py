@@ -88,3 +88,12 @@ def test_customer_clusters_on_table_match_union_find(spark, sf01):
     df = spark.read.parquet(f"{sf01}/shop_customers.parquet")
     got = {r["customer_number"]: (r["cluster_id"], r["cluster_size"]) for r in duplicate_clusters(df).collect()}
     assert got == {n: (c, sizes[c]) for n, c in want.items()}
+
+
+def test_components_with_a_hub_key_holding_a_third_of_the_nodes(spark):
+    rng = random.Random(11)
+    pairs = [(n, "hub") for n in range(0, 900, 3)]
+    pairs += [(rng.randrange(900), f"k{rng.randrange(400)}") for _ in range(700)]
+    df = spark.createDataFrame(pairs, "node long, key string")
+    got = {r["node"]: r["component"] for r in connected_components(df).collect()}
+    assert got == union_find(pairs)
