@@ -10,9 +10,9 @@ from sparkferry.sources.jdbc import (JdbcSource, RangePartitioning, changed_sinc
 
 def test_postgres_and_mysql_options():
     # made up for the test: host, user and password are not real credentials
-    pg = JdbcSource.postgres("db.example", 5432, "ge_db", "reader", "s3cret")
+    pg = JdbcSource.postgres("db.example", 5432, "catalog_db", "reader", "s3cret")
     opts = jdbc_options(pg, "products", RangePartitioning("product_id", 1, 1000, 8))
-    assert opts["url"] == "jdbc:postgresql://db.example:5432/ge_db"
+    assert opts["url"] == "jdbc:postgresql://db.example:5432/catalog_db"
     assert opts["driver"] == "org.postgresql.Driver"
     assert (opts["partitionColumn"], opts["lowerBound"], opts["upperBound"], opts["numPartitions"]) == \
         ("product_id", "1", "1000", "8")
