@@ -49,6 +49,8 @@ class ElasticsearchTarget:
     user: str | None = None
     password: str | None = field(default=None, repr=False)
     format: str = "org.elasticsearch.spark.sql"
+    # further connector settings passed through as given, e.g. (("es.batch.size.entries", "5000"),)
+    extra: tuple[tuple[str, str], ...] = ()
 
     @classmethod
     def from_env(cls) -> ElasticsearchTarget:
@@ -69,6 +71,7 @@ class ElasticsearchTarget:
         if id_column is not None:
             opts["es.mapping.id"] = id_column
             opts["es.write.operation"] = "upsert" if upsert else "index"
+        opts.update(dict(self.extra))
         return opts
 
     def append(self, df: DataFrame, index_name: str, id_column: str | None = None) -> int:

@@ -61,6 +61,8 @@ def test_failed_write_raises(spark):
         target.append(spark.range(1), "es_index_2026_01_01")
     assert "secret" not in repr(target)
     assert target.options("id")["es.mapping.id"] == "id"
+    tuned = ElasticsearchTarget(extra=(("es.batch.size.entries", "5000"),))
+    assert tuned.options()["es.batch.size.entries"] == "5000"
 
 
 def test_remove_rerun_copies_keeps_the_earliest(spark):
