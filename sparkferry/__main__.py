@@ -65,8 +65,10 @@ def route_logs(spark: SparkSession, args) -> int:
     from sparkferry.plans.logs import write_routed_lines
     from sparkferry.session import read_table
 
+    from sparkferry.functions.levels import level_from_env
+
     write_routed_lines(read_table(spark, args.tables, "log_records"), read_table(spark, args.tables, "log_routes"),
-                       args.output, args.level)
+                       args.output, args.level or level_from_env())
     return 0
 
 
@@ -97,7 +99,7 @@ def main(argv: list[str] | None = None) -> int:
     rl = sub.add_parser("route-logs")
     rl.add_argument("--tables", required=True)
     rl.add_argument("--output", required=True)
-    rl.add_argument("--level", default="INFO")
+    rl.add_argument("--level", default=None, help="threshold level; LOGLEVEL or INFO when omitted")
     args = p.parse_args(argv)
 
     spark = SparkSession.builder.appName(f"sparkferry {args.command}").getOrCreate()

@@ -61,3 +61,12 @@ def test_volume_model_flags_the_burst(spark):
     assert [(r["hour"].hour, r["n"]) for r in got] == [((T0 + dt.timedelta(hours=30)).hour, 40)]
     expected = (47 * 2 + 40) / 48
     assert abs(got[0]["expected"] - expected) < 1e-9
+
+
+def test_threshold_from_environment(monkeypatch):
+    from sparkferry.functions.levels import level_from_env, rank_of
+
+    monkeypatch.delenv("LOGLEVEL", raising=False)
+    assert level_from_env() == "INFO"
+    monkeypatch.setenv("LOGLEVEL", "warn")
+    assert rank_of(level_from_env()) == 30
