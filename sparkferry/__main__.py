@@ -17,12 +17,17 @@ import sys
 from pyspark.sql import DataFrame, SparkSession
 
 
+def _jdbc(args):
+    from sparkferry.sources.jdbc import JdbcSource
+
+    return JdbcSource(args.jdbc_url, args.jdbc_driver, os.environ.get("JDBC_USER"), os.environ.get("JDBC_PASSWORD"))
+
+
 def _source(spark: SparkSession, args) -> DataFrame:
     if args.jdbc_url:
-        from sparkferry.sources.jdbc import JdbcSource, table_scan
+        from sparkferry.sources.jdbc import table_scan
 
-        src = JdbcSource(args.jdbc_url, args.jdbc_driver, os.environ.get("JDBC_USER"),
-                         os.environ.get("JDBC_PASSWORD"))
+        src = _jdbc(args)
         return table_scan(spark, src, args.table, split_column=args.split_column, num_partitions=args.partitions)
     from sparkferry.session import read_table
 
@@ -51,22 +56,31 @@ def clean_and_index(spark: SparkSession, args) -> int:
 def incremental(spark: SparkSession, args) -> int:
     from pyspark.sql import functions as F
 
-    from sparkferry.sources.jdbc import incremental_extract
+    from sparkferry.sources.jdbc import changed_since_relation, incremental_extract, read_jdbc
 
-    source = _source(spark, args)
-    change = F.coalesce(*[F.col(c) for c in args.change_columns.split(",")])
+    columns = args.change_columns.split(",")
+    change = F.coalesce(*[F.col(c) for c in columns])
     mark = dt.datetime.fromisoformat(args.initial_mark)
-    n = incremental_extract(lambda _mark: source, change, args.output, args.state, mark)
+    if args.jdbc_url:
+        change_sql = f"COALESCE({', '.join(columns)})"
+
+        def read_changed(m):
+            return read_jdbc(spark, _jdbc(args), changed_since_relation(args.table, change_sql, m))
+    else:
+        source = _source(spark, args)
+
+        def read_changed(m):
+            return source
+    n = incremental_extract(read_changed, change, args.output, args.state, mark)
     print(f"{n} changed rows appended")
     return 0
 
 
 def route_logs(spark: SparkSession, args) -> int:
+    from sparkferry.functions.levels import level_from_env
     from sparkferry.plans.logs import write_routed_lines
     from sparkferry.session import read_table
 
-    from sparkferry.functions.levels import level_from_env
-
     write_routed_lines(read_table(spark, args.tables, "log_records"), read_table(spark, args.tables, "log_routes"),
                        args.output, args.level or level_from_env())
     return 0
