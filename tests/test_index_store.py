@@ -79,3 +79,11 @@ def test_remove_rerun_copies_keeps_the_earliest(spark):
     left = sorted((r["index_name"], r["doc_id"]) for r in store.read(spark).collect())
     assert left == [("es_index_2026_01_01", "b"), ("es_index_2026_01_01", "d"), ("es_index_2026_01_02", "a")]
     assert indexes.remove_rerun_copies(store) == 0
+
+
+def test_upsert_into_an_empty_store(spark):
+    store = FileIndexStore.create(new_work_dir(spark, "t-empty"))
+    assert store.read(spark).count() == 0
+    df = spark.createDataFrame([(1, "a"), (2, "b")], "id long, v string")
+    assert store.upsert(df, "es_index_2026_01_01", "id") == 2
+    assert sorted(r["doc_id"] for r in store.read(spark).collect()) == ["1", "2"]
