@@ -11,6 +11,9 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
+
+from sparkferry.functions import cleaning as C
 
 from sparkferry.functions.index_names import index_date, index_name_for
 from sparkferry.operators.clean import clean_for_index
@@ -61,12 +64,18 @@ def latest_doc_per_product(docs: DataFrame) -> DataFrame:
     aggregate, combined map-side, so a product with very many documents is
     no hot spot and no sort of whole groups is needed.
     """
-    fields = F.from_json("source", "product_id bigint, price double, category string")
-    d = docs.select(fields["product_id"].alias("product_id"), "index_name", "doc_id", "written_at",
-                    fields["price"].alias("price"), fields["category"].alias("category"))
-    best = F.max(F.struct("written_at", "doc_id", "index_name", "price", "category")).alias("_b")
+    fields = F.from_json("source", "price double, category string")
+    return latest_sources(docs).select("product_id", "index_name", "doc_id", "written_at",
+                                       fields["price"].alias("price"), fields["category"].alias("category"))
+
+
+def latest_sources(docs: DataFrame) -> DataFrame:
+    """Per product id: ``index_name``, ``doc_id``, ``written_at`` and ``source`` of its latest document."""
+    d = docs.select(product_id_of(F.col("source")).alias("product_id"), "written_at", "doc_id", "index_name",
+                    "source")
+    best = F.max(F.struct("written_at", "doc_id", "index_name", "source")).alias("_b")
     return (d.where(F.col("product_id").isNotNull()).groupBy("product_id").agg(best)
-             .select("product_id", "_b.index_name", "_b.doc_id", "_b.written_at", "_b.price", "_b.category"))
+             .select("product_id", "_b.index_name", "_b.doc_id", "_b.written_at", "_b.source"))
 
 
 def index_latest_doc_per_product(spark: SparkSession, folder: str) -> DataFrame:
@@ -142,6 +151,48 @@ def source_reconcile(products: DataFrame, docs: DataFrame) -> DataFrame:
     return p.select("product_id", status.alias("status")).where(F.col("status").isNotNull())
 
 
+DRIFT_FIELDS = ("category", "price", "stock_qty", "is_active", "tags", "updated_at")
+
+
+def field_drift(products: DataFrame, docs: DataFrame) -> DataFrame:
+    """Fields of each product's latest indexed document that differ from the product now.
+
+    The product is compared in its cleaned form, as it would be indexed
+    today: category text (null as ``nan``), price rounded to cents, stock
+    (null as 0), active flag, tags as display text and the ISO update time.
+    Nulls compare equal to nulls. Products never indexed give no rows (see
+    ``source_reconcile``). Result: one row per (product_id, field).
+    """
+    doc = F.from_json("source", "category string, price double, stock_qty int, is_active boolean, "
+                                "tags string, updated_at string")
+    latest = latest_sources(docs).select("product_id", doc.alias("d"))
+    stock_type = dict(products.dtypes).get("stock_qty")
+    now = products.select(
+        "product_id",
+        C.fill_string(F.col("category")).alias("category"),
+        F.col("price").cast("double").alias("price"),
+        C.fill_numeric(F.col("stock_qty"), T.IntegerType() if stock_type == "int" else T.LongType())
+        .alias("stock_qty"),
+        F.col("is_active"),
+        C.array_to_string(F.col("tags")).alias("tags"),
+        C.temporal_to_iso(F.col("updated_at")).alias("updated_at"))
+    j = now.join(latest, "product_id")
+    differs = {
+        "category": ~F.col("category").eqNullSafe(F.col("d.category")),
+        "price": ~F.col("price").eqNullSafe(F.round(F.col("d.price"), 2)),
+        "stock_qty": ~F.col("stock_qty").eqNullSafe(F.col("d.stock_qty")),
+        "is_active": ~F.col("is_active").eqNullSafe(F.col("d.is_active")),
+        "tags": ~F.col("tags").eqNullSafe(F.col("d.tags")),
+        "updated_at": ~F.col("updated_at").eqNullSafe(F.col("d.updated_at")),
+    }
+    fields = F.array(*[F.when(cond, F.lit(name)) for name, cond in differs.items()])
+    return j.select("product_id", F.explode(F.filter(fields, lambda f: f.isNotNull())).alias("field"))
+
+
+def index_field_drift(spark: SparkSession, folder: str) -> DataFrame:
+    return field_drift(read_table(spark, folder, "products"), _index_docs(spark, folder))
+
+
 def index_source_reconcile(spark: SparkSession, folder: str) -> DataFrame:
     return source_reconcile(read_table(spark, folder, "products"), _index_docs(spark, folder))
 
@@ -237,3 +288,32 @@ SELECT 'es_index_2026_03_15', CAST(product_id AS VARCHAR), product_id, coalesce(
        coalesce(category, 'nan'), price::FLOAT, coalesce(stock_qty, 0),
        strftime(updated_at, '%Y-%m-%dT%H:%M:%S.%g')
 FROM products"""
+
+FIELD_DRIFT_SQL = f"""
+WITH latest AS (
+    SELECT product_id, source FROM (
+        SELECT {_PRODUCT_ID} AS product_id, source,
+               row_number() OVER (PARTITION BY {_PRODUCT_ID}
+                                  ORDER BY written_at DESC, doc_id DESC, index_name DESC) AS rn
+        FROM index_docs)
+    WHERE rn = 1 AND product_id IS NOT NULL),
+now AS (
+    SELECT product_id, coalesce(category, 'nan') AS category, CAST(price AS DOUBLE) AS price,
+           coalesce(stock_qty, 0) AS stock_qty, is_active,
+           '[' || array_to_string(list_transform(tags, lambda x: coalesce(x, 'null')), ', ') || ']' AS tags,
+           strftime(updated_at, '%Y-%m-%dT%H:%M:%S.%g') AS updated_at
+    FROM products),
+j AS (
+    SELECT n.*, json_extract_string(l.source, '$.category') AS d_category,
+           round(CAST(json_extract_string(l.source, '$.price') AS DOUBLE), 2) AS d_price,
+           CAST(json_extract_string(l.source, '$.stock_qty') AS INTEGER) AS d_stock_qty,
+           CAST(json_extract_string(l.source, '$.is_active') AS BOOLEAN) AS d_is_active,
+           json_extract_string(l.source, '$.tags') AS d_tags,
+           json_extract_string(l.source, '$.updated_at') AS d_updated_at
+    FROM now n JOIN latest l USING (product_id))
+SELECT product_id, 'category' AS field FROM j WHERE category IS DISTINCT FROM d_category
+UNION ALL SELECT product_id, 'price' FROM j WHERE price IS DISTINCT FROM d_price
+UNION ALL SELECT product_id, 'stock_qty' FROM j WHERE stock_qty IS DISTINCT FROM d_stock_qty
+UNION ALL SELECT product_id, 'is_active' FROM j WHERE is_active IS DISTINCT FROM d_is_active
+UNION ALL SELECT product_id, 'tags' FROM j WHERE tags IS DISTINCT FROM d_tags
+UNION ALL SELECT product_id, 'updated_at' FROM j WHERE updated_at IS DISTINCT FROM d_updated_at"""

@@ -62,4 +62,5 @@ def library_oracle_sql() -> dict[str, str]:
         "index_latest_doc_per_product": I.LATEST_DOC_SQL,
         "index_rerun_duplicates": I.RERUN_DUPLICATES_SQL,
         "index_source_reconcile": I.RECONCILE_SQL,
+        "index_field_drift": I.FIELD_DRIFT_SQL,
     }
