@@ -53,6 +53,7 @@ def library_oracle_sql() -> dict[str, str]:
         "share_duplicate_contents": S.DUPLICATE_CONTENTS_SQL,
         "share_file_export": S.FILE_DIGESTS_SQL,
         "student_csv_ingest": S.STUDENT_ROWS_SQL,
+        "student_csv_quarantine": S.STUDENT_QUARANTINE_SQL,
         "student_csv_export": S.STUDENT_EXPORT_SQL,
         "student_cgpa_by_branch_year": S.CGPA_BY_BRANCH_YEAR_SQL,
         "student_top_by_branch": S.TOP_BY_BRANCH_SQL,

@@ -145,6 +145,14 @@ def student_csv_ingest(spark: SparkSession, folder: str) -> DataFrame:
     return ingest_student_files(_share_files(spark, folder), os.path.join(work, "students"))
 
 
+def student_csv_quarantine(spark: SparkSession, folder: str) -> DataFrame:
+    """Parse the share's student files and return the quarantined lines with their reasons."""
+    work = new_work_dir(spark, "students")
+    out = os.path.join(work, "students")
+    ingest_student_files(_share_files(spark, folder), out)
+    return read_quarantine_table(spark, out)
+
+
 def student_records(spark: SparkSession, folder: str) -> DataFrame:
     """Accepted student rows, parsed on the fly (nothing written)."""
     accepted, _ = split_student_records(_share_files(spark, folder))
@@ -247,7 +255,7 @@ DOCUMENT_DIGESTS_SQL = """
 SELECT doc_id, strlen(coalesce(text, ''))::BIGINT AS byte_length, sha256(coalesce(text, '')) AS sha256
 FROM documents"""
 
-STUDENT_ROWS_SQL = r"""
+STUDENT_LINES_SQL = r"""
 WITH f AS (
     SELECT path, CASE WHEN starts_with(t, chr(65279)) THEN substr(t, 2) ELSE t END AS text
     FROM (SELECT path, try(decode(content)) AS t FROM share_files
@@ -268,12 +276,19 @@ v AS (SELECT path, line_no, nf, t[1] AS name, t[2] AS branch, t[3] AS y,
              CASE WHEN regexp_full_match(t[4], '[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)') THEN TRY_CAST(t[4] AS DOUBLE) END
                  AS cgpa
       FROM u)
-SELECT path, CAST(line_no AS INTEGER) AS line_no, name, branch,
-       CASE WHEN y = '' THEN NULL ELSE TRY_CAST(y AS INTEGER) END AS year, cgpa
-FROM v
-WHERE nf = 4
-  AND (y = '' OR (regexp_full_match(y, '[0-9]{1,9}') AND TRY_CAST(y AS INTEGER) BETWEEN 1 AND 4))
-  AND cgpa BETWEEN 0 AND 10"""
+SELECT path, CAST(line_no AS INTEGER) AS line_no, line, name, branch,
+       CASE WHEN y = '' THEN NULL ELSE TRY_CAST(y AS INTEGER) END AS year, cgpa,
+       CASE WHEN nf <> 4 THEN 'field_count'
+            WHEN NOT (y = '' OR (regexp_full_match(y, '[0-9]{1,9}') AND TRY_CAST(y AS INTEGER) BETWEEN 1 AND 4))
+                THEN 'bad_year'
+            WHEN cgpa IS NULL OR NOT (cgpa BETWEEN 0 AND 10) THEN 'bad_cgpa' END AS reason
+FROM v JOIN l USING (path, line_no)"""
+
+STUDENT_ROWS_SQL = f"""
+SELECT path, line_no, name, branch, year, cgpa FROM ({STUDENT_LINES_SQL}) WHERE reason IS NULL"""
+
+STUDENT_QUARANTINE_SQL = f"""
+SELECT path, line_no, line, reason FROM ({STUDENT_LINES_SQL}) WHERE reason IS NOT NULL"""
 
 STUDENT_EXPORT_SQL = f"SELECT name, branch, year, cgpa FROM ({STUDENT_ROWS_SQL})"
 
