@@ -7,7 +7,7 @@ and a lost executor only repeats the current pass.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from sparkferry.session import checkpoint
@@ -33,14 +33,15 @@ def connected_components(memberships: DataFrame, node: str = "node", key: str =
     After each pass every node also takes the label of its label (labels
     are node ids), which shortcuts long chains, so the number of passes
     grows roughly with the logarithm of a component's diameter, not with its
-    size. The loop ends when no label changes.
+    size. The loop ends when no label changes, measured while each pass is
+    checkpointed.
     """
     m = (memberships.select(F.col(node).alias("node"), F.col(key).alias("key"))
                     .where(F.col("node").isNotNull() & F.col("key").isNotNull())
                     .distinct())
     shared = m.groupBy("key").agg(F.count(F.lit(1)).alias("_n")).where(F.col("_n") >= 2).select("key")
     edges = checkpoint(m.join(shared, "key", "left_semi"))
-    labels = checkpoint(edges.select("node").distinct().withColumn("label", F.col("node")))
+    labels, total = _checkpoint_with_total(edges.select("node").distinct().withColumn("label", F.col("node")))
     while True:
         key_min = (edges.join(labels, "node")
                         .groupBy("key").agg(F.min("label").alias("klabel")))
@@ -49,15 +50,24 @@ def connected_components(memberships: DataFrame, node: str = "node", key: str =
         hop = new.select(F.col("node").alias("_via"), F.col("label").alias("_hop"))
         new = (new.join(hop, new["label"] == hop["_via"], "left")
                   .select("node", F.least("label", F.coalesce("_hop", "label")).alias("label")))
-        new = checkpoint(new)
-        changed = (new.alias("n").join(labels.alias("o"), "node")
-                      .where(F.col("n.label") < F.col("o.label")).limit(1).count())
-        labels = new
-        if changed == 0:
+        labels, new_total = _checkpoint_with_total(new)
+        if new_total == total:
             break
+        total = new_total
     return labels.select("node", F.col("label").alias("component"))
 
 
+def _checkpoint_with_total(labels: DataFrame) -> tuple[DataFrame, object]:
+    """Checkpoint ``labels`` and measure the sum of all labels in the same job.
+
+    Labels only ever decrease, so a pass changed nothing exactly when the
+    sum is unchanged; no separate comparison job is needed.
+    """
+    obs = Observation("label_total")
+    observed = labels.observe(obs, F.sum(F.col("label").cast("decimal(38,0)")).alias("total"))
+    return checkpoint(observed), obs.get["total"]
+
+
 def ancestor_closure(edges: DataFrame, child: str, parent: str, *, max_broadcast_rows: int = 1_000_000) -> DataFrame:
     """All (descendant, ancestor, distance) pairs of a forest given as child → parent.
 

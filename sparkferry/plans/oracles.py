@@ -58,6 +58,7 @@ def library_oracle_sql() -> dict[str, str]:
         "student_cgpa_by_branch_year": S.CGPA_BY_BRANCH_YEAR_SQL,
         "student_top_by_branch": S.TOP_BY_BRANCH_SQL,
         "customer_duplicate_clusters": C.DUPLICATE_CLUSTERS_SQL,
+        "customer_contact_checks": C.CONTACT_CHECKS_SQL,
         "documents_file_roundtrip": S.DOCUMENT_DIGESTS_SQL,
         "index_doc_counts": I.DOC_COUNTS_SQL,
         "index_latest_doc_per_product": I.LATEST_DOC_SQL,
