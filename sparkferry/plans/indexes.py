@@ -64,18 +64,22 @@ def latest_doc_per_product(docs: DataFrame) -> DataFrame:
     aggregate, combined map-side, so a product with very many documents is
     no hot spot and no sort of whole groups is needed.
     """
-    fields = F.from_json("source", "price double, category string")
-    return latest_sources(docs).select("product_id", "index_name", "doc_id", "written_at",
-                                       fields["price"].alias("price"), fields["category"].alias("category"))
+    latest = latest_documents(docs, "price double, category string")
+    return latest.select("product_id", "index_name", "doc_id", "written_at", "d.price", "d.category")
 
 
-def latest_sources(docs: DataFrame) -> DataFrame:
-    """Per product id: ``index_name``, ``doc_id``, ``written_at`` and ``source`` of its latest document."""
+def latest_documents(docs: DataFrame, fields: str) -> DataFrame:
+    """Per product id: ``index_name``, ``doc_id``, ``written_at`` and the parsed ``fields`` (as ``d``)
+    of its latest document.
+
+    Only the named fields are parsed and carried through the aggregation,
+    not the whole document text.
+    """
     d = docs.select(product_id_of(F.col("source")).alias("product_id"), "written_at", "doc_id", "index_name",
-                    "source")
-    best = F.max(F.struct("written_at", "doc_id", "index_name", "source")).alias("_b")
+                    F.from_json("source", fields).alias("d"))
+    best = F.max(F.struct("written_at", "doc_id", "index_name", "d")).alias("_b")
     return (d.where(F.col("product_id").isNotNull()).groupBy("product_id").agg(best)
-             .select("product_id", "_b.index_name", "_b.doc_id", "_b.written_at", "_b.source"))
+             .select("product_id", "_b.index_name", "_b.doc_id", "_b.written_at", "_b.d"))
 
 
 def index_latest_doc_per_product(spark: SparkSession, folder: str) -> DataFrame:
@@ -163,9 +167,8 @@ def field_drift(products: DataFrame, docs: DataFrame) -> DataFrame:
     Nulls compare equal to nulls. Products never indexed give no rows (see
     ``source_reconcile``). Result: one row per (product_id, field).
     """
-    doc = F.from_json("source", "category string, price double, stock_qty int, is_active boolean, "
-                                "tags string, updated_at string")
-    latest = latest_sources(docs).select("product_id", doc.alias("d"))
+    latest = latest_documents(docs, "category string, price double, stock_qty int, is_active boolean, "
+                                    "tags string, updated_at string").select("product_id", "d")
     stock_type = dict(products.dtypes).get("stock_qty")
     now = products.select(
         "product_id",
