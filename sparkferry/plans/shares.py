@@ -169,7 +169,7 @@ def publish_students(students: DataFrame, folder: str) -> None:
 def student_csv_export(spark: SparkSession, folder: str) -> DataFrame:
     out = os.path.join(new_work_dir(spark, "students-csv"), "students")
     publish_students(student_records(spark, folder), out)
-    back = csv_ingest(spark, out, STUDENT_CSV_SCHEMA)
+    back = csv_ingest(spark, out, STUDENT_CSV_SCHEMA, empty_text_as_null=False)
     return back.select(F.col("Name").alias("name"), F.col("Branch").alias("branch"),
                        F.col("Year").alias("year"), F.col("CGPA").alias("cgpa"))
 
