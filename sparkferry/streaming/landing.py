@@ -83,19 +83,24 @@ class FilePartition(InputPartition):
 class LandingFilesReader(DataSourceStreamReader):
     def __init__(self, root: str):
         self.root = _plain_path(root)
+        self._listing: list[tuple[int, str]] | None = None
 
     def initialOffset(self) -> dict:
         return {"mtime_ns": -1, "paths": []}
 
     def latestOffset(self) -> dict:
         files = _scan(self.root)
+        self._listing = files
         if not files:
             return self.initialOffset()
         newest = files[-1][0]
         return {"mtime_ns": newest, "paths": [p for t, p in files if t == newest]}
 
     def partitions(self, start: dict, end: dict) -> list[InputPartition]:
-        chosen = [p for t, p in _scan(self.root)
+        # the listing behind the latest offset holds every file up to it; after a
+        # restart (replaying an older batch) the tree is listed again
+        files = self._listing if self._listing is not None else _scan(self.root)
+        chosen = [p for t, p in files
                   if _is_new(t, p, start) and (t < end["mtime_ns"] or (t == end["mtime_ns"] and p in end["paths"]))]
         return [FilePartition(chosen[i:i + FILES_PER_PARTITION])
                 for i in range(0, len(chosen), FILES_PER_PARTITION)]
