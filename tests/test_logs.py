@@ -70,3 +70,20 @@ def test_threshold_from_environment(monkeypatch):
     assert level_from_env() == "INFO"
     monkeypatch.setenv("LOGLEVEL", "warn")
     assert rank_of(level_from_env()) == 30
+
+
+def test_hourly_counts_with_one_record_repeated_for_a_third_of_the_rows(spark):
+    from collections import Counter
+
+    from sparkferry.plans.logs import level_counts_hourly
+
+    # made-up log records: 1,000 copies of one record among 2,000 distinct ones
+    rows = [(T0 + dt.timedelta(minutes=i), "f.py", i, ["INFO", "warn", None][i % 3], f"m{i}") for i in range(2000)]
+    rows += [rows[0]] * 1000
+    df = spark.createDataFrame(rows, SCHEMA).withColumn("received_at", F.col("ts")).withColumn("host", F.lit("h"))
+    got = {(r["hour"].replace(tzinfo=None), r["level"]): r["n"] for r in level_counts_hourly(df).collect()}
+    want = Counter()
+    for ts, _, _, level, _ in set(rows):
+        name = {"INFO": "INFO", "warn": "WARNING"}.get(level, "UNKNOWN")
+        want[(ts.replace(minute=0, second=0, microsecond=0, tzinfo=None), name)] += 1
+    assert got == dict(want)
