@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from sparkferry.operators.student_records import (ACCEPTED_COLUMNS, QUARANTINE_COLUMNS, parse_student_lines,
                                                   split_student_records, student_lines)
-from sparkferry.session import new_work_dir, read_table
+from sparkferry.session import checkpoint, new_work_dir, read_table
 from sparkferry.sources import files as fs
 from sparkferry.sources.csv_files import csv_export, csv_ingest
 
@@ -193,9 +193,10 @@ def top_by_branch(students: DataFrame, k: int = 3) -> DataFrame:
 
     The dense rank is computed on distinct (branch, grade) pairs, which are
     few, and joined back, so a branch with very many students is never
-    sorted in one task.
+    sorted in one task. The distinct records feed both sides, so they are
+    checkpointed once instead of being parsed twice.
     """
-    recs = distinct_students(students)
+    recs = checkpoint(distinct_students(students))
     grades = recs.select("branch", "cgpa").distinct()
     w = Window.partitionBy("branch").orderBy(F.col("cgpa").desc())
     top = (grades.select("branch", "cgpa", F.dense_rank().over(w).cast("int").alias("rank"))
