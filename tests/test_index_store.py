@@ -87,3 +87,15 @@ def test_upsert_into_an_empty_store(spark):
     df = spark.createDataFrame([(1, "a"), (2, "b")], "id long, v string")
     assert store.upsert(df, "es_index_2026_01_01", "id") == 2
     assert sorted(r["doc_id"] for r in store.read(spark).collect()) == ["1", "2"]
+
+
+def test_retention_keeps_indexes_without_a_date(spark):
+    store = FileIndexStore.create(new_work_dir(spark, "t-nodate"))
+    docs = spark.createDataFrame([("products_live", "a"), ("es_index_2020_01_01", "b")],
+                                 "index_name string, doc_id string")
+    store.load_documents(docs.select("*", F.lit("{}").alias("source"), F.current_timestamp().alias("written_at"),
+                                     F.lit("r").alias("run_id")))
+    plan = {r["index_name"]: (r["index_date"], r["action"]) for r in
+            indexes.apply_retention(store, dt.date(2026, 4, 6)).collect()}
+    assert plan == {"products_live": (None, "keep"), "es_index_2020_01_01": (dt.date(2020, 1, 1), "delete")}
+    assert store.index_names() == ["products_live"]
