@@ -11,8 +11,10 @@ from __future__ import annotations
 
 import os
 import uuid
+from array import array
 from collections.abc import Iterator
 from functools import lru_cache
+from string import punctuation
 from zlib import crc32
 
 import numpy as np
@@ -64,6 +66,13 @@ def curve_points(documents: list[np.ndarray], *, width: int = 256, dims: int = 4
     return ((np.tanh(vectors @ projection) + 1) / 2 * ((1 << bits) - 1)).astype(np.int64)
 
 
+def byte_symbols() -> dict[int, str]:
+    """The characters that byte-level vocabularies write for bytes: printable ones as they are, others from U+0100 on."""
+    plain = {*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)}
+    others = [byte for byte in range(256) if byte not in plain]
+    return {byte: chr(0x100 + i) for i, byte in enumerate(others)}
+
+
 @lru_cache(maxsize=2)
 def _encoder(file: str) -> tuple[PieceEncoder, np.dtype]:
     """The encoder of a tokenizer file, and the narrowest integers that hold its ids."""
@@ -71,10 +80,27 @@ def _encoder(file: str) -> tuple[PieceEncoder, np.dtype]:
 
     tokenizer = Tokenizer.from_file(file)
     tokenizer.encode_special_tokens = True
+    model = tokenizer.model
     kind = np.dtype("<u2" if tokenizer.get_vocab_size() <= 1 << 16 else "<u4")
+    symbols = byte_symbols()
+
+    @lru_cache(maxsize=10_000)
+    def whole(text: str) -> list[int]:
+        return tokenizer.encode(text, add_special_tokens=False).ids
 
     def encode(texts: list[str]) -> list[bytes]:
-        return [np.array(e.ids, kind).tobytes() for e in tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+        out = []
+        for text in texts:
+            word = text.rstrip(punctuation)
+            if word[:1] == " " and word[1:].isalpha():
+                # a word and the marks after it are parts of their own, so the model can take the word's bytes at once
+                ids = [token.id for token in model.tokenize(word.encode().decode("latin-1").translate(symbols))]
+                if len(word) < len(text):
+                    ids += whole(text[len(word):])
+            else:
+                ids = whole(text)
+            out.append(array(kind.char, ids).tobytes())
+        return out
 
     return PieceEncoder(encode), kind
 

@@ -23,28 +23,31 @@ class PieceEncoder:
     emptied when it holds ``limit`` pieces, which bounds its memory.
     """
 
-    def __init__(self, encode: Callable[[list[str]], list[bytes]], limit: int = 400_000):
+    def __init__(self, encode: Callable[[list[str]], list[bytes]], limit: int = 600_000):
         self._encode, self._limit = encode, limit
         self._known: dict[str, bytes | None] = {}
 
     def __call__(self, texts: Iterable[str]) -> list[bytes]:
         split = [text.split(" ") for text in texts]
-        heads = self._encode([parts[0] for parts in split])
+        heads = [parts.pop(0) for parts in split]
         if len(self._known) > self._limit:
             self._known.clear()
         known = self._known
-        new = list(set().union(*(parts[1:] for parts in split)) - known.keys())
+        new = set().union(*split)
+        new.difference_update(known)
         # next to other white space a single space isn't a cut; None sends such texts the long way
-        plain = [part for part in new if part and not part[0].isspace() and not part[-1].isspace()]
-        known.update(dict.fromkeys(new))
-        known.update(zip(plain, self._encode([" " + part for part in plain])))
+        odd = [part for part in new if not part or part[0].isspace() or part[-1].isspace()]
+        known.update(dict.fromkeys(odd))
+        new.difference_update(odd)
+        known.update(zip(new, self._encode([" " + part for part in new])))
         out = []
-        for head, parts in zip(heads, split):
-            found = [known[part] for part in parts[1:]]
-            if None in found or parts[0][-1:].isspace():
-                out.append(b"".join(self._encode(_CUT.split(" ".join(parts)))))
-            else:
-                out.append(head + b"".join(found))
+        for head, first, parts in zip(heads, self._encode(heads), split):
+            try:
+                if head[-1:].isspace() and parts:
+                    raise TypeError("the first space isn't a cut")
+                out.append(first + b"".join(map(known.__getitem__, parts)))
+            except TypeError:
+                out.append(b"".join(self._encode(_CUT.split(" ".join([head, *parts])))))
         return out
 
 
