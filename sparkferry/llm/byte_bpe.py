@@ -18,18 +18,12 @@ from zlib import crc32
 
 import numpy as np
 import pandas as pd
-import regex
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sparkferry.llm.pieces import PieceEncoder, in_groups
+from sparkferry.llm.pieces import PieceEncoder, in_groups, split_parts
 from sparkferry.session import read_table
 
-#: How texts are split before merging; the pattern published with the vocabulary.
-SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-#: Stands for ``\s``: published vocabularies mean the Unicode property by it.
-WHITE_SPACE = r"\p{White_Space}"
-
 
 def read_ranks(lines: list[bytes]) -> dict[bytes, int]:
     """Tokens and their ranks from the lines of a rank file (base64 token, space, rank)."""
@@ -84,16 +78,14 @@ class PerfectHash:
 class ByteBpe:
     """Encodes texts by token ranks; every single byte has to be a token."""
 
-    def __init__(self, ranks: dict[bytes, int], pattern: str = SPLIT_PATTERN):
+    def __init__(self, ranks: dict[bytes, int]):
         self._ranks = ranks
         self._whole = PerfectHash(ranks)
-        self._split = regex.compile(pattern.replace(r"[^\s", rf"[^{WHITE_SPACE}").replace(r"\s", WHITE_SPACE)
-                                    .replace(r"\S", r"\P{White_Space}"))
         self._tokens = {rank: token for token, rank in ranks.items()}
 
     def encode(self, text: str) -> list[int]:
         ids: list[int] = []
-        for part in self._split.findall(text):
+        for part in split_parts(text):
             data = part.encode("utf-8", "surrogatepass")
             rank = self._whole.get(data)
             if rank is None:

@@ -23,7 +23,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sparkferry.llm.pieces import PieceEncoder, in_groups
+from sparkferry.llm.pieces import PieceEncoder, in_groups, split_parts
 from sparkferry.operators.clean import quoted
 from sparkferry.session import read_table, shared_dir
 
@@ -75,30 +75,36 @@ def byte_symbols() -> dict[int, str]:
 
 @lru_cache(maxsize=2)
 def _encoder(file: str) -> tuple[PieceEncoder, np.dtype]:
-    """The encoder of a tokenizer file, and the narrowest integers that hold its ids."""
+    """The encoder of a tokenizer file, and the narrowest integers that hold its ids.
+
+    The vocabulary's model gets the parts of a text directly. This gives the ids of
+    the whole tokenizer without its bookkeeping of positions, and names of
+    special tokens in a text are ordinary text.
+    """
     from tokenizers import Tokenizer
 
     tokenizer = Tokenizer.from_file(file)
-    tokenizer.encode_special_tokens = True
     model = tokenizer.model
     kind = np.dtype("<u2" if tokenizer.get_vocab_size() <= 1 << 16 else "<u4")
     symbols = byte_symbols()
 
-    @lru_cache(maxsize=10_000)
-    def whole(text: str) -> list[int]:
-        return tokenizer.encode(text, add_special_tokens=False).ids
+    @lru_cache(maxsize=50_000)
+    def part_ids(part: str) -> list[int]:
+        return [token.id for token in model.tokenize(part.encode().decode("latin-1").translate(symbols))]
 
     def encode(texts: list[str]) -> list[bytes]:
         out = []
         for text in texts:
             word = text.rstrip(punctuation)
-            if word[:1] == " " and word[1:].isalpha():
-                # a word and the marks after it are parts of their own, so the model can take the word's bytes at once
-                ids = [token.id for token in model.tokenize(word.encode().decode("latin-1").translate(symbols))]
+            if word[:1] == " " and word[1:].isalpha():  # most pieces: one word, and marks after it
+                if word.isascii():
+                    ids = [token.id for token in model.tokenize(symbols[32] + word[1:])]
+                else:
+                    ids = [token.id for token in model.tokenize(word.encode().decode("latin-1").translate(symbols))]
                 if len(word) < len(text):
-                    ids += whole(text[len(word):])
+                    ids += part_ids(text[len(word):])
             else:
-                ids = whole(text)
+                ids = [i for part in split_parts(text) for i in part_ids(part)]
             out.append(array(kind.char, ids).tobytes())
         return out
 

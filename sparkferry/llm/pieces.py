@@ -12,6 +12,14 @@ from __future__ import annotations
 import re
 from collections.abc import Callable, Iterable
 
+import regex
+
+#: How byte-level vocabularies split texts before merging, as published with them.
+SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+#: By \s the pattern means the Unicode property, which is narrower than \s of the regex module.
+split_parts = regex.compile(SPLIT_PATTERN.replace(r"[^\s", r"[^\p{White_Space}").replace(r"\s", r"\p{White_Space}")
+                            .replace(r"\S", r"\P{White_Space}")).findall
+
 #: Before every space that follows a character other than white space.
 _CUT = re.compile(r"(?<=\S)(?= )")
 
