@@ -32,6 +32,8 @@ WORDS, COORDINATES = 5, 32
 COLLISIONS = 14
 #: Links need 100 * common shingles >= 75 * all shingles of both.
 PERCENT = 75
+#: Size of the bit maps that rule out most unlike sets before they are confirmed.
+BITS = 4096
 #: A task compares the members of at most two blocks of a posting list with each other.
 BLOCK = 1024
 
@@ -113,15 +115,23 @@ def prefix_postings(nodes: DataFrame) -> DataFrame:
     ranked = (posted.join(shared, "posting").groupBy("node")
               .agg(F.array_sort(F.collect_list(F.struct("members", "posting"))).alias("postings"))
               .where(F.size("postings") >= COLLISIONS))
-    return (ranked.select("node", F.explode(F.slice("postings", F.lit(1), F.size("postings") - (COLLISIONS - 1))).alias("p"))
-            .select("node", "p.*").join(nodes.select("node", "n_shingles", "signature"), "node"))
+    prefix = F.slice("postings", F.lit(1), F.size("postings") - (COLLISIONS - 1))
+    posted_in = F.aggregate(prefix, F.lit(0).cast("long"), lambda bits, p: bits.bitwiseOR(
+        F.call_function("shiftleft", F.lit(1).cast("long"), F.shiftright(p["posting"], 32).cast("int"))))
+    return (ranked.select("node", posted_in.alias("posted_in"), F.explode(prefix).alias("p"))
+            .select("node", "posted_in", "p.*").join(nodes.select("node", "n_shingles", "signature"), "node"))
 
 
 def candidates(members: DataFrame, every: bool) -> DataFrame:
-    """Pairs of sets with enough collisions and different labels: columns ``a`` and ``b``, distinct.
+    """Pairs of sets that may be similar and have different labels: columns ``a`` and ``b``, distinct.
+
+    They have enough collisions, and as many bits in common as similar sets
+    must have: common shingles share their bits, so sets have at most as many of them as
+    common bits, plus those that share a bit with another shingle of the set.
 
     ``members`` has the members of ``group``s. With ``every``, all pairs are
-    returned, otherwise only the best partner of each set.
+    returned, each from the first list only that both sets are posted in;
+    otherwise only the best partner of each set.
     """
     def compare(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         held = None
@@ -136,20 +146,30 @@ def candidates(members: DataFrame, every: bool) -> DataFrame:
     def pairs(rows: pd.DataFrame) -> pd.DataFrame:
         n = len(rows)
         if n < 2:
-            return pd.DataFrame({"a": [], "b": [], "collisions": []})
+            return pd.DataFrame({"a": [], "b": [], "likeness": []})
         group, ends = np.unique(rows["group"].to_numpy(), return_inverse=True)
         ends = np.append(np.flatnonzero(np.diff(ends)) + 1, n)
         left = np.repeat(ends, np.diff(np.append(0, ends))) - np.arange(n) - 1  # members of the group that follow
         signatures = np.frombuffer(b"".join(rows["signature"]), np.uint32).reshape(n, -1)
-        size, label, node = (rows[c].to_numpy() for c in ("n_shingles", "label", "node"))
+        size, label, node, posted_in = (rows[c].to_numpy() for c in ("n_shingles", "label", "node", "posted_in"))
+        coordinate = rows["posting"].to_numpy() >> 32
+        bits = np.frombuffer(b"".join(rows["bits"]), np.uint64).reshape(n, -1)
+        spare = size - np.bitwise_count(bits).sum(axis=1).astype(np.int64)
         found, best, partner = [], np.zeros(n, np.int64), np.zeros(n, np.int64)
         for offset in range(1, int(left.max()) + 1):
             i = np.flatnonzero(left >= offset)
             j = i + offset
             able = (label[i] != label[j]) & (100 * np.minimum(size[i], size[j]) >= PERCENT * np.maximum(size[i], size[j]))
             i, j = i[able], j[able]
-            same = (signatures[i] == signatures[j]).sum(axis=1)
-            i, j, same = (x[same >= COLLISIONS] for x in (i, j, same))
+            equal = signatures[i] == signatures[j]
+            able = equal.sum(axis=1) >= COLLISIONS
+            if every:
+                both = posted_in[i] & posted_in[j] & equal @ (1 << np.arange(COORDINATES, dtype=np.int64))
+                able &= (both & -both) == 1 << coordinate[i]
+            i, j = i[able], j[able]
+            common = np.bitwise_count(bits[i] & bits[j]).sum(axis=1) + np.minimum(spare[i], spare[j])
+            same = 100 * common // (size[i] + size[j] - common)
+            i, j, same = (x[same >= PERCENT] for x in (i, j, same))
             if every:
                 found.append((i, j, same))
             else:
@@ -157,13 +177,13 @@ def candidates(members: DataFrame, every: bool) -> DataFrame:
                     better = same > best[x]
                     best[x[better]], partner[x[better]] = same[better], y[better]
         i, j, same = map(np.concatenate, zip(*found)) if found else (np.flatnonzero(best), partner[best > 0], best[best > 0])
-        return pd.DataFrame({"a": node[i], "b": node[j], "collisions": same})
+        return pd.DataFrame({"a": node[i], "b": node[j], "likeness": same})
 
     found = (members.repartition("group").sortWithinPartitions("group")
-             .select("group", "node", "label", "n_shingles", "signature")
-             .mapInPandas(compare, "a long, b long, collisions long"))
+             .select("group", "node", "label", "n_shingles", "signature", "posting", "posted_in", "bits")
+             .mapInPandas(compare, "a long, b long, likeness long"))
     if not every:
-        found = found.groupBy("a").agg(F.max(F.struct("collisions", "b")).alias("best")).select("a", "best.b")
+        found = found.groupBy("a").agg(F.max(F.struct("likeness", "b")).alias("best")).select("a", "best.b")
     return found.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
 
 
@@ -202,18 +222,22 @@ def confirmed(pairs: DataFrame, sets: DataFrame) -> DataFrame:
 
 
 def shingle_sets(docs: DataFrame, wanted: DataFrame) -> DataFrame:
-    """Full sets (``node``, ``shingles``) of the documents that stand for the wanted nodes."""
+    """Full sets (``node``, ``shingles``, and ``bits`` with a bit set for each) of the documents that stand for the wanted nodes."""
     @F.pandas_udf("array<long>")
     def hashes(texts: pd.Series) -> pd.Series:
         return texts.map(lambda t: shingles(t).view(np.int64))
 
+    @F.pandas_udf("binary")
+    def bits(sets: pd.Series) -> pd.Series:
+        return sets.map(lambda s: np.packbits(np.bincount(np.asarray(s, np.int64) & (BITS - 1), minlength=BITS) > 0).tobytes())
+
     @F.pandas_udf("string")
     def digests(sets: pd.Series) -> pd.Series:
         return sets.map(lambda s: set_digest(np.asarray(s, np.int64).view(np.uint64)))
 
     # of documents with the same key, the digest tells which one is meant
     return (docs.join(wanted, "key").withColumn("shingles", hashes("text")).where(digests("shingles") == F.col("digest"))
-            .dropDuplicates(["node"]).select("node", "shingles"))
+            .dropDuplicates(["node"]).select("node", "shingles", bits("shingles").alias("bits")))
 
 
 def near_duplicate_documents(docs: DataFrame, *, key: str = "doc_id", text: str = "text", rounds: int = 2) -> DataFrame:
@@ -237,6 +261,7 @@ def near_duplicate_documents(docs: DataFrame, *, key: str = "doc_id", text: str
     postings = checkpoint(prefix_postings(nodes))
     alone = postings.select("node").distinct()
     sets = checkpoint(shingle_sets(texts, nodes.join(alone, "node", "left_semi").select("node", "key", "digest")))
+    postings = checkpoint(postings.join(sets.select("node", "bits"), "node"))
     labels, links = checkpoint(alone.withColumn("label", F.col("node"))), []
     for turn in range(rounds + 1):
         every = turn == rounds

@@ -14,7 +14,6 @@ import uuid
 from array import array
 from collections.abc import Iterator
 from functools import lru_cache
-from string import punctuation
 from zlib import crc32
 
 import numpy as np
@@ -95,16 +94,12 @@ def _encoder(file: str) -> tuple[PieceEncoder, np.dtype]:
     def encode(texts: list[str]) -> list[bytes]:
         out = []
         for text in texts:
-            word = text.rstrip(punctuation)
-            if word[:1] == " " and word[1:].isalpha():  # most pieces: one word, and marks after it
-                if word.isascii():
-                    ids = [token.id for token in model.tokenize(symbols[32] + word[1:])]
-                else:
-                    ids = [token.id for token in model.tokenize(word.encode().decode("latin-1").translate(symbols))]
-                if len(word) < len(text):
-                    ids += part_ids(text[len(word):])
-            else:
+            if text[:1] != " " or not text[1:].isalpha():
                 ids = [i for part in split_parts(text) for i in part_ids(part)]
+            elif text.isascii():  # most pieces are a single word
+                ids = [token.id for token in model.tokenize(symbols[32] + text[1:])]
+            else:
+                ids = [token.id for token in model.tokenize(text.encode().decode("latin-1").translate(symbols))]
             out.append(array(kind.char, ids).tobytes())
         return out
 

@@ -11,6 +11,8 @@ from __future__ import annotations
 
 import re
 from collections.abc import Callable, Iterable
+from functools import lru_cache
+from string import punctuation
 
 import regex
 
@@ -34,6 +36,7 @@ class PieceEncoder:
     def __init__(self, encode: Callable[[list[str]], list[bytes]], limit: int = 600_000):
         self._encode, self._limit = encode, limit
         self._known: dict[str, bytes | None] = {}
+        self._marks = lru_cache(maxsize=10_000)(lambda marks: encode([marks])[0])
 
     def __call__(self, texts: Iterable[str]) -> list[bytes]:
         split = [text.split(" ") for text in texts]
@@ -47,7 +50,12 @@ class PieceEncoder:
         odd = [part for part in new if not part or part[0].isspace() or part[-1].isspace()]
         known.update(dict.fromkeys(odd))
         new.difference_update(odd)
+        # marks after a word are a part of their own, so the word's ids can be shared
+        marked = [(part, word) for part in new if (word := part.rstrip(punctuation)) is not part and word.isalpha()]
+        new.difference_update([part for part, _ in marked])
+        new.update([word for _, word in marked if word not in known])
         known.update(zip(new, self._encode([" " + part for part in new])))
+        known.update([(part, known[word] + self._marks(part[len(word):])) for part, word in marked])
         out = []
         for head, first, parts in zip(heads, self._encode(heads), split):
             try:
