@@ -38,8 +38,3 @@ def message_template(c: Column) -> Column:
     first = F.substring_index(c, "\n", 1)
     first = F.regexp_replace(first, r"^[ \t\r]+|[ \t\r]+$", "")
     return F.regexp_replace(first, r"[0-9]+", "#")
-
-
-def sha256_hex(c: Column) -> Column:
-    """SHA-256 of a binary (or UTF-8 text) column as 64 lower-case hex digits."""
-    return F.sha2(c, 256)

@@ -12,10 +12,6 @@ from pyspark.sql import functions as F
 
 from sparkferry.functions.levels import LEVEL_RANKS, format_line, level_rank, normalize_level, rank_of
 
-# Largest routing table that is broadcast to the tasks. A routing table lists
-# destinations, so it stays tiny; beyond this a regular join is used.
-MAX_BROADCAST_ROUTES = 10_000
-
 
 def log_level_filter(df: DataFrame, level: str = "INFO") -> DataFrame:
     """Rows whose level ranks at least ``level``, with ``level`` normalized.
@@ -47,15 +43,11 @@ def log_route(df: DataFrame, routes: DataFrame, level: str = "INFO") -> DataFram
     """One row per (kept record, enabled route) whose minimum level it meets.
 
     ``routes`` has ``route``, ``min_level`` and ``enabled``. The join is an
-    equality join on the record's rank. The routing table lists destinations
-    and stays tiny, so after a check of its size it is broadcast and the
-    record side is never shuffled; a larger one falls back to a shuffled join.
+    equality join on the record's rank. Spark broadcasts the routing table if
+    its size in bytes allows, and then never shuffles the records.
     """
     kept = log_level_filter(df, level).withColumn("_rank", level_rank(F.col("level")))
-    r = enabled_routes(routes)
-    if not r.isStreaming and r.count() <= MAX_BROADCAST_ROUTES:
-        r = F.broadcast(r)
-    return kept.join(r, "_rank", "inner").drop("_rank")
+    return kept.join(enabled_routes(routes), "_rank", "inner").drop("_rank")
 
 
 def log_format_lines(df: DataFrame) -> DataFrame:

@@ -20,18 +20,36 @@ from sparkferry.session import spread
 STUDENT_HEADER = '"Name","Branch","Year","CGPA"'
 BOM = "\ufeff"
 
-# One field followed by its separating comma: a double-quoted text (quotes
-# inside doubled) or unquoted text without commas or quotes.
-FIELD = r'("(?:[^"]|"")*"|[^,"]*),'
+# Stands for a comma inside quotes while a line is split at its other commas; ESCAPED stands for itself.
+MARK, COMMA, ESCAPED = "\u0001", "\u0001c", "\u0001m"
 
 ACCEPTED_COLUMNS = ["path", "line_no", "name", "branch", "year", "cgpa"]
+PARSED_SCHEMA = "path string, line_no int, line string, name string, branch string, year int, cgpa double, reason string"
 QUARANTINE_COLUMNS = ["path", "line_no", "line", "reason"]
 
 
-def _unquote(c: Column) -> Column:
-    """Drop the quotes around a double-quoted field and undo doubled quotes."""
-    inner = F.regexp_replace(F.regexp_extract(c, r'^"(.*)"$', 1), '""', '"')
-    return F.when(c.rlike(r'^".*"$'), inner).otherwise(c)
+def _fields(line: Column) -> Column:
+    """The fields of a CSV line without their quotes; null if quotes stand anywhere else.
+
+    The line gets a comma at both ends and is cut at every quote, which leaves
+    text outside and inside quotes in turns. An empty piece outside is a
+    doubled quote; any other has to begin and end with a comma. Each piece is
+    judged on its own, so the work grows with the length of the line only.
+    """
+    pieces = F.split(F.concat(F.lit(","), line, F.lit(",")), '"', -1)
+
+    def misplaced(piece: Column, i: Column) -> Column:
+        return (i % 2 == 0) & (piece != "") & ~(piece.startswith(",") & piece.endswith(","))
+
+    def marked(piece: Column, i: Column) -> Column:
+        plain = F.replace(piece, F.lit(MARK), F.lit(ESCAPED))
+        return (F.when(i % 2 == 1, F.replace(plain, F.lit(","), F.lit(COMMA)))
+                .when(piece == "", '"').otherwise(plain))
+
+    wrong = (F.size(pieces) % 2 == 0) | F.exists(F.transform(pieces, misplaced), lambda m: m)
+    fields = F.split(F.array_join(F.transform(pieces, marked), ""), ",", -1)
+    inner = F.slice(fields, F.lit(2), F.size(fields) - 2)
+    return F.when(~wrong, F.transform(inner, lambda f: F.replace(F.replace(f, F.lit(COMMA), F.lit(",")), F.lit(ESCAPED), F.lit(MARK))))
 
 
 def student_lines(files: DataFrame) -> DataFrame:
@@ -40,22 +58,25 @@ def student_lines(files: DataFrame) -> DataFrame:
     A file qualifies when its name ends in ``.csv`` and its text, after an
     optional byte-order mark, begins with the header. Result: ``path``,
     ``line_no`` (the header is line 1) and ``line`` without its line end;
-    a final empty line is dropped.
+    a final empty line is dropped. ``garbled`` marks lines that aren't valid
+    UTF-8; their wrong bytes read as U+FFFD.
     """
-    text = F.decode(F.col("content"), "UTF-8")
-    text = F.when(text.startswith(BOM), F.substring(text, 2, 1 << 30)).otherwise(text)
+    raw = F.col("content").cast("string")
+    text = F.make_valid_utf8(raw)
+    text = F.when(text.startswith(BOM), F.substr(text, F.lit(2))).otherwise(text)
     qualified = spread(files.where(F.col("name").endswith(".csv"))
-                            .select("path", text.alias("text"))
+                            .select("path", text.alias("text"), F.is_valid_utf8(raw).alias("_valid"))
                             .where(F.col("text").startswith(STUDENT_HEADER)))
     lines = qualified.select(
-        "path",
+        "path", "_valid",
         F.size(F.split("text", "\n")).alias("_n"),
         F.posexplode(F.split("text", "\n")).alias("_pos", "_raw"),
     )
     return (lines.where((F.col("_pos") > 0)
                         & ~((F.col("_pos") == F.col("_n") - 1) & (F.col("_raw") == "")))
                  .select("path", (F.col("_pos") + 1).cast("int").alias("line_no"),
-                         F.regexp_replace("_raw", "\r$", "").alias("line")))
+                         F.regexp_replace("_raw", "\r\\z", "").alias("line"),
+                         (~F.col("_valid") & F.col("_raw").contains("\ufffd")).alias("garbled")))
 
 
 def parse_student_lines(lines: DataFrame) -> DataFrame:
@@ -67,23 +88,19 @@ def parse_student_lines(lines: DataFrame) -> DataFrame:
     own projection so that the field array and the unquoted fields are
     computed once per line.
     """
-    split = lines.select("path", "line_no", "line",
-                         F.regexp_extract_all(F.concat(F.col("line"), F.lit(",")), F.lit(FIELD), 1).alias("_f"))
-    well_formed = F.array_join(F.col("_f"), ",") == F.col("line")
-    fields = split.select("path", "line_no", "line",
-                          F.when(well_formed, F.size("_f")).otherwise(F.lit(-1)).alias("_n"),
-                          *[F.get(F.col("_f"), i).alias(f"_r{i}") for i in range(4)])
-    texts = fields.select("path", "line_no", "line", "_n",
-                          *[_unquote(F.col(f"_r{i}")).alias(f"_t{i}") for i in range(4)])
+    split = lines.select("path", "line_no", "line", "garbled", _fields(F.col("line")).alias("_f"))
+    texts = split.select("path", "line_no", "line", "garbled", F.coalesce(F.size("_f"), F.lit(-1)).alias("_n"),
+                         *[F.get(F.col("_f"), i).alias(f"_t{i}") for i in range(4)])
     year_txt, cgpa_txt = F.col("_t2"), F.col("_t3")
     year_ok = (year_txt == "") | (year_txt.rlike(r"^[0-9]{1,9}$")
                                   & year_txt.try_cast("int").between(1, 4))
     cgpa_num = F.when(cgpa_txt.rlike(r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)$"), cgpa_txt.try_cast("double"))
     four = F.col("_n") == 4
-    checked = texts.select("path", "line_no", "line", "_n", "_t0", "_t1",
+    checked = texts.select("path", "line_no", "line", "garbled", "_n", "_t0", "_t1",
                            year_ok.alias("_year_ok"), year_txt.alias("_year_txt"), cgpa_num.alias("_cgpa"))
     cgpa_ok = F.col("_cgpa").isNotNull() & F.col("_cgpa").between(0.0, 10.0)
-    reason = (F.when(~four, F.lit("field_count"))
+    reason = (F.when(F.col("garbled"), F.lit("bad_encoding"))
+               .when(~four, F.lit("field_count"))
                .when(~F.col("_year_ok"), F.lit("bad_year"))
                .when(~cgpa_ok, F.lit("bad_cgpa")))
     return checked.select(

@@ -89,10 +89,15 @@ def write_routed_lines(records: DataFrame, routes: DataFrame, output: str, level
     routed.select("route", "line").write.partitionBy("route").parquet(output)
 
 
+def read_routed_lines(spark: SparkSession, output: str) -> DataFrame:
+    """Lines that ``write_routed_lines`` wrote; none if no route is enabled."""
+    return spark.read.schema("line string, route string").parquet(output).select("route", "line")
+
+
 def log_route_write(spark: SparkSession, folder: str) -> DataFrame:
     out = os.path.join(new_work_dir(spark, "routes"), "routes")
     write_routed_lines(_logs(spark, folder), _routes(spark, folder), out)
-    return spark.read.parquet(out).select("route", "line")
+    return read_routed_lines(spark, out)
 
 
 # -- repeats and delivery -----------------------------------------------------------
@@ -242,7 +247,7 @@ def hourly_volume_anomalies(logs: DataFrame, threshold: float = 4.0, min_count:
     span_h = ((F.unix_seconds(F.max("hour")) - F.unix_seconds(F.min("hour"))) / 3600 + 1)
     model = (hourly.groupBy("host", "filename")
                    .agg(span_h.alias("_hours"), F.sum("n").alias("_s"),
-                        F.sum(F.col("n") * F.col("n")).alias("_ss")))
+                        F.sum(F.col("n").cast("double") * F.col("n")).alias("_ss")))
     model = model.select("host", "filename", (F.col("_s") / F.col("_hours")).alias("expected"),
                          F.sqrt(F.greatest(F.col("_ss") / F.col("_hours")
                                            - (F.col("_s") / F.col("_hours")) ** 2, F.lit(0.0))).alias("stddev"))

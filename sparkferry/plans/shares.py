@@ -12,7 +12,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from sparkferry.operators.student_records import (ACCEPTED_COLUMNS, QUARANTINE_COLUMNS, parse_student_lines,
+from sparkferry.operators.student_records import (ACCEPTED_COLUMNS, PARSED_SCHEMA, QUARANTINE_COLUMNS, parse_student_lines,
                                                   split_student_records, student_lines)
 from sparkferry.session import checkpoint, new_work_dir, read_table
 from sparkferry.sources import files as fs
@@ -132,12 +132,17 @@ def ingest_student_files(files: DataFrame, output: str) -> DataFrame:
     return read_student_table(spark, output)
 
 
+def _parsed_lines(spark: SparkSession, output: str, kind: str) -> DataFrame:
+    # a folder per kind exists only if it has lines, so the schema is given and the parent is read
+    return spark.read.schema(f"{PARSED_SCHEMA}, kind string").parquet(output).where(F.col("kind") == kind)
+
+
 def read_student_table(spark: SparkSession, output: str) -> DataFrame:
-    return spark.read.parquet(os.path.join(output, "kind=accepted")).select(*ACCEPTED_COLUMNS)
+    return _parsed_lines(spark, output, "accepted").select(*ACCEPTED_COLUMNS)
 
 
 def read_quarantine_table(spark: SparkSession, output: str) -> DataFrame:
-    return spark.read.parquet(os.path.join(output, "kind=quarantine")).select(*QUARANTINE_COLUMNS)
+    return _parsed_lines(spark, output, "quarantine").select(*QUARANTINE_COLUMNS)
 
 
 def student_csv_ingest(spark: SparkSession, folder: str) -> DataFrame:

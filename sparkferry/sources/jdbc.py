@@ -171,7 +171,12 @@ def save_mark(state_dir: str, mark: dt.datetime) -> None:
 
 
 def changed_since_relation(table: str, change_time_sql: str, mark: dt.datetime, alias: str = "t") -> str:
-    """Relation text selecting rows changed after ``mark``, evaluated by the database."""
+    """Relation text selecting rows changed after ``mark``, evaluated by the database.
+
+    Change times are stored in UTC; a mark of another zone is converted, and
+    one without a zone is taken as UTC.
+    """
+    mark = mark.astimezone(dt.timezone.utc) if mark.tzinfo else mark
     stamp = mark.strftime("%Y-%m-%d %H:%M:%S.%f")
     return subquery(f"SELECT * FROM {table} WHERE {change_time_sql} > TIMESTAMP '{stamp}'", alias)
 

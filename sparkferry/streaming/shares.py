@@ -10,12 +10,11 @@ neither table ever holds a row twice.
 
 from __future__ import annotations
 
-import os
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sparkferry.operators.student_records import (ACCEPTED_COLUMNS, QUARANTINE_COLUMNS, parse_student_lines,
+from sparkferry.operators.student_records import (ACCEPTED_COLUMNS, PARSED_SCHEMA, QUARANTINE_COLUMNS, parse_student_lines,
                                                   student_lines)
 from sparkferry.streaming.landing import SOURCE_NAME, register
 from sparkferry.streaming.logs import run_until_caught_up
@@ -44,9 +43,13 @@ def student_csv_stream(spark: SparkSession, watched: str, output: str, checkpoin
     run_until_caught_up(q)
 
 
+def _parsed_lines(spark: SparkSession, output: str, kind: str) -> DataFrame:
+    return spark.read.schema(f"{PARSED_SCHEMA}, kind string, batch long").parquet(output).where(F.col("kind") == kind)
+
+
 def read_students(spark: SparkSession, output: str) -> DataFrame:
-    return spark.read.parquet(os.path.join(output, "kind=accepted")).select(*ACCEPTED_COLUMNS)
+    return _parsed_lines(spark, output, "accepted").select(*ACCEPTED_COLUMNS)
 
 
 def read_quarantine(spark: SparkSession, output: str) -> DataFrame:
-    return spark.read.parquet(os.path.join(output, "kind=quarantine")).select(*QUARANTINE_COLUMNS)
+    return _parsed_lines(spark, output, "quarantine").select(*QUARANTINE_COLUMNS)
