@@ -10,10 +10,10 @@ Everything is built from Spark's own functions and runs in the JVM.
 from __future__ import annotations
 
 import json
-import math
 from collections.abc import Callable
 from dataclasses import dataclass
 
+import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -93,23 +93,28 @@ class RandomStringModel:
         return F.aggregate(codes, F.struct(F.lit(-1).alias("last"), F.lit(0.0).alias("sum")), add, lambda s: s["sum"])
 
 
-def fit_random_strings(samples: DataFrame, smoothing: float = 0.5) -> RandomStringModel:
+def fit_random_strings(samples: DataFrame, smoothing: float = 5.0) -> RandomStringModel:
     """Fit both models from labelled samples: columns ``run`` and ``random`` (boolean).
 
     Pairs of adjacent characters are counted in Spark; the driver gets at
-    most 6,400 counts per label. Every pair starts with ``smoothing`` counts, so unseen ones have a
-    defined ratio and without any samples all ratios are 0.
+    most 6,400 counts per label. Each character's followers are mixed with ``smoothing`` counts in the
+    proportions of all followers, so unseen pairs have a defined ratio, and
+    without any samples all ratios are 0.
     """
     pairs = F.transform(F.sequence(F.lit(1), F.size("codes") - 1), lambda i: F.get("codes", i - 1) * WIDTH + F.get("codes", i))
     counts = (samples.where(F.length("run") > 1).select("random", F.filter(_codes(F.col("run")), lambda c: c >= 0).alias("codes"))
-              .where(F.size("codes") > 1).select("random", F.explode(pairs).alias("pair")).groupBy("random", "pair").count())
-    n = {(r["random"], r["pair"]): r["count"] for r in counts.where("pair between 0 and 6399").collect()}
-    ratios = []
-    for first in range(WIDTH):
-        row = {k: [n.get((k, first * WIDTH + second), 0) + smoothing for second in range(WIDTH)] for k in (True, False)}
-        total = {k: sum(v) for k, v in row.items()}
-        ratios += [round(math.log(r / total[True]) - math.log(o / total[False]), 4) for r, o in zip(row[True], row[False])]
-    return RandomStringModel(tuple(ratios))
+              .where(F.size("codes") > 1).select("random", F.explode(pairs).alias("pair"))
+              .where(F.col("pair").between(0, WIDTH * WIDTH - 1)).groupBy("random", "pair").count().collect())
+    logs = {}
+    for label in (True, False):
+        n = np.zeros(WIDTH * WIDTH)
+        for r in counts:
+            if r["random"] is label:
+                n[r["pair"]] = r["count"]
+        n = n.reshape(WIDTH, WIDTH)
+        followers = (n.sum(axis=0) + 0.5) / (n.sum() + 0.5 * WIDTH)
+        logs[label] = np.log((n + smoothing * followers) / (n.sum(axis=1, keepdims=True) + smoothing))
+    return RandomStringModel(tuple(np.round(logs[True] - logs[False], 4).ravel().tolist()))
 
 
 def labelled_runs(docs: DataFrame, *, key: str = "doc_id", text: str = "text", max_documents: int = 20_000) -> DataFrame:

@@ -119,7 +119,7 @@ def test_secrets(spark):
     model = fit_random_strings(labelled_runs(_docs(spark, texts)))
     found = [[(s["kind"], s["start"], s["end"]) for s in r["secrets"]]
              for r in find_secrets(_docs(spark, texts), model, threshold=1e9).orderBy("doc_id").collect()]
-    assert found == [[("assign", 2, 24)], [("access", 0, 20)], [("hex", 0, 20)], [], [], []]
+    assert found == [[("assign", 2, 23)], [("access", 0, 20)], [("hex", 0, 20)], [], [], []]
     clean = [r["text"] for r in redact_secrets(_docs(spark, texts), threshold=1e9).orderBy("doc_id").collect()]
     assert clean == ["é [secret]' x", "[secret]", "[secret]", "password: short", None, "plain words only"]
 
