@@ -16,7 +16,6 @@ that still lie in different components are confirmed one by one.
 from __future__ import annotations
 
 from collections.abc import Iterator
-from functools import reduce
 
 import numpy as np
 import pandas as pd
@@ -110,7 +109,7 @@ def prefix_postings(nodes: DataFrame) -> DataFrame:
     def coordinates(signatures: pd.Series) -> pd.Series:
         return signatures.map(lambda s: np.frombuffer(s, np.uint32) + (np.arange(COORDINATES) << 32))
 
-    posted = checkpoint(nodes.select("node", F.explode(coordinates("signature")).alias("posting")))
+    posted = nodes.select("node", F.explode(coordinates("signature")).alias("posting"))
     shared = posted.groupBy("posting").agg(F.count("*").alias("members")).where("members > 1")
     ranked = (posted.join(shared, "posting").groupBy("node")
               .agg(F.array_sort(F.collect_list(F.struct("members", "posting"))).alias("postings"))
@@ -119,17 +118,18 @@ def prefix_postings(nodes: DataFrame) -> DataFrame:
     posted_in = F.aggregate(prefix, F.lit(0).cast("long"), lambda bits, p: bits.bitwiseOR(
         F.call_function("shiftleft", F.lit(1).cast("long"), F.shiftright(p["posting"], 32).cast("int"))))
     return (ranked.select("node", posted_in.alias("posted_in"), F.explode(prefix).alias("p"))
-            .select("node", "posted_in", "p.*").join(nodes.select("node", "n_shingles", "signature"), "node"))
+            .select("node", "posted_in", "p.posting"))
 
 
-def candidates(members: DataFrame, every: bool) -> DataFrame:
+def candidates(members: DataFrame, sets: DataFrame, every: bool) -> DataFrame:
     """Pairs of sets that may be similar and have different labels: columns ``a`` and ``b``, distinct.
 
     They have enough collisions, and as many bits in common as similar sets
     must have: common shingles share their bits, so sets have at most as many of them as
     common bits, plus those that share a bit with another shingle of the set.
 
-    ``members`` has the members of ``group``s. With ``every``, all pairs are
+    ``members`` has the members of ``group``s; their signatures and bit maps are
+    taken from ``sets`` only here, when few members are left. With ``every``, all pairs are
     returned, each from the first list only that both sets are posted in;
     otherwise only the best partner of each set.
     """
@@ -179,8 +179,9 @@ def candidates(members: DataFrame, every: bool) -> DataFrame:
         i, j, same = map(np.concatenate, zip(*found)) if found else (np.flatnonzero(best), partner[best > 0], best[best > 0])
         return pd.DataFrame({"a": node[i], "b": node[j], "likeness": same})
 
-    found = (members.repartition("group").sortWithinPartitions("group")
+    found = (members.join(sets.select("node", F.size("shingles").cast("long").alias("n_shingles"), "signature", "bits"), "node")
              .select("group", "node", "label", "n_shingles", "signature", "posting", "posted_in", "bits")
+             .repartition("group").sortWithinPartitions("group")
              .mapInPandas(compare, "a long, b long, likeness long"))
     if not every:
         found = found.groupBy("a").agg(F.max(F.struct("likeness", "b")).alias("best")).select("a", "best.b")
@@ -222,7 +223,10 @@ def confirmed(pairs: DataFrame, sets: DataFrame) -> DataFrame:
 
 
 def shingle_sets(docs: DataFrame, wanted: DataFrame) -> DataFrame:
-    """Full sets (``node``, ``shingles``, and ``bits`` with a bit set for each) of the documents that stand for the wanted nodes."""
+    """Full sets of the documents that stand for the wanted nodes.
+
+    Columns: ``node``, ``signature``, ``shingles``, and ``bits`` with a bit set for each shingle.
+    """
     @F.pandas_udf("array<long>")
     def hashes(texts: pd.Series) -> pd.Series:
         return texts.map(lambda t: shingles(t).view(np.int64))
@@ -237,7 +241,16 @@ def shingle_sets(docs: DataFrame, wanted: DataFrame) -> DataFrame:
 
     # of documents with the same key, the digest tells which one is meant
     return (docs.join(wanted, "key").withColumn("shingles", hashes("text")).where(digests("shingles") == F.col("digest"))
-            .dropDuplicates(["node"]).select("node", "shingles", bits("shingles").alias("bits")))
+            .dropDuplicates(["node"]).select("node", "signature", "shingles", bits("shingles").alias("bits")))
+
+
+def joined_labels(labels: DataFrame, links: DataFrame) -> DataFrame:
+    """The labels after joining those that links connect; only the linked labels are searched for components."""
+    ends = [labels.select(F.col("node").alias(side), F.col("label").alias(f"_{side}")) for side in ("a", "b")]
+    pairs = links.join(ends[0], "a").join(ends[1], "b").select("_a", "_b").distinct()
+    edges = pairs.select(F.explode(F.array("_a", "_b")).alias("node"), F.struct("_a", "_b").alias("key"))
+    joined = connected_components(edges).withColumnRenamed("node", "label")
+    return labels.join(joined, "label", "left").select("node", F.coalesce("component", "label").alias("label"))
 
 
 def near_duplicate_documents(docs: DataFrame, *, key: str = "doc_id", text: str = "text", rounds: int = 2) -> DataFrame:
@@ -260,17 +273,12 @@ def near_duplicate_documents(docs: DataFrame, *, key: str = "doc_id", text: str
                        .withColumn("node", F.monotonically_increasing_id()))
     postings = checkpoint(prefix_postings(nodes))
     alone = postings.select("node").distinct()
-    sets = checkpoint(shingle_sets(texts, nodes.join(alone, "node", "left_semi").select("node", "key", "digest")))
-    postings = checkpoint(postings.join(sets.select("node", "bits"), "node"))
-    labels, links = checkpoint(alone.withColumn("label", F.col("node"))), []
+    sets = checkpoint(shingle_sets(texts, nodes.join(alone, "node", "left_semi").select("node", "key", "digest", "signature")))
+    labels = checkpoint(alone.withColumn("label", F.col("node")))
     for turn in range(rounds + 1):
         every = turn == rounds
-        links.append(checkpoint(confirmed(candidates(in_blocks(postings, labels, every), every), sets)))
-        joined = reduce(DataFrame.unionAll, links)
-        edges = joined.select(F.explode(F.array("a", "b")).alias("node"), F.struct("a", "b").alias("key"))
-        components = connected_components(edges)
-        labels = checkpoint(alone.join(components, "node", "left")
-                            .select("node", F.coalesce("component", "node").alias("label")))
+        links = checkpoint(confirmed(candidates(in_blocks(postings, labels, every), sets, every), sets))
+        labels = checkpoint(joined_labels(labels, links))
     least = nodes.join(labels, "node").groupBy("label").agg(F.min("least").alias("component_id"))
     known = (nodes.select("digest", "node", "least").join(labels, "node", "left").join(least, "label", "left")
              .select("digest", F.coalesce("component_id", "least").alias("component_id")))
