@@ -10,12 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
-from sparkferry.session import checkpoint
-
-
-def broadcast_if_small(df: DataFrame, max_rows: int) -> DataFrame:
-    """Broadcast ``df`` only after checking that it holds at most ``max_rows`` rows."""
-    return F.broadcast(df) if df.count() <= max_rows else df
+from sparkferry.session import checkpoint, release_shuffles
 
 
 def connected_components(memberships: DataFrame, node: str = "node", key: str = "key") -> DataFrame:
@@ -54,6 +49,7 @@ def connected_components(memberships: DataFrame, node: str = "node", key: str =
         if new_total == total:
             break
         total = new_total
+        release_shuffles(edges.sparkSession)
     return labels.select("node", F.col("label").alias("component"))
 
 
@@ -68,7 +64,7 @@ def _checkpoint_with_total(labels: DataFrame) -> tuple[DataFrame, object]:
     return checkpoint(observed), obs.get["total"]
 
 
-def ancestor_closure(edges: DataFrame, child: str, parent: str, *, max_broadcast_rows: int = 1_000_000) -> DataFrame:
+def ancestor_closure(edges: DataFrame, child: str, parent: str) -> DataFrame:
     """All (descendant, ancestor, distance) pairs of a forest given as child → parent.
 
     ``distance`` is 1 for the direct parent. The walk goes one level per
@@ -79,7 +75,6 @@ def ancestor_closure(edges: DataFrame, child: str, parent: str, *, max_broadcast
               .where(F.col("p").isNotNull()))
     e = checkpoint(e)
     n_nodes = e.count()
-    step = broadcast_if_small(e, max_broadcast_rows)
     frontier = e.select(F.col("c").alias("descendant"), F.col("p").alias("ancestor"), F.lit(1).alias("distance"))
     frontier = checkpoint(frontier)
     parts = [frontier]
@@ -87,7 +82,7 @@ def ancestor_closure(edges: DataFrame, child: str, parent: str, *, max_broadcast
     while frontier.limit(1).count() > 0:
         if frontier.where(F.col("descendant") == F.col("ancestor")).limit(1).count() > 0 or depth > n_nodes + 1:
             raise ValueError("the parent relation has a cycle")
-        frontier = (frontier.join(step, frontier["ancestor"] == step["c"])
+        frontier = (frontier.join(e, frontier["ancestor"] == e["c"])
                             .select("descendant", F.col("p").alias("ancestor"),
                                     (F.col("distance") + 1).alias("distance")))
         frontier = checkpoint(frontier)

@@ -76,6 +76,15 @@ def spread(df: DataFrame) -> DataFrame:
     return df
 
 
+def release_shuffles(spark: SparkSession) -> None:
+    """Have Spark delete the shuffle files of steps that nothing refers to any more.
+
+    Spark does so once the JVM collects its garbage, which a loop of small
+    jobs may not cause for a long time while its files fill the executors' disks.
+    """
+    spark.sparkContext._jvm.System.gc()
+
+
 def checkpoint(df: DataFrame) -> DataFrame:
     """Cut the lineage of ``df`` with a reliable checkpoint in the shared folder."""
     shared_dir(df.sparkSession)
