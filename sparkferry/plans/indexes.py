@@ -45,8 +45,7 @@ def distinct_documents(docs: DataFrame, columns: list | None = None) -> DataFram
 
 def doc_counts(docs: DataFrame) -> DataFrame:
     """Per index: documents, distinct products, first and last write."""
-    d = distinct_documents(docs, ["index_name", "doc_id", "source", "written_at"]).select(
-        "index_name", product_id_of(F.col("source")).alias("product_id"), "written_at")
+    d = distinct_documents(docs, ["index_name", "doc_id", product_id_of(F.col("source")).alias("product_id"), "written_at"])
     return (d.groupBy("index_name")
              .agg(F.count(F.lit(1)).alias("n_docs"), F.countDistinct("product_id").alias("n_products"),
                   F.min("written_at").alias("first_written"), F.max("written_at").alias("last_written")))
@@ -87,12 +86,16 @@ def index_latest_doc_per_product(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def rerun_duplicates(docs: DataFrame) -> DataFrame:
-    """Groups of distinct documents of one index whose sources are identical."""
-    d = distinct_documents(docs, ["index_name", "doc_id", "source"])
-    return (d.groupBy("index_name", "source")
+    """Groups of distinct documents of one index whose sources are identical.
+
+    Sources are compared by their SHA-256, so their text isn't shuffled.
+    """
+    d = distinct_documents(docs, ["index_name", "doc_id", F.sha2("source", 256).alias("digest"),
+                                  product_id_of(F.col("source")).alias("product_id")])
+    return (d.groupBy("index_name", "digest", "product_id")
              .agg(F.count(F.lit(1)).alias("n_docs"), F.sort_array(F.collect_list("doc_id")).alias("doc_ids"))
              .where(F.col("n_docs") >= 2)
-             .select("index_name", product_id_of(F.col("source")).alias("product_id"), "n_docs", "doc_ids"))
+             .select("index_name", "product_id", "n_docs", "doc_ids"))
 
 
 def index_rerun_duplicates(spark: SparkSession, folder: str) -> DataFrame:
@@ -101,11 +104,11 @@ def index_rerun_duplicates(spark: SparkSession, folder: str) -> DataFrame:
 
 def rerun_copies_to_delete(docs: DataFrame) -> DataFrame:
     """Documents to delete so that each (index, source) keeps only its earliest written copy."""
-    d = distinct_documents(docs, ["index_name", "doc_id", "source", "written_at"])
-    keep = (d.groupBy("index_name", "source")
+    d = distinct_documents(docs, ["index_name", "doc_id", F.sha2("source", 256).alias("digest"), "written_at"])
+    keep = (d.groupBy("index_name", "digest")
              .agg(F.min(F.struct("written_at", "doc_id")).alias("_k"))
-             .select("index_name", "source", F.col("_k.doc_id").alias("_keep")))
-    return (d.join(keep, ["index_name", "source"])
+             .select("index_name", "digest", F.col("_k.doc_id").alias("_keep")))
+    return (d.join(keep, ["index_name", "digest"])
              .where(F.col("doc_id") != F.col("_keep")).select("index_name", "doc_id"))
 
 
