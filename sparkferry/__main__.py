@@ -56,7 +56,7 @@ def clean_and_index(spark: SparkSession, args) -> int:
 def incremental(spark: SparkSession, args) -> int:
     from pyspark.sql import functions as F
 
-    from sparkferry.sources.jdbc import changed_since_relation, incremental_extract, read_jdbc
+    from sparkferry.sources.jdbc import changed_since_relation, incremental_extract, table_scan
 
     columns = args.change_columns.split(",")
     change = F.coalesce(*[F.col(c) for c in columns])
@@ -65,7 +65,8 @@ def incremental(spark: SparkSession, args) -> int:
         change_sql = f"COALESCE({', '.join(columns)})"
 
         def read_changed(m):
-            return read_jdbc(spark, _jdbc(args), changed_since_relation(args.table, change_sql, m))
+            return table_scan(spark, _jdbc(args), changed_since_relation(args.table, change_sql, m),
+                              split_column=args.split_column, num_partitions=args.partitions)
     else:
         source = _source(spark, args)
 
