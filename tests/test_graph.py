@@ -7,7 +7,7 @@ import random
 import pytest
 
 from sparkferry.operators.graph import ancestor_closure, connected_components
-from sparkferry.plans.customers import duplicate_clusters
+from sparkferry.plans.customers import duplicate_clusters, team_credit_rollup
 
 
 def union_find(pairs):
@@ -97,3 +97,15 @@ def test_components_with_a_hub_key_holding_a_third_of_the_nodes(spark):
     df = spark.createDataFrame(pairs, "node long, key string")
     got = {r["node"]: r["component"] for r in connected_components(df).collect()}
     assert got == union_find(pairs)
+
+
+def test_team_totals_climb_the_tree_and_reject_cycles(spark):
+    book = spark.createDataFrame([(10, 3, 5), (11, 3, None), (12, 4, 7), (13, None, 9)],
+                                 "customer_number long, sales_rep_employee_number long, credit_limit int")
+    book = book.withColumn("credit_limit", book["credit_limit"].cast("decimal(12,2)"))
+    tree = spark.createDataFrame([(1, None), (2, 1), (3, 2), (4, 1), (5, None)], "employee_number long, reports_to long")
+    got = sorted((r[0], r[1], r[2], float(r[3])) for r in team_credit_rollup(tree, book).collect())
+    assert got == [(1, 4, 3, 12.0), (2, 2, 2, 5.0), (3, 1, 2, 5.0), (4, 1, 1, 7.0), (5, 1, 0, 0.0)]
+    cycle = spark.createDataFrame([(1, 2), (2, 1), (3, 1)], "employee_number long, reports_to long")
+    with pytest.raises(ValueError):
+        team_credit_rollup(cycle, book)
