@@ -212,7 +212,7 @@ def upsert_products(store: FileIndexStore, products: DataFrame, run_date: dt.dat
     """Write cleaned products to the run date's index under their product id.
 
     Documents with the same id are replaced, so running it again gives the
-    same index. Returns the index name and the documents in it afterwards.
+    same index. Returns the index name and the number of documents written.
     """
     index = index_name_for(run_date)
     cleaned = clean_for_index(products)
@@ -225,16 +225,18 @@ def upsert_products(store: FileIndexStore, products: DataFrame, run_date: dt.dat
 def upserted_view(store: FileIndexStore, index: str, products: DataFrame) -> DataFrame:
     """Documents of ``index``: product id from each source, cleaned fields for product documents.
 
-    Product documents are those whose id is their product id; other
+    Product documents are those whose id is that of one of ``products``; other
     documents show only their product id.
     """
     spark = products.sparkSession
     schema = clean_for_index(products.select("product_id", *UPSERT_COLUMNS)).schema
     docs = store.read(spark, [index])
     parsed = F.from_json(F.col("source"), schema)
-    own = F.col("doc_id") == parsed["product_id"].cast("string")
-    return docs.select("index_name", "doc_id", product_id_of(F.col("source")).alias("product_id"),
-                       *[F.when(own, parsed[c]).alias(c) for c in UPSERT_COLUMNS])
+    ids = products.select(F.col("product_id").cast("string").alias("_own")).distinct()
+    own = F.col("_own").isNotNull()
+    return docs.join(ids, F.col("doc_id") == F.col("_own"), "left").select(
+        "index_name", "doc_id", product_id_of(F.col("source")).alias("product_id"),
+        *[F.when(own, parsed[c]).alias(c) for c in UPSERT_COLUMNS])
 
 
 def appended_view(store: FileIndexStore, index: str) -> DataFrame:

@@ -7,7 +7,8 @@ Two targets share one interface:
   settings; the password never appears in ``repr``.
 * ``FileIndexStore`` keeps each index as a folder ``index_name=<name>`` of
   Parquet files with one row per document: ``doc_id``, ``source`` (the
-  document as compact JSON), ``written_at`` and ``run_id``. It needs no
+  document as compact JSON), ``written_at``, ``run_id`` and, for documents
+  written under an id of their own, ``version``. It needs no
   server, is read back with partition pruning by index name, and is what the
   tests and reports here use.
 
@@ -38,6 +39,8 @@ DOC_SCHEMA = T.StructType([
     T.StructField("run_id", T.StringType()),
 ])
 STORE_SCHEMA = T.StructType(DOC_SCHEMA.fields + [T.StructField("index_name", T.StringType())])
+#: As stored. The highest version of an id counts; documents that the store gave an id have none.
+FILE_SCHEMA = T.StructType(STORE_SCHEMA.fields + [T.StructField("version", T.LongType())])
 
 
 @dataclass(frozen=True)
@@ -118,36 +121,35 @@ class FileIndexStore:
         Without ``id_column`` each document gets a new id made of a fresh run
         id and a per-row number, so it differs from every id already in the
         index and a rerun adds a second copy (as with an index that assigns
-        ids). Returns the number of documents written.
+        ids). With it, documents of the same id are replaced, as in
+        ``upsert``. Returns the number of documents written.
         """
-        run_id = uuid.uuid4().hex
-        docs = to_documents(df, run_id, id_column)
+        if id_column is not None:
+            return self.upsert(df, index_name, id_column)
+        return self._write(to_documents(df, uuid.uuid4().hex), index_name)
+
+    def _write(self, docs: DataFrame, index_name: str) -> int:
         obs = Observation("index_append")
         docs = docs.observe(obs, F.count(F.lit(1)).alias("n"))
         docs.write.mode("append").parquet(self.index_path(index_name))
         return int(obs.get["n"])
 
     def upsert(self, df: DataFrame, index_name: str, id_column: str) -> int:
-        """Write one document per distinct ``id_column`` value, replacing documents with that id.
-
-        Documents of the index with other ids stay as they are. The merged
-        index is checkpointed, then swapped in with a dynamic partition
-        overwrite that replaces only this index's folder. Running it again
-        with the same input gives the same documents. Because the folder is
-        replaced, only stores created by this library in the current run can
-        be upserted into; real clusters use ``ElasticsearchTarget`` with an id.
+        """Write one document per row under its ``id_column`` value, replacing documents with that id.
+
+        Nothing is rewritten: the documents are appended with a version above
+        all others of the index, and reading takes the latest version of an id.
+        Running it again with the same input gives the same documents.
+        Rows without an id, or with the same one, raise ``ValueError``
+        before anything is written. Returns the number of documents written.
         """
-        require_claimed(self.root)
-        spark = df.sparkSession
-        run_id = uuid.uuid4().hex
-        new = to_documents(df, run_id, id_column).dropDuplicates(["doc_id"])
-        existing = self.read(spark, [index_name]).drop("index_name")
-        kept = existing.join(new.select("doc_id"), "doc_id", "left_anti")
-        merged = checkpoint(kept.unionByName(new).withColumn("index_name", F.lit(index_name)))
-        n = merged.count()
-        (merged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-               .partitionBy("index_name").parquet(self.root))
-        return n
+        ids = df.groupBy(quoted(id_column).cast("string").alias("id")).agg(F.count("*").alias("n"))
+        wrong = ids.where("id is null or n > 1").first()
+        if wrong is not None:
+            raise ValueError(f"{id_column} must name each row once: {wrong['n']} rows have {wrong['id']!r}")
+        latest = self._files(df.sparkSession, [index_name]).agg(F.max("version")).first()[0] or 0
+        docs = to_documents(df, uuid.uuid4().hex, id_column)
+        return self._write(docs.withColumn("version", F.lit(latest + 1).cast("long")), index_name)
 
     def load_documents(self, docs: DataFrame) -> None:
         """Add already-rendered documents (``index_name``, ``doc_id``, ``source``, ...)."""
@@ -196,12 +198,21 @@ class FileIndexStore:
     # -- reading -----------------------------------------------------------
 
     def read(self, spark: SparkSession, index_names: list[str] | None = None) -> DataFrame:
-        """Documents of all (or the named) indexes; names prune folders."""
-        df = (spark.read.schema(STORE_SCHEMA).option("basePath", self.root)
-                   .parquet(self.root))
-        if index_names is not None:
-            df = df.where(F.col("index_name").isin(*index_names))
-        return df.select(*[f.name for f in STORE_SCHEMA.fields])
+        """Documents of all (or the named) indexes; names prune folders.
+
+        Only ids that were written as versions are grouped to find the latest.
+        """
+        docs = self._files(spark, index_names)
+        version = F.struct("version", "run_id")
+        latest = docs.where("version is not null").groupBy("index_name", "doc_id").agg(F.max(version).alias("_latest"))
+        return (docs.join(latest, ["index_name", "doc_id"], "left")
+                    .where(F.col("_latest").isNull() | version.eqNullSafe(F.col("_latest")))
+                    .select(*[f.name for f in STORE_SCHEMA.fields]))
+
+    def _files(self, spark: SparkSession, index_names: list[str] | None) -> DataFrame:
+        """All versions of the documents, as stored."""
+        df = spark.read.schema(FILE_SCHEMA).option("basePath", self.root).parquet(self.root)
+        return df if index_names is None else df.where(F.col("index_name").isin(*index_names))
 
     def index_names(self) -> list[str]:
         """Names of the indexes currently in the store (a folder listing)."""

@@ -6,12 +6,13 @@ regular file not emitted before, whatever its name, as
 ``path`` (relative to the root), ``name``, ``modified_at``, ``length`` and
 ``content``.
 
-Progress is an offset of the form ``{"mtime_ns": t, "paths": [...]}``: the
-latest modification time taken and the paths taken at exactly that time.
-A file is new when it is younger than ``t``, or as old as ``t`` and not
-among ``paths``. Files must therefore land with a fresh modification time,
-as they do when written and then renamed into place. Offsets live in the
-query's checkpoint, so a restarted query resumes without loss or repeats.
+Progress is an offset of the form ``{"changed_ns": t, "paths": [...]}``: the
+latest change time taken and the paths taken at exactly that time. A file is new
+when it changed after ``t``, or at ``t`` and is not among ``paths``. The file
+system sets the change time whenever a file is written, renamed or given
+other attributes, so a file that is moved into place late is read however old
+its modification time is, and one that changes later is read again. Offsets
+live in the query's checkpoint, so a restarted query resumes without loss or repeats.
 Listing runs on the driver (as for Spark's own file sources); reading the
 bytes runs in the tasks, a bounded number of files per task.
 """
@@ -21,6 +22,7 @@ from __future__ import annotations
 import os
 import re
 import sys
+import time
 from collections.abc import Iterator
 
 from pyspark import cloudpickle
@@ -30,6 +32,8 @@ from pyspark.sql.datasource import DataSource, DataSourceStreamReader, InputPart
 SOURCE_NAME = "landing_files"
 SCHEMA = "path string, name string, modified_at timestamp, length bigint, content binary"
 FILES_PER_PARTITION = 64
+#: File systems stamp changes by a clock that may lag by some milliseconds.
+CLOCK_LAG_S = 0.02
 
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
@@ -43,7 +47,7 @@ def _plain_path(path: str) -> str:
 
 
 def _scan(root: str) -> list[tuple[int, str]]:
-    """(modification time in ns, relative path) of every regular file below ``root``."""
+    """(change time in ns, relative path) of every regular file below ``root``."""
     out = []
     stack = [""]
     while stack:
@@ -58,7 +62,7 @@ def _scan(root: str) -> list[tuple[int, str]]:
                 if e.is_dir(follow_symlinks=False):
                     stack.append(p)
                 elif e.is_file(follow_symlinks=False) and not _in_flight(e.name):
-                    out.append((e.stat(follow_symlinks=False).st_mtime_ns, p))
+                    out.append((e.stat(follow_symlinks=False).st_ctime_ns, p))
     return sorted(out)
 
 
@@ -70,8 +74,8 @@ def _in_flight(name: str) -> bool:
     return IN_FLIGHT.match(name) is not None
 
 
-def _is_new(mtime: int, path: str, offset: dict) -> bool:
-    return mtime > offset["mtime_ns"] or (mtime == offset["mtime_ns"] and path not in offset["paths"])
+def _is_new(changed: int, path: str, offset: dict) -> bool:
+    return changed > offset["changed_ns"] or (changed == offset["changed_ns"] and path not in offset["paths"])
 
 
 class FilePartition(InputPartition):
@@ -86,22 +90,25 @@ class LandingFilesReader(DataSourceStreamReader):
         self._listing: list[tuple[int, str]] | None = None
 
     def initialOffset(self) -> dict:
-        return {"mtime_ns": -1, "paths": []}
+        return {"changed_ns": -1, "paths": []}
 
     def latestOffset(self) -> dict:
-        files = _scan(self.root)
+        # a file that lands while the tree is listed may be missed; it is left, with all later ones, to the next batch
+        begin = time.time_ns()
+        time.sleep(CLOCK_LAG_S)
+        files = [(t, p) for t, p in _scan(self.root) if t <= begin]
         self._listing = files
         if not files:
             return self.initialOffset()
         newest = files[-1][0]
-        return {"mtime_ns": newest, "paths": [p for t, p in files if t == newest]}
+        return {"changed_ns": newest, "paths": [p for t, p in files if t == newest]}
 
     def partitions(self, start: dict, end: dict) -> list[InputPartition]:
         # the listing behind the latest offset holds every file up to it; after a
         # restart (replaying an older batch) the tree is listed again
         files = self._listing if self._listing is not None else _scan(self.root)
         chosen = [p for t, p in files
-                  if _is_new(t, p, start) and (t < end["mtime_ns"] or (t == end["mtime_ns"] and p in end["paths"]))]
+                  if _is_new(t, p, start) and (t < end["changed_ns"] or (t == end["changed_ns"] and p in end["paths"]))]
         return [FilePartition(chosen[i:i + FILES_PER_PARTITION])
                 for i in range(0, len(chosen), FILES_PER_PARTITION)]
 

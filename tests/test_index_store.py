@@ -99,3 +99,30 @@ def test_retention_keeps_indexes_without_a_date(spark):
             indexes.apply_retention(store, dt.date(2026, 4, 6)).collect()}
     assert plan == {"products_live": (None, "keep"), "es_index_2020_01_01": (dt.date(2020, 1, 1), "delete")}
     assert store.index_names() == ["products_live"]
+
+
+def test_upsert_into_a_store_of_an_earlier_process(spark, monkeypatch):
+    store = FileIndexStore.create(new_work_dir(spark, "t-again"))
+    store.upsert(spark.createDataFrame([(1, "a"), (2, "b")], "id long, v string"), "es_index_2026_01_01", "id")
+    monkeypatch.setattr("sparkferry.sources.ownership._CLAIMED", set())
+    store.upsert(spark.createDataFrame([(2, "c")], "id long, v string"), "es_index_2026_01_01", "id")
+    assert {r["doc_id"]: json.loads(r["source"])["v"] for r in store.read(spark).collect()} == {"1": "a", "2": "c"}
+    with pytest.raises(PermissionError):
+        store.delete_index("es_index_2026_01_01")
+
+
+@pytest.mark.parametrize("ids", [[1, 1], [1, None]])
+def test_upsert_refuses_repeated_and_missing_ids(spark, ids):
+    store = FileIndexStore.create(new_work_dir(spark, "t-ids"))
+    with pytest.raises(ValueError):
+        store.upsert(spark.createDataFrame([(i,) for i in ids], "id long"), "es_index_2026_01_01", "id")
+    assert store.read(spark).count() == 0
+
+
+def test_documents_of_former_products_show_no_cleaned_columns(spark):
+    store = FileIndexStore.create(new_work_dir(spark, "t-former"))
+    row = "product_id long, sku string, category string, price double, stock_qty int, updated_at timestamp"
+    both = spark.createDataFrame([(1, "a", "x", 1.0, 1, None), (2, "b", "x", 1.0, 1, None)], row)
+    index, _ = indexes.upsert_products(store, both, dt.date(2026, 1, 1))
+    got = indexes.upserted_view(store, index, both.where("product_id = 1")).collect()
+    assert {(r["product_id"], r["sku"]) for r in got} == {(1, "a"), (2, None)}
