@@ -1,10 +1,11 @@
-"""Near-duplicate embeddings by sorted projection passes.
-
-A pass hashes every vector by the signs of random projections and sorts all
-vectors by the concatenated signs, so vectors that point the same way tend to
-be close in the order. Each is compared with a bounded window of neighbours.
-Other passes use other projections; the links that they verify are united,
-and their connected components are the groups of near-duplicates.
+"""Near-duplicate embeddings by passes of nearest pivots.
+
+A pass draws some of the vectors as pivots and puts every vector into the cell
+of the pivot that it is most similar to; all pairs within a cell are compared.
+A crowded topic gets as many more pivots as it has more vectors, so cells
+stay small there too. Other passes draw other pivots; the links that they
+verify are united, and their connected components are the groups of
+near-duplicates.
 """
 
 from __future__ import annotations
@@ -21,20 +22,16 @@ from pyspark.sql import functions as F
 from sparkferry.llm.links import spanning_labels
 from sparkferry.operators.clean import quoted
 from sparkferry.operators.graph import connected_components
-from sparkferry.session import checkpoint, read_table
-
-SIGNS = 62
-
+from sparkferry.session import checkpoint, read_table, release_shuffles
 
-def passes_needed(n: int, window: int, threshold: float, recall: float) -> int:
-    """Passes after which a pair at the threshold has been neighbours with the given probability.
-
-    Two vectors are surely within the window once they share the first
-    log2(n / window) signs. A tenth is taken off for windows that end with their partition.
-    """
-    same = 1 - math.acos(min(1.0, threshold)) / math.pi
-    chance = 0.9 * same ** max(0.0, math.log2(max(n, 1) / window))
-    return max(1, math.ceil(math.log(1 - recall) / math.log(1 - chance)))
+#: Vectors drawn at random: one half to take pivots from, the other to plan the passes with.
+SAMPLE = 8192
+#: Pivots to a draw; where more cells are needed, a cell is a combination of several draws.
+MOST_PIVOTS = 1024
+#: Vectors of the sample that count as a crowd.
+CROWDS = (16, 128, 1024)
+#: Where more passes than this would be needed, cells are made larger instead, up to a single one with all pairs.
+MOST_PASSES = 64
 
 
 def unit_vector(values: object) -> bytes | None:
@@ -58,32 +55,102 @@ def _matrix(vectors: pd.Series | list[bytes]) -> np.ndarray:
     return out
 
 
-def neighbour_links(vectors: DataFrame, passes: range, threshold: float, window: int) -> DataFrame:
+def cells(x: np.ndarray, pool: np.ndarray, number: int, pivots: int, draws: int) -> np.ndarray:
+    """The cell of each vector in the pass with this number."""
+    shared, out = min(x.shape[1], pool.shape[1]), np.zeros(len(x), np.int64)
+    for draw in range(draws):
+        chosen = pool[np.random.default_rng([number, draw]).permutation(len(pool))[:pivots], :shared]
+        out = out * pivots + (x[:, :shared] @ chosen.T).argmax(axis=1)
+    return out
+
+
+def trial_pairs(sample: np.ndarray, threshold: float) -> tuple[np.ndarray, np.ndarray]:
+    """Vectors of the sample, and for each some made-up ones just at the threshold that lie as deep in the same crowd.
+
+    A crowd's direction is the mean of the most similar vectors below the threshold; small and large crowds are tried.
+    Vectors with links in the sample are left out: they have many links in all, and one is enough.
+    """
+    def unit(rows: np.ndarray) -> np.ndarray:
+        return rows / np.maximum(np.linalg.norm(rows, axis=1, keepdims=True), 1e-12)
+
+    def along(rows: np.ndarray, axis: np.ndarray) -> np.ndarray:
+        return np.einsum("ij,ij->i", rows, axis)[:, None] * axis
+
+    draw = np.random.default_rng(0)
+    near = sample @ sample.T
+    alone = (near >= threshold).sum(axis=1) <= 1
+    x, near = sample[alone], near[alone]
+    order = np.argsort(np.where(near >= threshold, 2, -near), axis=1)
+    others = []
+    for size in CROWDS:
+        crowd = unit(np.stack([sample[row[:size]].mean(axis=0) for row in order]) if len(x) else x)
+        shared = along(x, crowd)
+        own, depth = x - shared, (shared ** 2).sum(axis=1, keepdims=True)
+        aside = draw.standard_normal(x.shape)
+        aside -= along(aside, crowd)
+        aside = unit(aside - along(aside, unit(own)))
+        kept = np.clip((threshold - depth) / np.maximum(1 - depth, 1e-12), 0, 1)
+        others.append(shared + kept * own + np.sqrt((1 - kept ** 2) * np.maximum(1 - depth, 0)) * aside)
+    return np.concatenate([x] * len(CROWDS)), np.concatenate(others)
+
+
+def plan_passes(pool: np.ndarray, trial: np.ndarray, n: int, threshold: float, recall: float, cell: int) -> tuple[int, int, int]:
+    """Pivots to a draw, draws to a pass, and passes after which all trial pairs have shared a cell.
+
+    None missed of ``3 / (1 - recall)`` pairs means that the recall is reached with 95 % confidence.
+    Pivots come from ``pool``; a vector tried must not be in it, since pivots find their neighbours more easily.
+    """
+    if n <= cell:
+        return 1, 1, 1
+    left, right = trial_pairs(trial[:math.ceil(3 / (1 - recall))], threshold)
+    while n > cell:
+        draws = math.ceil(math.log(n / cell, MOST_PIVOTS)) or 1
+        pivots = math.ceil((n / cell) ** (1 / draws))
+        apart = np.arange(len(left))
+        for number in range(MOST_PASSES):
+            apart = apart[cells(left[apart], pool, number, pivots, draws) != cells(right[apart], pool, number, pivots, draws)]
+            if not len(apart):
+                return pivots, draws, number + 1
+        cell *= 2
+    return 1, 1, 1
+
+
+def block_pairs(rows: DataFrame, group: list[str], block: int) -> DataFrame:
+    """Deal each group's rows to blocks and repeat them for every pair of blocks ``x`` <= ``y`` that they are part of.
+
+    ``rows`` has ``node`` and ``size``, the number of rows in the group; ``_b`` is the row's own block.
+    """
+    blocks = F.ceil(F.col("size") / block).cast("int")
+    return (rows.withColumn("_b", F.pmod(F.xxhash64("node"), blocks).cast("int"))
+            .withColumn("_o", F.explode(F.sequence(F.lit(0), blocks - 1)))
+            .withColumns({"x": F.least("_b", "_o"), "y": F.greatest("_b", "_o")})
+            .select(*group, "x", "y", "_b", *[c for c in rows.columns if c not in (*group, "size")]))
+
+
+def neighbour_links(vectors: DataFrame, pool: np.ndarray, passes: range, pivots: int, draws: int, threshold: float,
+                    block: int = 1024) -> DataFrame:
     """Links found in some passes: columns ``node`` and ``key``; nodes with the same key are connected."""
-    def keyed(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def place(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             x = _matrix(batch["vector"])
             for number in passes:
-                signs = x @ np.random.default_rng(number).standard_normal((x.shape[1], SIGNS)) > 0
-                yield pd.DataFrame({"pass": number, "place": signs @ (1 << np.arange(SIGNS - 1, -1, -1, dtype=np.int64)),
-                                    "node": batch["node"], "vector": batch["vector"]})
+                yield pd.DataFrame({"pass": number, "cell": cells(x, pool, number, pivots, draws), "node": batch["node"]})
 
-    def compare(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        held = None
-        for batch in batches:
-            held = batch if held is None else pd.concat([held.iloc[-window:], batch])
-            x, number, nodes = _matrix(held["vector"]), held["pass"].to_numpy(), held["node"].to_numpy()
-            pairs = [np.flatnonzero((np.einsum("ij,ij->i", x[:-o], x[o:]) >= threshold) & (number[:-o] == number[o:]))
-                     for o in range(1, min(window, len(x) - 1) + 1)]
-            left = np.concatenate(pairs or [np.empty(0, np.int64)])
-            right = left + np.repeat(np.arange(1, len(pairs) + 1), list(map(len, pairs)))
-            labels = spanning_labels(left, right, len(x))
-            linked = np.unique(np.concatenate((left, right)))
-            yield pd.DataFrame({"node": nodes[linked], "key": nodes[labels[linked]]})
+    def compare(group: pd.DataFrame) -> pd.DataFrame:
+        first = (group["_b"] == group["x"]).to_numpy()
+        group = pd.concat((group[first], group[~first]))
+        x, nodes, n = _matrix(group["vector"]), group["node"].to_numpy(), first.sum()
+        same = n == len(x)
+        left, right = np.nonzero((np.triu(x @ x.T, 1) if same else x[:n] @ x[n:].T) >= threshold)
+        right = right if same else right + n
+        labels, linked = spanning_labels(left, right, len(x)), np.unique(np.concatenate((left, right)))
+        return pd.DataFrame({"node": nodes[linked], "key": nodes[labels[linked]]})
 
-    return (vectors.select("node", "vector").mapInPandas(keyed, "pass int, place long, node long, vector binary")
-            .repartitionByRange("pass", "place", "node").sortWithinPartitions("pass", "place", "node")
-            .mapInPandas(compare, "node long, key long"))
+    placed = checkpoint(vectors.select("node", "vector").mapInPandas(place, "pass int, cell long, node long"))
+    sizes = placed.groupBy("pass", "cell").agg(F.count("*").alias("size")).where("size > 1")
+    members = placed.join(sizes, ["pass", "cell"]).join(vectors.select("node", "vector"), "node")
+    return (block_pairs(members, ["pass", "cell"], block).groupBy("pass", "cell", "x", "y")
+            .applyInPandas(compare, "node long, key long"))
 
 
 def count_links(members: DataFrame, threshold: float, block: int = 1024) -> DataFrame:
@@ -93,13 +160,6 @@ def count_links(members: DataFrame, threshold: float, block: int = 1024) -> Data
     ``vector`` and ``copies``. Components are cut into blocks, and one task
     compares two blocks at a time and returns a count a node, never the pairs.
     """
-    blocks = F.ceil(F.col("size") / block).cast("int")
-    mine = F.pmod(F.xxhash64("node"), blocks).cast("int")
-    spread = (members.withColumn("_b", mine)
-              .withColumn("_o", F.explode(F.sequence(F.lit(0), blocks - 1)))
-              .select("component", F.least("_b", "_o").alias("x"), F.greatest("_b", "_o").alias("y"), "_b", "node",
-                      "vector", "copies"))
-
     def count(group: pd.DataFrame) -> pd.DataFrame:
         first = (group["_b"] == group["x"]).to_numpy()
         same = group["x"].iloc[0] == group["y"].iloc[0]
@@ -111,12 +171,13 @@ def count_links(members: DataFrame, threshold: float, block: int = 1024) -> Data
         return pd.DataFrame({"node": np.concatenate((left["node"], right["node"])),
                              "links": np.concatenate((close @ right["copies"].to_numpy(), left["copies"].to_numpy() @ close))})
 
-    return spread.groupBy("component", "x", "y").applyInPandas(count, "node long, links long").groupBy("node").agg(
-        F.sum("links").alias("links"))
+    return (block_pairs(members.select("component", "size", "node", "vector", "copies"), ["component"], block)
+            .groupBy("component", "x", "y").applyInPandas(count, "node long, links long")
+            .groupBy("node").agg(F.sum("links").alias("links")))
 
 
 def near_duplicate_vectors(vectors: DataFrame, *, key: str = "vec_id", vector: str = "embedding", threshold: float = 0.95,
-                           window: int = 32, recall: float = 0.999, passes_at_once: int = 4) -> DataFrame:
+                           cell: int = 1024, recall: float = 0.999, passes_at_once: int = 4) -> DataFrame:
     """Group vectors whose cosine reaches the threshold; one row per input row.
 
     Columns: the key under its own name, ``n_links`` (other vectors this
@@ -125,9 +186,10 @@ def near_duplicate_vectors(vectors: DataFrame, *, key: str = "vec_id", vector: s
 
     Equal vectors are compared once and counted by their copies. Vectors that
     are null or zero, or hold nulls or non-finite values, link with nothing.
-    The number of passes follows from the number of vectors, so that a pair
-    just at the threshold is found with probability ``recall``; links are
-    then counted exactly within the components found.
+    Up to ``cell`` vectors are all compared with each other. Beyond that, the
+    number of passes is found by trial on a sample, so that a pair just at the
+    threshold is found with probability ``recall`` in crowded topics too;
+    links are then counted exactly within the components found.
     """
     @F.pandas_udf("binary")
     def unit(values: pd.Series) -> pd.Series:
@@ -138,9 +200,16 @@ def near_duplicate_vectors(vectors: DataFrame, *, key: str = "vec_id", vector: s
     nodes = checkpoint(rows.where("vector is not null").groupBy("digest")
                        .agg(F.min("key").alias("least"), F.count("*").alias("copies"), F.first("vector").alias("vector"))
                        .withColumn("node", F.monotonically_increasing_id()))
-    needed = passes_needed(nodes.count(), window, threshold, recall)
-    found = [checkpoint(neighbour_links(nodes, range(p, min(p + passes_at_once, needed)), threshold, window).distinct())
-             for p in range(0, needed, passes_at_once)]
+    n = nodes.count()
+    sample = _matrix(nodes.sample(min(1.0, SAMPLE / max(n, 1)), seed=0).select("vector").toPandas()["vector"])
+    sample = np.random.default_rng(0).permutation(sample)
+    pool, trial = np.array_split(sample, 2)
+    pivots, draws, needed = plan_passes(pool, trial, n, threshold, recall, cell)
+    found = []
+    for p in range(0, needed, passes_at_once):
+        passes = range(p, min(p + passes_at_once, needed))
+        found.append(checkpoint(neighbour_links(nodes, pool, passes, pivots, draws, threshold).distinct()))
+        release_shuffles(nodes.sparkSession)
     components = checkpoint(connected_components(reduce(DataFrame.unionAll, found)))
     sizes = components.groupBy("component").agg(F.count("*").alias("size"))
     grouped = nodes.join(components, "node").join(sizes, "component")

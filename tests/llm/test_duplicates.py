@@ -49,3 +49,19 @@ def test_vectors(spark):
     found = near_duplicate_vectors(rows).orderBy("vec_id").collect()
     assert [r["component_id"] for r in found] == _components(units, alike)
     assert [r["n_links"] for r in found] == [sum(alike(a, b) for j, b in enumerate(units) if i != j) for i, a in enumerate(units)]
+
+
+def test_vectors_of_a_crowded_topic(spark):
+    draw = np.random.default_rng(6)
+
+    def unit(x):
+        return x / np.linalg.norm(x, axis=1, keepdims=True)
+
+    own = unit(draw.standard_normal((5000, 64)) * (np.arange(64) > 0))
+    aside = draw.standard_normal((1000, 64)) * (np.arange(64) > 0)
+    aside = unit(aside - np.einsum("ij,ij->i", aside, own[:1000])[:, None] * own[:1000])
+    own = np.concatenate((own, 0.7 * own[:1000] + np.sqrt(1 - 0.7 ** 2) * aside))
+    vectors = np.sqrt(0.85) * np.eye(64)[0] + np.sqrt(0.15) * own  # cosine 0.85 to each other, 0.955 in 1,000 pairs
+    rows = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(vectors)], "vec_id long, embedding array<double>")
+    found = {r["vec_id"]: r for r in near_duplicate_vectors(rows).collect()}
+    assert sum(found[i]["component_id"] == found[5000 + i]["component_id"] and found[i]["n_links"] > 0 for i in range(1000)) >= 999
