@@ -1,6 +1,7 @@
 """Document fingerprints that tell two versions of a text apart: invertible Bloom lookup sketches.
 
-Every paragraph has a 64-bit digest. A sketch deals the digests of a text to a
+Every paragraph has a 64-bit digest; a long one is cut into pieces first, so
+that an edit changes the digests near it only. A sketch deals the digests of a text to a
 few cells; a cell holds their number, their exclusive or, and that of their
 check sums. Subtracting two sketches cancels the paragraphs that both texts
 have. A cell that is left with a single digest reveals it, and taking this digest out
@@ -27,12 +28,29 @@ TABLES, CELLS = 3, 8
 ROUNDS = TABLES * CELLS
 #: Bits of a digest that choose its cells; the rest, from the top, choose the sketch.
 CELL_BITS, SPLIT_BITS = 3, 3
+#: Characters up to which a line is one paragraph, and characters of a piece at most.
+LONG_LINE, LONGEST_PIECE = 80, 128
+#: One in so many different units (a word or less) ends a piece.
+UNITS = 16
+
+
+def line_pieces(line: Column) -> Column:
+    """A line as an array of pieces: itself if it is short.
+
+    A long line is cut after units chosen by their own digest, so the cuts
+    after an edit fall where they did before. Units end with every character
+    but most small Latin letters, which also divides text without spaces.
+    """
+    marked = F.transform(F.split(line, "(?<=[^b-z])"), lambda unit: F.when(
+        F.pmod(F.xxhash64(unit), F.lit(UNITS)) == 0, F.concat(unit, F.lit("\n"))).otherwise(unit))
+    return F.when(F.length(line) <= LONG_LINE, F.array(line)).otherwise(
+        F.regexp_extract_all(F.array_join(marked, ""), F.lit(f"[^\n]{{1,{LONGEST_PIECE}}}"), F.lit(0)))
 
 
 def paragraph_digests(text: Column) -> Column:
-    """Distinct 64-bit digests of a text's lines, without blank ones; null counts as empty."""
-    lines = F.filter(F.split(F.coalesce(text, F.lit("")), "\n"), lambda line: F.trim(line) != "")
-    return F.array_distinct(F.transform(lines, lambda line: F.xxhash64(line)))
+    """Distinct 64-bit digests of a text's lines and pieces of long lines, without blank ones; null counts as empty."""
+    pieces = F.flatten(F.transform(F.split(F.coalesce(text, F.lit("")), "\n"), line_pieces))
+    return F.array_distinct(F.transform(F.filter(pieces, lambda piece: F.trim(piece) != ""), lambda piece: F.xxhash64(piece)))
 
 
 def _cell(digest: Column, table: int) -> Column:
@@ -144,8 +162,8 @@ def fingerprint_versions(versions: DataFrame, others: dict[str, str], *, text: s
 
     ``others`` names further text columns and gives each a short name. The result has the
     ``keep`` columns, ``fingerprint``, and for each short name ``x`` the columns
-    ``x_fingerprint`` and ``near_x``: the share of common paragraphs among all
-    paragraphs of both texts, from the number of differing digests that peeling
+    ``x_fingerprint`` and ``near_x``: the share of common paragraphs (or pieces of
+    long ones) among all those of both texts, from the number of differing digests that peeling
     recovers. Texts without paragraphs are equal to each other (1) and to
     nothing else (0). Equal texts have equal fingerprints; null counts as empty.
     """

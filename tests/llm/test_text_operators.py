@@ -114,6 +114,16 @@ def test_fingerprints_measure_common_paragraphs(spark):
         assert (r["fingerprint"] == r["other_fingerprint"]) == (a == b)
 
 
+def test_fingerprints_of_a_long_line(spark):
+    draw = random.Random(5)
+    spaced = " ".join("".join(draw.choices("abcdefghijklmnopqrstuvwxyz", k=draw.randint(2, 9))) for _ in range(300))
+    for text in (spaced, "".join(chr(draw.randrange(0x4E00, 0x5600)) for _ in range(1500)), "of " * 900):  # made up
+        edits = [(0, text, "X" + text), (1, text, text[:700] + "X" + text[700:]), (2, text, text[:len(text) // 2]), (3, text, "y" * 900)]
+        found = fingerprint_versions(spark.createDataFrame(edits, "doc_id long, text string, other string"), {"other": "other"})
+        near = {r["doc_id"]: r["near_other"] for r in found.collect()}
+        assert min(near[0], near[1]) >= (0.8 if text != "of " * 900 else 0.3) and near[2] >= 0.3 and near[3] == 0
+
+
 def test_secrets(spark):
     texts = ["é token = 'abcdefgh1234' x", "AKIA" + "B7" * 8, "ff" * 10, "password: short", None, "plain words only"]
     model = fit_random_strings(labelled_runs(_docs(spark, texts)))
