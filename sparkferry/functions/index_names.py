@@ -27,3 +27,12 @@ def index_date(name: Column, prefix: str = INDEX_PREFIX) -> Column:
     """Date encoded in a dated index name; null for names that do not carry one."""
     pattern = "^" + re.escape(prefix) + r"(\d{4}_\d{2}_\d{2})$"
     return F.to_date(F.nullif(F.regexp_extract(name, pattern, 1), F.lit("")), INDEX_DATE_FORMAT)
+
+
+def date_in_name(name: str, prefix: str = INDEX_PREFIX) -> dt.date | None:
+    """Date that one index name carries, or None."""
+    match = re.fullmatch(re.escape(prefix) + r"(\d{4})_(\d{2})_(\d{2})", name)
+    try:
+        return dt.date(*map(int, match.groups())) if match else None
+    except ValueError:  # no such day
+        return None

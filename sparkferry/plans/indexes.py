@@ -246,6 +246,12 @@ def appended_view(store: FileIndexStore, index: str) -> DataFrame:
                                              product_id_of(F.col("source")).alias("product_id"))
 
 
+def document_list(store: FileIndexStore, *columns: str) -> DataFrame:
+    """All documents of ``store``: index, id, product and write time, and further ``columns``."""
+    return store.read(store.session()).select("index_name", "doc_id", product_id_of(F.col("source")).alias("product_id"),
+                                              "written_at", *columns)
+
+
 # -- expected-result SQL (DuckDB dialect, tables as views) used by the tests -----------------
 
 _DISTINCT_DOCS = "(SELECT DISTINCT ON (index_name, doc_id) * FROM index_docs)"
@@ -270,6 +276,10 @@ RERUN_DUPLICATES_SQL = f"""
 SELECT index_name, {_PRODUCT_ID} AS product_id, count(*) AS n_docs, list_sort(list(doc_id)) AS doc_ids
 FROM {_DISTINCT_DOCS} GROUP BY index_name, source HAVING count(*) >= 2"""
 
+WITHOUT_RERUN_COPIES_SQL = f"""
+SELECT index_name, doc_id, {_PRODUCT_ID} AS product_id, written_at FROM {_DISTINCT_DOCS}
+QUALIFY row_number() OVER (PARTITION BY index_name, source ORDER BY written_at, doc_id) = 1"""
+
 RECONCILE_SQL = f"""
 WITH latest AS ({LATEST_DOC_SQL})
 SELECT p.product_id,

@@ -17,10 +17,11 @@ from sparkferry.functions.index_names import dated_index_name
 from sparkferry.functions.levels import is_error, known_level, level_rank, normalize_level
 from sparkferry.functions.text import message_template
 from sparkferry.operators.clean import clean_for_index
+from sparkferry.operators.history import highest_so_far
 from sparkferry.operators.logs import log_format_lines, log_level_filter, log_route
 from sparkferry.operators.records import distinct_records
 from sparkferry.plans.products import clean_and_index, indexed_documents
-from sparkferry.session import new_work_dir, read_table
+from sparkferry.session import checkpoint, new_work_dir, read_table
 from sparkferry.sources.index_store import FileIndexStore
 
 QUANTILE_ACCURACY = 10_000
@@ -198,6 +199,32 @@ def log_error_spikes(spark: SparkSession, folder: str) -> DataFrame:
     return error_spikes(_logs(spark, folder))
 
 
+def error_incidents(logs: DataFrame, gap: dt.timedelta = dt.timedelta(minutes=10)) -> DataFrame:
+    """Error records of each file, grouped while no more than ``gap`` passes between two.
+
+    Per incident: start, end, distinct records, hosts, and the message template that most of
+    its records have (ties: the smaller; null when none has one).
+    """
+    template = F.nullif(message_template(F.col("message")), F.lit(""))
+    errors = checkpoint(_distinct_errors(logs, ["filename", "ts", "host", template.alias("template")]))
+    past = highest_so_far(errors, ["filename"], "ts", F.col("ts"), "past", include_current=False, period="day")
+    starts = F.when(F.col("past").isNull() | (F.col("ts") - F.col("past") > F.lit(gap)), F.col("ts"))
+    begun = checkpoint(past.withColumn("start", starts))
+    placed = highest_so_far(begun, ["filename"], "ts", F.col("start"), "started_at", period="day")
+    templates = placed.groupBy("filename", "started_at", "template").agg(
+        F.max("ts").alias("ended_at"), F.count(F.lit(1)).alias("n"))
+    incidents = templates.groupBy("filename", "started_at").agg(
+        F.max("ended_at").alias("ended_at"), F.sum("n").alias("n_errors"),
+        F.min(F.when(F.col("template").isNotNull(), F.struct(-F.col("n"), "template")))["template"].alias("top_template"))
+    hosts = placed.groupBy("filename", "started_at").agg(F.countDistinct("host").alias("n_hosts"))
+    return (incidents.join(hosts, ["filename", "started_at"])
+                     .select("filename", "started_at", "ended_at", "n_errors", "n_hosts", "top_template"))
+
+
+def log_error_incidents(spark: SparkSession, folder: str) -> DataFrame:
+    return error_incidents(_logs(spark, folder))
+
+
 def message_templates(logs: DataFrame) -> DataFrame:
     """Distinct records per (level, template), where a template is the first line
     of the message with digit runs masked."""
@@ -335,6 +362,19 @@ b AS (SELECT filename, hour, n,
       FROM c)
 SELECT filename, hour, n, baseline FROM b WHERE n >= 10 AND n > 3 * baseline"""
 
+ERROR_INCIDENTS_SQL = f"""
+WITH e AS (
+    SELECT filename, ts, host, nullif(regexp_replace(regexp_replace(split_part(message, chr(10), 1),
+               '^[ \\t\\r]+|[ \\t\\r]+$', '', 'g'), '[0-9]+', '#', 'g'), '') AS template
+    FROM ({_ERRORS})),
+s AS (SELECT *, coalesce(ts - lag(ts) OVER (PARTITION BY filename ORDER BY ts) > INTERVAL 10 MINUTE, true) AS starts FROM e),
+i AS (SELECT *, sum(starts::INT) OVER (PARTITION BY filename ORDER BY ts RANGE UNBOUNDED PRECEDING) AS n FROM s),
+t AS (SELECT filename, n, template FROM i WHERE template IS NOT NULL GROUP BY filename, n, template
+      QUALIFY row_number() OVER (PARTITION BY filename, n ORDER BY count(*) DESC, template) = 1)
+SELECT filename, min(ts) AS started_at, max(ts) AS ended_at, count(*) AS n_errors, count(DISTINCT host) AS n_hosts,
+       any_value(t.template) AS top_template
+FROM i LEFT JOIN t USING (filename, n) GROUP BY filename, n"""
+
 MESSAGE_TEMPLATES_SQL = f"""
 WITH d AS (SELECT * FROM ({_NORMALIZED.replace('FROM log_records', 'FROM (SELECT DISTINCT * FROM log_records)')})
            WHERE level IN ('DEBUG', 'INFO', 'WARNING', 'ERROR', 'CRITICAL') AND message IS NOT NULL),

@@ -7,8 +7,10 @@ views under their own names. The tests run both and compare.
 from __future__ import annotations
 
 from sparkferry.plans import customers as C
+from sparkferry.plans import index_history as H
 from sparkferry.plans import indexes as I
 from sparkferry.plans import logs as L
+from sparkferry.plans import orders as O
 from sparkferry.plans import products as P
 from sparkferry.plans import shares as S
 
@@ -51,6 +53,7 @@ def library_oracle_sql() -> dict[str, str]:
         "log_run_summaries": L.RUN_SUMMARIES_SQL,
         "share_folder_summary": S.FOLDER_SUMMARY_SQL,
         "share_duplicate_contents": S.DUPLICATE_CONTENTS_SQL,
+        "share_file_manifest_diff": S.MANIFEST_CHANGES_SQL,
         "share_file_export": S.FILE_DIGESTS_SQL,
         "student_csv_ingest": S.STUDENT_ROWS_SQL,
         "student_csv_quarantine": S.STUDENT_QUARANTINE_SQL,
@@ -65,4 +68,10 @@ def library_oracle_sql() -> dict[str, str]:
         "index_rerun_duplicates": I.RERUN_DUPLICATES_SQL,
         "index_source_reconcile": I.RECONCILE_SQL,
         "index_field_drift": I.FIELD_DRIFT_SQL,
+        "product_price_history": H.PRICE_HISTORY_SQL,
+        "index_restore_products": H.RESTORED_PRODUCTS_SQL,
+        "orders_join_and_index": O.ORDER_DOCUMENTS_SQL,
+        "customer_golden_records": C.GOLDEN_RECORDS_SQL,
+        "cleaning_loss_report": P.CLEANING_LOSS_SQL,
+        "log_error_incidents": L.ERROR_INCIDENTS_SQL,
     }

@@ -8,16 +8,18 @@ the query registry call.
 from __future__ import annotations
 
 import datetime as dt
+import decimal
 import logging
 import os
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from sparkferry.functions import cleaning as C
 from sparkferry.functions.index_names import index_name_for
 from sparkferry.functions.text import norm_key
-from sparkferry.operators.clean import clean_for_index, row_count_guard
+from sparkferry.operators.clean import clean_for_index, quoted, row_count_guard
 from sparkferry.session import new_work_dir, read_table
 from sparkferry.sources.index_store import FileIndexStore, parse_documents
 from sparkferry.sources.jdbc import incremental_extract
@@ -235,6 +237,44 @@ def products_clean_and_index(spark: SparkSession, folder: str, run_date: dt.date
     return indexed_documents(store, index, products)
 
 
+# -- what cleaning loses ------------------------------------------------------------
+
+#: A decimal counts as inexact when its 32-bit float is off by half a cent or more.
+HALF_CENT = decimal.Decimal("0.005")
+
+
+def _losses(c: F.Column, dtype: T.DataType) -> list[F.Column]:
+    """Whether cleaning fills a value, whether it equals the fill already, and whether it loses precision."""
+    never = F.lit(False)
+    if isinstance(dtype, C.FRACTIONAL_TYPES):
+        return [c.isNull() | F.isnan(c), c == 0, never]
+    if isinstance(dtype, C.INTEGRAL_TYPES):
+        return [c.isNull(), c == 0, never]
+    if isinstance(dtype, T.StringType):
+        return [c.isNull(), c == C.MISSING_TEXT, never]
+    if isinstance(dtype, (T.TimestampType, T.TimestampNTZType)):
+        return [never, never, F.date_trunc("millisecond", c) != c]
+    if isinstance(dtype, T.DecimalType):
+        return [never, never, F.abs(C.decimal_to_float(c).cast("decimal(38,10)") - c) >= HALF_CENT]
+    return [never, never, never]
+
+
+def cleaning_loss(df: DataFrame) -> DataFrame:
+    """Per column of ``df``: values that cleaning fills, present values that equal the fill, and values that it changes.
+
+    All columns are counted in one pass over the table.
+    """
+    counts = [F.struct(F.lit(f.name).alias("column_name"),
+                       *[F.count_if(loss).alias(name) for name, loss in
+                         zip(("n_filled", "n_ambiguous", "n_inexact"), _losses(quoted(f.name), f.dataType))])
+              for f in df.schema]
+    return df.agg(F.array(*counts).alias("columns")).select(F.inline("columns"))
+
+
+def cleaning_loss_report(spark: SparkSession, folder: str) -> DataFrame:
+    return cleaning_loss(_products(spark, folder))
+
+
 # -- incremental extract -----------------------------------------------------------
 
 def change_time() -> F.Column:
@@ -335,3 +375,18 @@ SELECT product_id, coalesce(sku, 'nan') AS sku, coalesce(product_name, 'nan') AS
        strftime(updated_at, {ISO}) AS updated_at, coalesce(description, 'nan') AS description,
        'es_index_2026_04_06' AS index_name
 FROM products"""
+
+
+_LOSSES = {
+    "product_id": ("product_id IS NULL", "product_id = 0", "false"),
+    "stock_qty": ("stock_qty IS NULL", "stock_qty = 0", "false"),
+    "weight_kg": ("weight_kg IS NULL OR isnan(weight_kg)", "weight_kg = 0", "false"),
+    **{c: (f"{c} IS NULL", f"{c} = 'nan'", "false") for c in ("sku", "product_name", "category", "brand", "description")},
+    **{c: ("false", "false", f"abs({c}::FLOAT::DOUBLE::DECIMAL(38, 10) - {c}) >= 0.005") for c in ("price", "cost")},
+    **{c: ("false", "false", f"epoch_us({c}) % 1000 <> 0") for c in ("created_at", "updated_at")},
+    **{c: ("false", "false", "false") for c in ("is_active", "tags", "dims", "release_date")},
+}
+
+CLEANING_LOSS_SQL = " UNION ALL ".join(
+    f"SELECT '{c}' AS column_name, count(*) FILTER (WHERE {a}) AS n_filled, count(*) FILTER (WHERE {b}) AS n_ambiguous, "
+    f"count(*) FILTER (WHERE {d}) AS n_inexact FROM products" for c, (a, b, d) in _LOSSES.items())

@@ -81,6 +81,24 @@ def share_file_size_quantiles(spark: SparkSession, folder: str) -> DataFrame:
     return file_size_quantiles(_share_files(spark, folder))
 
 
+def share_contents(share_files: DataFrame) -> DataFrame:
+    """Regular files of a share with their bytes; missing content is an empty file."""
+    return share_files.where(~F.col("is_dir")).select("path", "name", F.coalesce("content", F.lit(b"")).alias("content"))
+
+
+def manifest_changes(manifest: DataFrame, share_files: DataFrame) -> DataFrame:
+    """Files added, changed and removed since an earlier manifest (``length`` and ``md5`` of each file)."""
+    old = manifest.where(~F.col("is_dir")).select("path", "length", F.col("md5").alias("digest"))
+    new = share_contents(share_files).select("path", F.octet_length("content").cast("long").alias("length"),
+                                             F.md5("content").alias("digest"))
+    return (fs.compare_listings(old, new).where("change != 'same'")
+              .select("path", "change", "old_length", "new_length"))
+
+
+def share_file_manifest_diff(spark: SparkSession, folder: str) -> DataFrame:
+    return manifest_changes(read_table(spark, folder, "share_manifest"), _share_files(spark, folder))
+
+
 # -- exporting ------------------------------------------------------------------------
 
 def export_share(share_files: DataFrame, root: str) -> int:
@@ -243,6 +261,23 @@ FROM share_files WHERE NOT is_dir AND length > 0 GROUP BY 1, 2 HAVING count(*) >
 
 _BYTES = "coalesce(content, ''::BLOB)"
 
+MANIFEST_CHANGES_SQL = f"""
+WITH o AS (SELECT path, length, md5 FROM share_manifest WHERE NOT is_dir),
+n AS (SELECT path, octet_length({_BYTES})::BIGINT AS length, md5({_BYTES}) AS md5 FROM share_files WHERE NOT is_dir)
+SELECT path, CASE WHEN o.path IS NULL THEN 'added' WHEN n.path IS NULL THEN 'removed' ELSE 'changed' END AS change,
+       o.length AS old_length, n.length AS new_length
+FROM o FULL JOIN n USING (path)
+WHERE o.path IS NULL OR n.path IS NULL OR o.length IS NULL OR o.md5 IS NULL OR o.length <> n.length OR o.md5 <> n.md5"""
+
+MIRRORED_SQL = f"""
+WITH n AS (SELECT path, {_BYTES} AS content FROM share_files WHERE NOT is_dir),
+o AS (SELECT m.path, m.length = octet_length(n.content) AND m.md5 = md5(n.content) AS same, encode(m.path) = n.content AS named
+      FROM share_manifest m LEFT JOIN n USING (path) WHERE NOT m.is_dir)
+SELECT path, CASE WHEN o.path IS NULL THEN 'added' WHEN n.path IS NULL THEN 'deleted'
+                  WHEN same OR named THEN 'kept' ELSE 'replaced' END AS action,
+       octet_length(n.content)::BIGINT AS length, sha256(n.content) AS sha256
+FROM o FULL JOIN n USING (path)"""
+
 FILE_DIGESTS_SQL = f"""
 SELECT path, octet_length({_BYTES})::BIGINT AS length, sha256({_BYTES}) AS sha256
 FROM share_files WHERE NOT is_dir"""

@@ -13,7 +13,8 @@ import numpy as np
 import pandas as pd
 
 TABLES = ["products", "shop_customers", "employees", "share_files", "log_records", "log_routes",
-          "index_docs", "events", "customer", "documents", "part", "orders"]
+          "index_docs", "events", "customer", "documents", "part", "orders",
+          "lineitem", "nation", "share_manifest"]
 
 
 def duck(folder: str) -> duckdb.DuckDBPyConnection:

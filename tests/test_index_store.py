@@ -126,3 +126,31 @@ def test_documents_of_former_products_show_no_cleaned_columns(spark):
     index, _ = indexes.upsert_products(store, both, dt.date(2026, 1, 1))
     got = indexes.upserted_view(store, index, both.where("product_id = 1")).collect()
     assert {(r["product_id"], r["sku"]) for r in got} == {(1, "a"), (2, None)}
+
+
+def test_an_index_without_versions_is_a_plain_scan(spark):
+    store = FileIndexStore.create(new_work_dir(spark, "t-plain"))
+    df = spark.createDataFrame([(1, "a"), (2, "b")], "id long, v string")
+    store.append(df, "es_index_2026_01_01")
+    store.upsert(df, "es_index_2026_01_02", "id")
+    plan = store.read(spark, ["es_index_2026_01_01"])._jdf.queryExecution().executedPlan().toString()
+    assert "Exchange" not in plan and "Join" not in plan
+    assert store.read(spark).count() == 4 and store.index_names() == ["es_index_2026_01_01", "es_index_2026_01_02"]
+
+
+def test_merging_versions_keeps_documents_and_deletions(spark):
+    store, index = FileIndexStore.create(new_work_dir(spark, "t-merge")), "es_index_2026_01_01"
+    one = [("es_index_2026_01_01", "9", '{"v":"old"}')]
+    store.load_documents(spark.createDataFrame(one, "index_name string, doc_id string, source string")
+                         .withColumns({"written_at": F.current_timestamp(), "run_id": F.lit("r")}))
+    for v in "abc":
+        store.upsert(spark.createDataFrame([(1, v), (2, v)], "id long, v string"), index, "id")
+    keys = spark.createDataFrame([(index, "2"), (index, "9"), (index, "7"), ("other", "1")], "index_name string, doc_id string")
+    assert store.delete_documents(keys) == 2 and store.delete_documents(keys) == 0
+    before = sorted(map(tuple, store.read(spark).collect()))
+    assert [r[0] for r in before] == ["1"]
+    assert store.merge_versions(spark, index) == 3
+    assert sorted(map(tuple, store.read(spark).collect())) == before
+    assert store._versions(spark).count() == 3
+    store.upsert(spark.createDataFrame([(2, "again")], "id long, v string"), index, "id")
+    assert {r["doc_id"] for r in store.read(spark).collect()} == {"1", "2"}
