@@ -52,6 +52,12 @@ def _fields(line: Column) -> Column:
     return F.when(~wrong, F.transform(inner, lambda f: F.replace(F.replace(f, F.lit(COMMA), F.lit(",")), F.lit(ESCAPED), F.lit(MARK))))
 
 
+def is_student_file(name: Column, content: Column) -> Column:
+    """Whether a file is named ``.csv`` and begins with the header, after an optional byte-order mark."""
+    begin = F.make_valid_utf8(F.substring(content, 1, len((BOM + STUDENT_HEADER).encode())).cast("string"))
+    return F.coalesce(name.endswith(".csv") & (begin.startswith(STUDENT_HEADER) | begin.startswith(BOM + STUDENT_HEADER)), F.lit(False))
+
+
 def student_lines(files: DataFrame) -> DataFrame:
     """Data lines of the student files among ``files`` (``path``, ``name``, ``content``).
 

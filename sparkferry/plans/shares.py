@@ -7,18 +7,25 @@ entry with its bytes) so they run wherever the table is.
 
 from __future__ import annotations
 
+import datetime as dt
 import os
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
-from sparkferry.operators.student_records import (ACCEPTED_COLUMNS, PARSED_SCHEMA, QUARANTINE_COLUMNS, parse_student_lines,
-                                                  split_student_records, student_lines)
+from sparkferry.functions.index_names import index_name_for
+from sparkferry.operators.clean import clean_for_index
+from sparkferry.operators.student_records import (ACCEPTED_COLUMNS, PARSED_SCHEMA, QUARANTINE_COLUMNS, is_student_file,
+                                                  parse_student_lines, split_student_records, student_lines)
 from sparkferry.session import checkpoint, new_work_dir, read_table
 from sparkferry.sources import files as fs
 from sparkferry.sources.csv_files import csv_export, csv_ingest
+from sparkferry.sources.index_store import FileIndexStore, parse_documents
 
 QUANTILE_ACCURACY = 10_000
+#: Index of lines that aren't student records, with their reasons.
+REJECTED_LINES = "student_rejected_lines"
 STUDENT_CSV_SCHEMA = "Name string, Branch string, Year int, CGPA double"
 
 
@@ -163,6 +170,36 @@ def read_quarantine_table(spark: SparkSession, output: str) -> DataFrame:
     return _parsed_lines(spark, output, "quarantine").select(*QUARANTINE_COLUMNS)
 
 
+STUDENT_DOCUMENT = "path string, line_no int, name string, branch string, year int, cgpa double"
+
+
+def index_new_student_files(root: str, manifest: DataFrame, store: FileIndexStore, run_date: dt.date) -> DataFrame:
+    """Index the records of student files that are new below ``root`` since ``manifest``, and delete the files.
+
+    Returns the run date's documents. Rejected lines go to the store's index ``REJECTED_LINES``. Both are written under
+    their path and line number, before any file is deleted. So a run that stopped at any point is
+    completed by running it again: files still there are written over themselves.
+    """
+    spark = manifest.sparkSession
+    named = fs.list_tree(spark, root).where(~F.col("is_dir") & F.col("name").endswith(".csv"))
+    contents = fs.read_files(spark, root, named).withColumn("name", F.substring_index("path", "/", -1))
+    student = contents.where(is_student_file(F.col("name"), F.col("content")))
+    old = manifest.where(~F.col("is_dir")).select("path", "length", F.col("md5").alias("digest"))
+    new = student.select("path", "length", F.md5("content").alias("digest"))
+    taken = checkpoint(fs.compare_listings(old, new).where("change in ('added', 'changed')")
+                         .select("path", F.col("new_length").alias("length")))
+
+    files = fs.read_files(spark, root, taken).withColumn("name", F.substring_index("path", "/", -1))
+    parsed = checkpoint(parse_student_lines(student_lines(files))
+                        .withColumn("id", F.concat_ws(":", "path", F.col("line_no").cast("string"))))
+    index = index_name_for(run_date)
+    store.upsert(clean_for_index(parsed.where("reason is null").select("id", *ACCEPTED_COLUMNS)), index, "id")
+    store.upsert(parsed.where("reason is not null").select("id", *QUARANTINE_COLUMNS), REJECTED_LINES, "id")
+    fs.file_purge(spark, root, taken)
+    return parse_documents(store.read(spark, [index]), T.StructType.fromDDL(STUDENT_DOCUMENT), keep=["index_name"]).select(
+        *ACCEPTED_COLUMNS, "index_name")
+
+
 def student_csv_ingest(spark: SparkSession, folder: str) -> DataFrame:
     work = new_work_dir(spark, "students")
     return ingest_student_files(_share_files(spark, folder), os.path.join(work, "students"))
@@ -328,6 +365,10 @@ FROM v JOIN l USING (path, line_no)"""
 STUDENT_ROWS_SQL = f"""
 SELECT path, line_no, name, branch, year, cgpa FROM ({STUDENT_LINES_SQL}) WHERE reason IS NULL"""
 
+NEW_STUDENT_DOCUMENTS_SQL = f"""
+SELECT path, line_no, name, branch, coalesce(year, 0) AS year, cgpa, 'es_index_2026_04_06' AS index_name
+FROM ({STUDENT_ROWS_SQL}) SEMI JOIN ({MANIFEST_CHANGES_SQL}) USING (path)"""
+
 STUDENT_QUARANTINE_SQL = f"""
 SELECT path, line_no, line, reason FROM ({STUDENT_LINES_SQL}) WHERE reason IS NOT NULL"""
 

@@ -1,146 +1,43 @@
-"""A streaming source for files landing in a folder tree, hidden names included.
+"""Files that land in a folder tree, as a stream that takes each one once.
 
-Spark's built-in file stream sources (``binaryFile`` included) skip names
-starting with ``.`` or ``_``. This source lists the whole tree on each trigger and emits every
-regular file not emitted before, whatever its name, as
-``path`` (relative to the root), ``name``, ``modified_at``, ``length`` and
-``content``.
-
-Progress is an offset of the form ``{"changed_ns": t, "paths": [...]}``: the
-latest change time taken and the paths taken at exactly that time. A file is new
-when it changed after ``t``, or at ``t`` and is not among ``paths``. The file
-system sets the change time whenever a file is written, renamed or given
-other attributes, so a file that is moved into place late is read however old
-its modification time is, and one that changes later is read again. Offsets
-live in the query's checkpoint, so a restarted query resumes without loss or repeats.
-Listing runs on the driver (as for Spark's own file sources); reading the
-bytes runs in the tasks, a bounded number of files per task.
+Spark's own file sources skip names starting with ``.`` or ``_`` and list the
+tree on the driver. Here tasks list it, and paths not seen before are added to
+a Parquet table, the manifest. Spark then streams the manifest, a bounded
+number of its files per batch, and tasks fetch the bytes. A path in the manifest
+is never added again, whatever happens to the file's times or attributes.
 """
 
 from __future__ import annotations
 
 import os
-import re
-import sys
-import time
-from collections.abc import Iterator
-
-from pyspark import cloudpickle
-from pyspark.sql import SparkSession
-from pyspark.sql.datasource import DataSource, DataSourceStreamReader, InputPartition
-
-SOURCE_NAME = "landing_files"
-SCHEMA = "path string, name string, modified_at timestamp, length bigint, content binary"
-FILES_PER_PARTITION = 64
-#: File systems stamp changes by a clock that may lag by some milliseconds.
-CLOCK_LAG_S = 0.02
-
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
-
-
-def _plain_path(path: str) -> str:
-    """A ``file:`` URI as a plain path (this module is shipped to workers on its own)."""
-    for prefix in ("file://", "file:"):
-        if path.startswith(prefix):
-            return path[len(prefix):]
-    return path
-
-
-def _scan(root: str) -> list[tuple[int, str]]:
-    """(change time in ns, relative path) of every regular file below ``root``."""
-    out = []
-    stack = [""]
-    while stack:
-        rel = stack.pop()
-        try:
-            it = os.scandir(os.path.join(root, rel) if rel else root)
-        except FileNotFoundError:
-            continue
-        with it:
-            for e in it:
-                p = f"{rel}/{e.name}" if rel else e.name
-                if e.is_dir(follow_symlinks=False):
-                    stack.append(p)
-                elif e.is_file(follow_symlinks=False) and not _in_flight(e.name):
-                    out.append((e.stat(follow_symlinks=False).st_ctime_ns, p))
-    return sorted(out)
-
-
-# Temporary name a file has while it is written, before its rename: .<name>.<32 hex digits>.tmp
-IN_FLIGHT = re.compile(r"^\..+\.[0-9a-f]{32}\.tmp$")
-
-
-def _in_flight(name: str) -> bool:
-    return IN_FLIGHT.match(name) is not None
-
-
-def _is_new(changed: int, path: str, offset: dict) -> bool:
-    return changed > offset["changed_ns"] or (changed == offset["changed_ns"] and path not in offset["paths"])
-
-
-class FilePartition(InputPartition):
-    def __init__(self, paths: list[str]):
-        super().__init__(paths)
-        self.paths = paths
-
-
-class LandingFilesReader(DataSourceStreamReader):
-    def __init__(self, root: str):
-        self.root = _plain_path(root)
-        self._listing: list[tuple[int, str]] | None = None
-
-    def initialOffset(self) -> dict:
-        return {"changed_ns": -1, "paths": []}
-
-    def latestOffset(self) -> dict:
-        # a file that lands while the tree is listed may be missed; it is left, with all later ones, to the next batch
-        begin = time.time_ns()
-        time.sleep(CLOCK_LAG_S)
-        files = [(t, p) for t, p in _scan(self.root) if t <= begin]
-        self._listing = files
-        if not files:
-            return self.initialOffset()
-        newest = files[-1][0]
-        return {"changed_ns": newest, "paths": [p for t, p in files if t == newest]}
-
-    def partitions(self, start: dict, end: dict) -> list[InputPartition]:
-        # the listing behind the latest offset holds every file up to it; after a
-        # restart (replaying an older batch) the tree is listed again
-        files = self._listing if self._listing is not None else _scan(self.root)
-        chosen = [p for t, p in files
-                  if _is_new(t, p, start) and (t < end["changed_ns"] or (t == end["changed_ns"] and p in end["paths"]))]
-        return [FilePartition(chosen[i:i + FILES_PER_PARTITION])
-                for i in range(0, len(chosen), FILES_PER_PARTITION)]
-
-    def read(self, partition: InputPartition) -> Iterator[tuple]:
-        import datetime as dt
-
-        for rel in partition.paths:
-            full = os.path.join(self.root, rel)
-            with open(full, "rb") as fh:
-                data = fh.read()
-            mtime = os.stat(full).st_mtime_ns
-            when = dt.datetime.fromtimestamp(mtime / 1e9, tz=dt.timezone.utc)
-            yield rel, rel.rsplit("/", 1)[-1], when, len(data), data
 
-    def commit(self, end: dict) -> None:
-        return None
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from sparkferry.session import checkpoint, local_path
+from sparkferry.sources import files as fs
 
-class LandingFiles(DataSource):
-    """``spark.readStream.format("landing_files").option("path", root).load()``."""
+MANIFEST = "path string, length long"
+#: Paths to a manifest file, and manifest files to a batch.
+PATHS_PER_FILE = 1000
+FILES_PER_BATCH = 8
 
-    @classmethod
-    def name(cls) -> str:
-        return SOURCE_NAME
 
-    def schema(self) -> str:
-        return SCHEMA
+def note_new_files(spark: SparkSession, watched: str, manifest: str) -> int:
+    """Add files below ``watched`` to the manifest that it doesn't hold; returns how many.
 
-    def streamReader(self, schema) -> DataSourceStreamReader:
-        return LandingFilesReader(self.options["path"])
+    Files still being written under a temporary name of this library are left for later.
+    """
+    found = (fs.list_tree(spark, watched).where(~F.col("is_dir") & ~F.col("name").rlike(fs.TEMPORARY_NAME))
+               .select("path", "length"))
+    os.makedirs(local_path(manifest), exist_ok=True)
+    new = checkpoint(found.join(spark.read.schema(MANIFEST).parquet(manifest), "path", "left_anti"))
+    n = new.count()
+    if n:
+        new.repartition(-(-n // PATHS_PER_FILE)).write.mode("append").parquet(manifest)
+    return n
 
 
-def register(spark: SparkSession) -> None:
-    """Make the ``landing_files`` format available in this session."""
-    spark.dataSource.register(LandingFiles)
+def landed_files(spark: SparkSession, manifest: str) -> DataFrame:
+    """Stream of the manifest's files: ``path`` and ``length``."""
+    return spark.readStream.schema(MANIFEST).option("maxFilesPerTrigger", FILES_PER_BATCH).parquet(manifest)
