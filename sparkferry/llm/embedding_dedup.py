@@ -1,10 +1,12 @@
-"""Near-duplicate embeddings by passes of nearest pivots.
-
-A pass draws some of the vectors as pivots and puts every vector into the cell
-of the pivot that it is most similar to; all pairs within a cell are compared.
-A crowded topic gets as many more pivots as it has more vectors, so cells
-stay small there too. Other passes draw other pivots; the links that they
-verify are united, and their connected components are the groups of
+"""Near-duplicate embeddings by sorted projection passes.
+
+A pass hashes every vector by random projections: each hash is the number of the
+most similar one among some pivots, which are drawn from the vectors. All
+vectors are sorted by their concatenated hashes, so similar ones tend to lie
+close together, and each is compared with a bounded window of neighbours. A
+crowded topic has as many more pivots as it has more vectors, so it is told
+apart as finely as any other. Other passes draw other pivots; the links that
+they verify are united, and their connected components are the groups of
 near-duplicates.
 """
 
@@ -16,7 +18,7 @@ from functools import reduce
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from sparkferry.llm.links import spanning_labels
@@ -26,12 +28,10 @@ from sparkferry.session import checkpoint, read_table, release_shuffles
 
 #: Vectors drawn at random: one half to take pivots from, the other to plan the passes with.
 SAMPLE = 8192
-#: Pivots to a draw; where more cells are needed, a cell is a combination of several draws.
+#: Pivots to a hash at most; larger tables need more hashes.
 MOST_PIVOTS = 1024
 #: Vectors of the sample that count as a crowd.
 CROWDS = (16, 128, 1024)
-#: Where more passes than this would be needed, cells are made larger instead, up to a single one with all pairs.
-MOST_PASSES = 64
 
 
 def unit_vector(values: object) -> bytes | None:
@@ -55,11 +55,11 @@ def _matrix(vectors: pd.Series | list[bytes]) -> np.ndarray:
     return out
 
 
-def cells(x: np.ndarray, pool: np.ndarray, number: int, pivots: int, draws: int) -> np.ndarray:
-    """The cell of each vector in the pass with this number."""
+def hashes(x: np.ndarray, pool: np.ndarray, number: int, pivots: int, count: int) -> np.ndarray:
+    """The first ``count`` hashes of each vector in the pass with this number, as digits of one integer."""
     shared, out = min(x.shape[1], pool.shape[1]), np.zeros(len(x), np.int64)
-    for draw in range(draws):
-        chosen = pool[np.random.default_rng([number, draw]).permutation(len(pool))[:pivots], :shared]
+    for place in range(count):
+        chosen = pool[np.random.default_rng([number, place]).permutation(len(pool))[:pivots], :shared]
         out = out * pivots + (x[:, :shared] @ chosen.T).argmax(axis=1)
     return out
 
@@ -94,25 +94,24 @@ def trial_pairs(sample: np.ndarray, threshold: float) -> tuple[np.ndarray, np.nd
     return np.concatenate([x] * len(CROWDS)), np.concatenate(others)
 
 
-def plan_passes(pool: np.ndarray, trial: np.ndarray, n: int, threshold: float, recall: float, cell: int) -> tuple[int, int, int]:
-    """Pivots to a draw, draws to a pass, and passes after which all trial pairs have shared a cell.
+def plan_passes(pool: np.ndarray, trial: np.ndarray, n: int, threshold: float, recall: float, window: int) -> tuple[int, int, int]:
+    """Pivots to a hash, hashes to tell vectors apart by, and passes after which all trial pairs have shared these hashes.
 
-    None missed of ``3 / (1 - recall)`` pairs means that the recall is reached with 95 % confidence.
-    Pivots come from ``pool``; a vector tried must not be in it, since pivots find their neighbours more easily.
+    Vectors that share them are half a window on average, so they are neighbours in the sorted order. None
+    missed of ``3 / (1 - recall)`` pairs means that the recall is reached with 95 % confidence. Pivots come
+    from ``pool``; a vector tried must not be in it, since pivots find their neighbours more easily.
     """
-    if n <= cell:
-        return 1, 1, 1
+    places = max(1.0, 2 * n / window)
+    count = max(1, math.ceil(math.log(places, MOST_PIVOTS)))
+    pivots = math.ceil(places ** (1 / count))
     left, right = trial_pairs(trial[:math.ceil(3 / (1 - recall))], threshold)
-    while n > cell:
-        draws = math.ceil(math.log(n / cell, MOST_PIVOTS)) or 1
-        pivots = math.ceil((n / cell) ** (1 / draws))
-        apart = np.arange(len(left))
-        for number in range(MOST_PASSES):
-            apart = apart[cells(left[apart], pool, number, pivots, draws) != cells(right[apart], pool, number, pivots, draws)]
-            if not len(apart):
-                return pivots, draws, number + 1
-        cell *= 2
-    return 1, 1, 1
+    passes = 1
+    while True:
+        apart = hashes(left, pool, passes - 1, pivots, count) != hashes(right, pool, passes - 1, pivots, count)
+        left, right = left[apart], right[apart]
+        if not len(left):
+            return pivots, count, passes
+        passes += 1
 
 
 def block_pairs(rows: DataFrame, group: list[str], block: int) -> DataFrame:
@@ -127,30 +126,38 @@ def block_pairs(rows: DataFrame, group: list[str], block: int) -> DataFrame:
             .select(*group, "x", "y", "_b", *[c for c in rows.columns if c not in (*group, "size")]))
 
 
-def neighbour_links(vectors: DataFrame, pool: np.ndarray, passes: range, pivots: int, draws: int, threshold: float,
-                    block: int = 1024) -> DataFrame:
-    """Links found in some passes: columns ``node`` and ``key``; nodes with the same key are connected."""
+def neighbour_links(vectors: DataFrame, pool: np.ndarray, passes: range, pivots: int, count: int, threshold: float,
+                    window: int) -> DataFrame:
+    """Links found in some passes: columns ``node`` and ``key``; nodes with the same key are connected.
+
+    The sorted vectors are numbered across all partitions and cut into blocks of
+    ``window``. One task compares a block with itself and with the next one, so no
+    neighbour is missed at a border and no task gets more than two blocks.
+    """
     def place(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             x = _matrix(batch["vector"])
-            for number in passes:
-                yield pd.DataFrame({"pass": number, "cell": cells(x, pool, number, pivots, draws), "node": batch["node"]})
+            for number in passes:  # one more hash than needed puts an order into large groups
+                yield pd.DataFrame({"pass": number, "place": hashes(x, pool, number, pivots, count + 1), "node": batch["node"]})
 
     def compare(group: pd.DataFrame) -> pd.DataFrame:
-        first = (group["_b"] == group["x"]).to_numpy()
-        group = pd.concat((group[first], group[~first]))
-        x, nodes, n = _matrix(group["vector"]), group["node"].to_numpy(), first.sum()
-        same = n == len(x)
-        left, right = np.nonzero((np.triu(x @ x.T, 1) if same else x[:n] @ x[n:].T) >= threshold)
-        right = right if same else right + n
+        group = group.sort_values("next", kind="stable")
+        x, nodes, number, n = _matrix(group["vector"]), group["node"].to_numpy(), group["pass"].to_numpy(), (~group["next"]).sum()
+        close = np.triu(x[:n] @ x.T >= threshold, 1) & (number[:n, None] == number)
+        left, right = np.nonzero(close)
         labels, linked = spanning_labels(left, right, len(x)), np.unique(np.concatenate((left, right)))
         return pd.DataFrame({"node": nodes[linked], "key": nodes[labels[linked]]})
 
-    placed = checkpoint(vectors.select("node", "vector").mapInPandas(place, "pass int, cell long, node long"))
-    sizes = placed.groupBy("pass", "cell").agg(F.count("*").alias("size")).where("size > 1")
-    members = placed.join(sizes, ["pass", "cell"]).join(vectors.select("node", "vector"), "node")
-    return (block_pairs(members, ["pass", "cell"], block).groupBy("pass", "cell", "x", "y")
-            .applyInPandas(compare, "node long, key long"))
+    placed = checkpoint(vectors.select("node", "vector").mapInPandas(place, "pass int, place long, node long"))
+    in_order = checkpoint(placed.repartitionByRange("pass", "place", "node").sortWithinPartitions("pass", "place", "node")
+                          .select("pass", "node")).withColumns({"part": F.spark_partition_id(), "at": F.monotonically_increasing_id()})
+    before = F.sum("n").over(Window.orderBy("part")) - F.col("n")
+    parts = (in_order.groupBy("part").agg(F.count("*").alias("n"), F.min("at").alias("first"))
+             .select("part", (before - F.col("first")).alias("shift")))  # one row for each partition
+    block = F.floor((F.col("at") + F.col("shift")) / window)
+    return (in_order.join(F.broadcast(parts), "part").select("pass", "node", block.alias("block"), F.explode(F.array(F.lit(False), F.lit(True))).alias("next"))
+            .withColumn("block", F.col("block") - F.col("next").cast("int"))
+            .join(vectors.select("node", "vector"), "node").groupBy("block").applyInPandas(compare, "node long, key long"))
 
 
 def count_links(members: DataFrame, threshold: float, block: int = 1024) -> DataFrame:
@@ -177,7 +184,7 @@ def count_links(members: DataFrame, threshold: float, block: int = 1024) -> Data
 
 
 def near_duplicate_vectors(vectors: DataFrame, *, key: str = "vec_id", vector: str = "embedding", threshold: float = 0.95,
-                           cell: int = 1024, recall: float = 0.999, passes_at_once: int = 4) -> DataFrame:
+                           window: int = 512, recall: float = 0.999, passes_at_once: int = 4) -> DataFrame:
     """Group vectors whose cosine reaches the threshold; one row per input row.
 
     Columns: the key under its own name, ``n_links`` (other vectors this
@@ -186,7 +193,7 @@ def near_duplicate_vectors(vectors: DataFrame, *, key: str = "vec_id", vector: s
 
     Equal vectors are compared once and counted by their copies. Vectors that
     are null or zero, or hold nulls or non-finite values, link with nothing.
-    Up to ``cell`` vectors are all compared with each other. Beyond that, the
+    Each is compared with at least ``window`` neighbours to both sides in every pass. The
     number of passes is found by trial on a sample, so that a pair just at the
     threshold is found with probability ``recall`` in crowded topics too;
     links are then counted exactly within the components found.
@@ -204,11 +211,11 @@ def near_duplicate_vectors(vectors: DataFrame, *, key: str = "vec_id", vector: s
     sample = _matrix(nodes.sample(min(1.0, SAMPLE / max(n, 1)), seed=0).select("vector").toPandas()["vector"])
     sample = np.random.default_rng(0).permutation(sample)
     pool, trial = np.array_split(sample, 2)
-    pivots, draws, needed = plan_passes(pool, trial, n, threshold, recall, cell)
+    pivots, count, needed = plan_passes(pool, trial, n, threshold, recall, window)
     found = []
     for p in range(0, needed, passes_at_once):
         passes = range(p, min(p + passes_at_once, needed))
-        found.append(checkpoint(neighbour_links(nodes, pool, passes, pivots, draws, threshold).distinct()))
+        found.append(checkpoint(neighbour_links(nodes, pool, passes, pivots, count, threshold, window).distinct()))
         release_shuffles(nodes.sparkSession)
     components = checkpoint(connected_components(reduce(DataFrame.unionAll, found)))
     sizes = components.groupBy("component").agg(F.count("*").alias("size"))

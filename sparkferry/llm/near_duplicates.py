@@ -19,7 +19,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sparkferry.operators.clean import quoted
@@ -35,6 +35,10 @@ PERCENT = 75
 BITS = 4096
 #: A task compares the members of at most two blocks of a posting list with each other.
 BLOCK = 1024
+#: Stands for a missing key.
+NO_KEY = "\0"
+#: Bytes of a text that are hashed at once, and shingles that a task holds for one batch.
+SLICE, HELD = 1 << 22, 1 << 20
 
 _BYTES = np.random.default_rng(11).integers(1, 1 << 63, 256, dtype=np.uint64) | np.uint64(1)
 _SCALES = np.random.default_rng(13).integers(1, 1 << 63, COORDINATES, dtype=np.uint64) | np.uint64(1)
@@ -55,6 +59,20 @@ def shingles(text: str | None, words: int = WORDS) -> np.ndarray:
     whole sequence as the only shingle; null and blank texts have none.
     """
     data = np.frombuffer((text or "").encode("utf-8", "surrogatepass").lower(), np.uint8)
+    gaps = np.flatnonzero((data == 32) | ((data >= 9) & (data <= 13))) if len(data) > SLICE else np.empty(0, np.int64)
+    cuts = np.unique(gaps[np.minimum(np.searchsorted(gaps, np.arange(SLICE, len(data), SLICE)), len(gaps) - 1)]) if len(gaps) else gaps
+    word = np.concatenate([_words(part) for part in np.split(data, cuts)])
+    if not len(word):
+        return word
+    run = min(words, len(word))
+    total = np.zeros(len(word) - run + 1, np.uint64)
+    for i in range(run):
+        total = total * _NEXT + word[i:len(word) - run + 1 + i]
+    return np.unique(_mix(total + np.uint64(run)))
+
+
+def _words(data: np.ndarray) -> np.ndarray:
+    """Hashes of the words in some bytes; takes about 30 bytes of memory for each."""
     inside = (data != 32) & ((data < 9) | (data > 13))
     starts = np.flatnonzero(inside & ~np.append(False, inside[:-1]))
     if not len(starts):
@@ -64,12 +82,7 @@ def shingles(text: str | None, words: int = WORDS) -> np.ndarray:
     sizes = np.diff(np.append(first, len(at)))
     place = np.arange(len(at)) - np.repeat(first, sizes)
     powers = np.cumprod(np.append(np.uint64(1), np.full(sizes.max() - 1, _BASE, np.uint64)))
-    word = _mix(np.add.reduceat(_BYTES[data[at]] * powers[place], first) + sizes.astype(np.uint64))
-    run = min(words, len(word))
-    total = np.zeros(len(word) - run + 1, np.uint64)
-    for i in range(run):
-        total = total * _NEXT + word[i:len(word) - run + 1 + i]
-    return np.unique(_mix(total + np.uint64(run)))
+    return _mix(np.add.reduceat(_BYTES[data[at]] * powers[place], first) + sizes.astype(np.uint64))
 
 
 def signature(hashes: np.ndarray) -> np.ndarray:
@@ -86,16 +99,17 @@ def set_digest(hashes: np.ndarray) -> str:
 
 
 def sketch_documents(docs: DataFrame) -> DataFrame:
-    """Per row of ``key`` and ``text``: ``n_shingles``, ``digest`` of the set, and the signature's bytes."""
+    """Per row of ``key``, ``copy`` and ``text``: ``n_shingles``, ``digest`` of the set, and the signature's bytes."""
     def sketch(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             rows = []
             for text in batch["text"]:
                 found = shingles(text)
                 rows.append((len(found), set_digest(found), signature(found).tobytes()))
-            yield pd.DataFrame(rows, columns=["n_shingles", "digest", "signature"]).assign(key=batch["key"].to_numpy())
+            yield pd.DataFrame(rows, columns=["n_shingles", "digest", "signature"]).assign(
+                key=batch["key"].to_numpy(), copy=batch["copy"].to_numpy())
 
-    return docs.mapInPandas(sketch, "key string, n_shingles long, digest string, signature binary")
+    return docs.mapInPandas(sketch, "key string, copy long, n_shingles long, digest string, signature binary")
 
 
 def prefix_postings(nodes: DataFrame) -> DataFrame:
@@ -227,21 +241,21 @@ def shingle_sets(docs: DataFrame, wanted: DataFrame) -> DataFrame:
 
     Columns: ``node``, ``signature``, ``shingles``, and ``bits`` with a bit set for each shingle.
     """
-    @F.pandas_udf("array<long>")
-    def hashes(texts: pd.Series) -> pd.Series:
-        return texts.map(lambda t: shingles(t).view(np.int64))
-
-    @F.pandas_udf("binary")
-    def bits(sets: pd.Series) -> pd.Series:
-        return sets.map(lambda s: np.packbits(np.bincount(np.asarray(s, np.int64) & (BITS - 1), minlength=BITS) > 0).tobytes())
-
-    @F.pandas_udf("string")
-    def digests(sets: pd.Series) -> pd.Series:
-        return sets.map(lambda s: set_digest(np.asarray(s, np.int64).view(np.uint64)))
+    def expand(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            rows, held = [], 0
+            for node, known, text in zip(batch["node"], batch["signature"], batch["text"]):
+                found = shingles(text).view(np.int64)
+                bits = np.packbits(np.bincount(found & (BITS - 1), minlength=BITS) > 0).tobytes()
+                rows.append((node, known, found, bits))
+                held += len(found)
+                if held > HELD:
+                    yield pd.DataFrame(rows, columns=["node", "signature", "shingles", "bits"])
+                    rows, held = [], 0
+            yield pd.DataFrame(rows, columns=["node", "signature", "shingles", "bits"])
 
-    # of documents with the same key, the digest tells which one is meant
-    return (docs.join(wanted, "key").withColumn("shingles", hashes("text")).where(digests("shingles") == F.col("digest"))
-            .dropDuplicates(["node"]).select("node", "signature", "shingles", bits("shingles").alias("bits")))
+    return (docs.join(wanted, ["key", "copy"]).dropDuplicates(["node"]).select("node", "signature", "text")
+            .mapInPandas(expand, "node long, signature binary, shingles array<long>, bits binary"))
 
 
 def joined_labels(labels: DataFrame, links: DataFrame) -> DataFrame:
@@ -253,52 +267,68 @@ def joined_labels(labels: DataFrame, links: DataFrame) -> DataFrame:
     return labels.join(joined, "label", "left").select("node", F.coalesce("component", "label").alias("label"))
 
 
-def near_duplicate_documents(docs: DataFrame, *, key: str = "doc_id", text: str = "text", rounds: int = 2) -> DataFrame:
-    """Group documents whose shingle sets have a Jaccard similarity of 0.75 or more; one row per input row.
+def _keyed(key: str, text: str) -> list[Column]:
+    """``key`` as text, where a NUL character stands for null, and a hash of the text as ``copy``."""
+    return [F.coalesce(quoted(key).cast("string"), F.lit(NO_KEY)).alias("key"), F.xxhash64(quoted(text)).alias("copy")]
 
-    Columns: the key under its own name, ``n_shingles``, ``component_id`` (the
-    smallest key that is reachable by links, the own one included) and
-    ``kept`` (whether that is the own key).
 
-    Documents with equal sets are compared once. Null and blank texts have no
-    shingles and link with nothing. ``rounds`` is how often best partners are
-    joined before all remaining candidates are confirmed; it doesn't change the result.
+def grouped_documents(docs: DataFrame, key: str, text: str, rounds: int = 2) -> DataFrame:
+    """For each row its ``row`` and the ``least`` one of its group: ``struct<unnamed, id, key, copy>``; and ``n_shingles``.
+
+    Rows with an id come before those without. Rows equal in id and text are one.
     """
     kind = docs.select(quoted(key)).schema[0].dataType
-    texts = docs.select(quoted(key).cast("string").alias("key"), quoted(text).alias("text"))
-    rows = checkpoint(sketch_documents(texts)).withColumn("id", F.col("key").cast(kind))
+    texts = docs.select(*_keyed(key, text), quoted(text).alias("text"))
+    id_ = F.when(F.col("key") != NO_KEY, F.col("key")).cast(kind)
+    rows = checkpoint(sketch_documents(texts)).select(
+        F.struct(id_.isNull().alias("unnamed"), id_.alias("id"), "key", "copy").alias("row"), "n_shingles", "digest", "signature")
     nodes = checkpoint(rows.where("n_shingles > 0").groupBy("digest")
-                       .agg(F.min("id").alias("least"), F.min_by("key", "id").alias("key"), F.first("n_shingles").alias("n_shingles"),
-                            F.first("signature").alias("signature"))
+                       .agg(F.min("row").alias("least"), F.first("signature").alias("signature"))
                        .withColumn("node", F.monotonically_increasing_id()))
     postings = checkpoint(prefix_postings(nodes))
     alone = postings.select("node").distinct()
-    sets = checkpoint(shingle_sets(texts, nodes.join(alone, "node", "left_semi").select("node", "key", "digest", "signature")))
+    sets = checkpoint(shingle_sets(texts, nodes.join(alone, "node", "left_semi").select("node", "least.key", "least.copy", "signature")))
     labels = checkpoint(alone.withColumn("label", F.col("node")))
     for turn in range(rounds + 1):
         every = turn == rounds
         links = checkpoint(confirmed(candidates(in_blocks(postings, labels, every), sets, every), sets))
         labels = checkpoint(joined_labels(labels, links))
-    least = nodes.join(labels, "node").groupBy("label").agg(F.min("least").alias("component_id"))
-    known = (nodes.select("digest", "node", "least").join(labels, "node", "left").join(least, "label", "left")
-             .select("digest", F.coalesce("component_id", "least").alias("component_id")))
-    return (rows.select("id", "n_shingles", "digest").join(known, "digest", "left")
-            .select(F.col("id").alias(key), "n_shingles",
-                    F.when(F.col("n_shingles") > 0, F.col("component_id")).otherwise(F.col("id")).alias("component_id"))
+    joined = nodes.join(labels, "node").groupBy("label").agg(F.min("least").alias("_joined"))
+    known = (nodes.select("digest", "node", "least").join(labels, "node", "left").join(joined, "label", "left")
+             .select("digest", F.coalesce("_joined", "least").alias("least")))
+    return (rows.select("row", "n_shingles", "digest").join(known, "digest", "left")
+            .select("row", "n_shingles", F.when(F.col("n_shingles") > 0, F.col("least")).otherwise(F.col("row")).alias("least")))
+
+
+def near_duplicate_documents(docs: DataFrame, *, key: str = "doc_id", text: str = "text", rounds: int = 2) -> DataFrame:
+    """Group documents whose shingle sets have a Jaccard similarity of 0.75 or more; one row per input row.
+
+    Columns: the key under its own name, ``n_shingles``, ``component_id`` (the
+    smallest key that is reachable by links, the own one included) and
+    ``kept`` (whether that is the own key).
+
+    Documents with equal sets are compared once. Null and blank texts have no
+    shingles and link with nothing. Documents without a key link like others; a group of
+    them alone has no ``component_id``. ``rounds`` is how often best partners are
+    joined before all remaining candidates are confirmed; it doesn't change the result.
+    """
+    return (grouped_documents(docs, key, text, rounds)
+            .select(F.col("row.id").alias(key), "n_shingles", F.col("least.id").alias("component_id"))
             .withColumn("kept", F.col("component_id").eqNullSafe(quoted(key))))
 
 
 def keep_one_of_each_group(docs: DataFrame) -> DataFrame:
-    """The documents, all columns unchanged, without near-duplicates of one with a smaller ``doc_id``.
+    """The documents, all columns unchanged, without near-duplicates: the smallest ``doc_id`` of each group stays.
 
-    Rows that share an id stand for one document: they go if every one is a
-    duplicate. Of those that stay, equal texts stay once.
+    Documents without an id stay only where their whole group has none, one of each group. Rows
+    equal in id and text are one document and stay once.
     """
-    found = checkpoint(near_duplicate_documents(docs).groupBy("doc_id")
-                       .agg(F.bool_or("kept").alias("kept"), F.count("*").alias("rows")))
-    stay = docs.join(found.where("not kept or rows > 1").select("doc_id"), "doc_id", "left_anti")
-    repeated = docs.join(found.where("kept and rows > 1").select("doc_id"), "doc_id", "left_semi")
-    return stay.unionByName(repeated.dropDuplicates(["doc_id", "text"])).select(*map(quoted, docs.columns))
+    found = checkpoint(grouped_documents(docs, "doc_id", "text").groupBy("row.key", "row.copy")
+                       .agg(F.bool_and(F.col("row") == F.col("least")).alias("kept"), F.count("*").alias("rows")))
+    rows = docs.select(F.struct(*map(quoted, docs.columns)).alias("doc"), *_keyed("doc_id", "text"))
+    stay = rows.join(found.where("not kept or rows > 1").select("key", "copy"), ["key", "copy"], "left_anti")
+    repeated = rows.join(found.where("kept and rows > 1").select("key", "copy"), ["key", "copy"], "left_semi")
+    return stay.unionByName(repeated.dropDuplicates(["key", "copy"])).select("doc.*")
 
 
 def document_duplicates(spark: SparkSession, folder: str) -> DataFrame:

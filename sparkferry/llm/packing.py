@@ -9,6 +9,7 @@ neighbours on the curve, and only the last one of a partition is not full.
 
 from __future__ import annotations
 
+import json
 import os
 import uuid
 from array import array
@@ -18,11 +19,12 @@ from zlib import crc32
 
 import numpy as np
 import pandas as pd
+import tiktoken
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sparkferry.llm.pieces import PieceEncoder, in_groups, split_parts
+from sparkferry.llm.pieces import SPLIT_PATTERN, in_groups
 from sparkferry.operators.clean import quoted
 from sparkferry.session import read_table, shared_dir
 
@@ -73,37 +75,25 @@ def byte_symbols() -> dict[int, str]:
 
 
 @lru_cache(maxsize=2)
-def _encoder(file: str) -> tuple[PieceEncoder, np.dtype]:
+def _encoder(file: str) -> tuple[tiktoken.Encoding, np.dtype]:
     """The encoder of a tokenizer file, and the narrowest integers that hold its ids.
 
-    The vocabulary's model gets the parts of a text directly. This gives the ids of
-    the whole tokenizer without its bookkeeping of positions, and names of
-    special tokens in a text are ordinary text.
+    Where ids follow the order of merges, as in all usual byte-level
+    vocabularies, merging by the lowest id gives the ids of the file's own
+    tokenizer in half the time. Names of special tokens in a text are ordinary text.
     """
-    from tokenizers import Tokenizer
-
-    tokenizer = Tokenizer.from_file(file)
-    model = tokenizer.model
-    kind = np.dtype("<u2" if tokenizer.get_vocab_size() <= 1 << 16 else "<u4")
-    symbols = byte_symbols()
-
-    @lru_cache(maxsize=50_000)
-    def part_ids(part: str) -> list[int]:
-        return [token.id for token in model.tokenize(part.encode().decode("latin-1").translate(symbols))]
-
-    def encode(texts: list[str]) -> list[bytes]:
-        out = []
-        for text in texts:
-            if text[:1] != " " or not text[1:].isalpha():
-                ids = [i for part in split_parts(text) for i in part_ids(part)]
-            elif text.isascii():  # most pieces are a single word
-                ids = [token.id for token in model.tokenize(symbols[32] + text[1:])]
-            else:
-                ids = [token.id for token in model.tokenize(text.encode().decode("latin-1").translate(symbols))]
-            out.append(array(kind.char, ids).tobytes())
-        return out
-
-    return PieceEncoder(encode), kind
+    with open(file, encoding="utf-8") as fh:
+        content = json.load(fh)
+    ids = content["model"]["vocab"]
+    merged = [ids["".join(pair if isinstance(pair, list) else pair.split(" "))] for pair in content["model"]["merges"]]
+    if merged != sorted(merged):
+        raise ValueError(f"the ids of {file} don't follow the order of its merges")
+    others = byte_symbols()
+    byte_of = {others.get(byte, chr(byte)): byte for byte in range(256)}
+    special = {token["content"] for token in content.get("added_tokens", [])}
+    ranks = {bytes(byte_of[c] for c in token): i for token, i in ids.items() if token not in special}
+    encoding = tiktoken.Encoding(os.path.basename(file), pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
+    return encoding, np.dtype("<u2" if max(ids.values()) < 1 << 16 else "<u4")
 
 
 def pack_documents(docs: DataFrame, tokenizer_file: str, *, key: str = "doc_id", text: str = "text",
@@ -119,18 +109,17 @@ def pack_documents(docs: DataFrame, tokenizer_file: str, *, key: str = "doc_id",
 
     Tokens are written to the shared folder first, so that range
     partitioning samples the stored keys instead of encoding twice. Equal
-    keys are dealt out by document, so a group of copies doesn't fill one
+    keys are dealt out by document and row, so a group of copies doesn't fill one
     partition. Repeated and null keys are packed like any other row.
     """
     kind = docs.select(quoted(key)).schema[0].dataType
 
     def tokenize(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        end = None
         for batch in batches:
-            encode, narrow = _encoder(tokenizer_file)
+            encoding, narrow = _encoder(tokenizer_file)
             end, at = np.array([end_id], narrow).tobytes(), 0
             for group in in_groups(batch["text"]):
-                ids = [found + end for found in encode(group)]
+                ids = [array(narrow.char, encoding.encode_ordinary(text)).tobytes() + end for text in group]
                 points = curve_points([np.frombuffer(found, narrow) for found in ids])
                 yield pd.DataFrame({"doc_id": batch["doc_id"].iloc[at:at + len(ids)].to_numpy(),
                                     "place": hilbert_keys(points, 12), "ids": ids})
@@ -158,8 +147,9 @@ def pack_documents(docs: DataFrame, tokenizer_file: str, *, key: str = "doc_id",
     # keys travel as text: pandas would turn whole numbers into floats where some are null
     (docs.select(quoted(key).cast("string").alias("doc_id"), quoted(text).alias("text"))
      .mapInPandas(tokenize, "doc_id string, place long, ids binary")
+     .withColumn("row", F.monotonically_increasing_id())
      .write.option("compression", "zstd").parquet(stored))
-    return (spark.read.parquet(stored).repartitionByRange("place", "doc_id").sortWithinPartitions("place", "doc_id")
+    return (spark.read.parquet(stored).repartitionByRange("place", "doc_id", "row").sortWithinPartitions("place", "doc_id")
             .mapInPandas(pack, PIECES).withColumn("doc_id", F.col("doc_id").cast(kind)))
 
 

@@ -158,7 +158,8 @@ def find_secrets(docs: DataFrame, model: RandomStringModel, *, text: str = "text
 def redact_secrets(docs: DataFrame, *, mask: str = "[secret]", threshold: float = 15.0) -> DataFrame:
     """The documents with every secret in ``text`` replaced by ``mask``; ``n_chars`` follows the new text."""
     model = fit_random_strings(labelled_runs(docs))
-    found = find_secrets(docs, model, column="_secrets", threshold=threshold)
+    rows = docs.select(F.struct(*map(quoted, docs.columns)).alias("doc"), "text")  # whatever further columns are called
+    found = find_secrets(rows, model, threshold=threshold)
     start = F.struct(F.lit(0).alias("at"), F.array().cast("array<string>").alias("parts"))
 
     def add(state: Column, span: Column) -> Column:
@@ -167,13 +168,14 @@ def redact_secrets(docs: DataFrame, *, mask: str = "[secret]", threshold: float
         return F.struct(F.greatest(state["at"], span["end"]).alias("at"),
                         F.when(span["start"] >= state["at"], parts).otherwise(state["parts"]).alias("parts"))
 
-    clean = F.aggregate("_secrets", start, add, lambda s: F.concat(
+    clean = F.aggregate("secrets", start, add, lambda s: F.concat(
         F.array_join(s["parts"], ""), F.substring("text", s["at"] + 1, F.length("text") - s["at"])))
-    redacted = found.withColumn("text", F.when(F.size("_secrets") > 0, clean).otherwise(F.col("text")))
-    if "n_chars" in docs.columns:
-        redacted = redacted.withColumn("n_chars", F.when(F.size("_secrets") > 0, F.length("text")).otherwise(F.col("n_chars"))
-                                       .cast(docs.schema["n_chars"].dataType))
-    return redacted.select(*map(quoted, docs.columns))
+    any_secret = F.size("secrets") > 0
+    redacted = found.select("doc", any_secret.alias("changed"), F.when(any_secret, clean).otherwise(F.col("text")).alias("text"))
+    chars = F.when(F.col("changed"), F.length("text"))
+    new = {"text": F.col("text"), "n_chars": F.coalesce(chars, F.col("doc.n_chars")).cast(docs.schema["n_chars"].dataType)
+           if "n_chars" in docs.columns else None}
+    return redacted.select(*[new[c].alias(c) if c in new else F.col("doc").getField(c).alias(c) for c in docs.columns])
 
 
 def document_secrets(spark: SparkSession, folder: str) -> DataFrame:

@@ -4,6 +4,7 @@ import random
 
 import numpy as np
 
+from sparkferry.llm import near_duplicates
 from sparkferry.llm.embedding_dedup import near_duplicate_vectors, unit_vector
 from sparkferry.llm.links import spanning_labels
 from sparkferry.llm.near_duplicates import keep_one_of_each_group, near_duplicate_documents
@@ -46,7 +47,7 @@ def test_vectors(spark):
     rows = spark.createDataFrame(list(enumerate(vectors)), "vec_id long, embedding array<double>")
     units = [unit_vector(v) for v in vectors]
     alike = lambda a, b: a is not None and b is not None and np.frombuffer(a) @ np.frombuffer(b) >= 0.95
-    found = near_duplicate_vectors(rows).orderBy("vec_id").collect()
+    found = near_duplicate_vectors(rows, window=24).orderBy("vec_id").collect()
     assert [r["component_id"] for r in found] == _components(units, alike)
     assert [r["n_links"] for r in found] == [sum(alike(a, b) for j, b in enumerate(units) if i != j) for i, a in enumerate(units)]
 
@@ -65,3 +66,25 @@ def test_vectors_of_a_crowded_topic(spark):
     rows = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(vectors)], "vec_id long, embedding array<double>")
     found = {r["vec_id"]: r for r in near_duplicate_vectors(rows).collect()}
     assert sum(found[i]["component_id"] == found[5000 + i]["component_id"] and found[i]["n_links"] > 0 for i in range(1000)) >= 999
+
+
+def test_documents_without_ids(spark):
+    draw = random.Random(3)
+    base = [str(draw.randint(0, 5000)) for _ in range(100)]
+    near, other, lonely = " ".join(base[:-1]), " ".join(base), " ".join(base[::-1])
+    rows = [(7, other, 1), (None, near, 2), (None, near, 3), (None, lonely, 4), (None, lonely, 5), (None, lonely + " more", 6),
+            (9, None, 7), (9, None, 8), (None, "", 9)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, key int").selectExpr("*", "'a' as copy", "1 as row")
+    found = [(r["doc_id"], r["component_id"], r["kept"]) for r in near_duplicate_documents(docs).collect()]
+    assert found.count((None, 7, False)) == 2 and found.count((7, 7, True)) == 1
+    kept = keep_one_of_each_group(docs)
+    assert kept.columns == docs.columns
+    assert sorted((str(r["doc_id"]), (r["text"] or "")[:len(lonely)]) for r in kept.collect()) == sorted(
+        [("7", other), ("None", lonely), ("9", ""), ("None", "")])
+
+
+def test_long_texts_are_hashed_in_slices(monkeypatch):
+    text = " ".join(str(i * i) for i in range(3000)) + "x" * 500 + " \t end"
+    whole = near_duplicates.shingles(text)
+    monkeypatch.setattr(near_duplicates, "SLICE", 100)
+    assert (near_duplicates.shingles(text) == whole).all() and len(near_duplicates.shingles("y" * 300)) == 1
