@@ -5,8 +5,9 @@ that an edit changes the digests near it only. A sketch deals the digests of a t
 few cells; a cell holds their number, their exclusive or, and that of their
 check sums. Subtracting two sketches cancels the paragraphs that both texts
 have. A cell that is left with a single digest reveals it, and taking this digest out
-of its other cells reveals more. Where too many paragraphs differ for the
-cells, the digests are dealt to eight sketches instead of one, and so on.
+of its other cells reveals more. Texts with many paragraphs get several
+sketches from the start, and where too many differ for the cells of one, its
+digests are dealt to four others, and so on.
 
 Everything is built from Spark's own functions and runs in the JVM.
 """
@@ -27,7 +28,9 @@ TABLES, CELLS = 3, 8
 #: Peeling ends by itself; no sketch of this size needs more rounds than it has cells.
 ROUNDS = TABLES * CELLS
 #: Bits of a digest that choose its cells; the rest, from the top, choose the sketch.
-CELL_BITS, SPLIT_BITS = 3, 3
+CELL_BITS = 3
+#: Digests of both texts that a sketch gets, if all of them differ; and how often digests are dealt to four at once.
+FULL, MOST_SPLITS = 24, 3
 #: Characters up to which a line is one paragraph, and characters of a piece at most.
 LONG_LINE, LONGEST_PIECE = 80, 128
 #: One in so many different units (a word or less) ends a piece.
@@ -104,14 +107,11 @@ def peel(cells: Column) -> Column:
             lambda c: F.struct(c["n"].alias("n"), c["digests"].alias("digest"))))
 
     def without(of: Column, fresh: Column) -> Column:
-        def here(digest: Column, i: Column) -> Column:
-            found = F.when(i < CELLS, _cell(digest, 0) == i)
-            for table in range(1, TABLES):
-                found = found.when(i < CELLS * (table + 1), _cell(digest, table) == i - CELLS * table)
-            return found
+        def table(t: int) -> Column:
+            return F.transform(F.slice(of, t * CELLS + 1, CELLS), lambda cell, i: F.aggregate(
+                F.filter(fresh, lambda d: _cell(d["digest"], t) == i), cell, lambda c, d: _put(c, -d["n"], d["digest"])))
 
-        return F.transform(of, lambda cell, i: F.aggregate(
-            F.filter(fresh, lambda d: here(d["digest"], i)), cell, lambda c, d: _put(c, -d["n"], d["digest"])))
+        return F.concat(*map(table, range(TABLES)))
 
     def step(state: Column, _: Column) -> Column:
         def take_out(fresh: Column) -> Column:
@@ -130,30 +130,32 @@ def count_differences(pairs: DataFrame) -> DataFrame:
     """How many digests only one side of each pair has: columns ``pair`` and ``differing``.
 
     ``pairs`` has a unique ``pair`` and two arrays of distinct digests, ``a``
-    and ``b``. Pairs whose sketches can't be peeled are tried again with their
-    digests dealt to eight times as many sketches. Each retry works on the
-    sketches that failed only, so long texts take more rounds, not larger rows.
+    and ``b``. The sizes of both choose the first number of sketches. Sketches that can't be peeled are tried again with their
+    digests dealt to four times as many. Each retry works on those
+    that failed only, so long texts take more rounds, not larger rows.
     """
-    done, rest, depth = [], pairs.select("pair", "a", "b"), 0
+    done, rest, least = [], pairs.select("pair", "a", "b", F.lit(0).alias("used")), 0
     while True:
-        tried = checkpoint(rest.withColumn("_p", peel(subtract(sketch(F.col("a")), sketch(F.col("b")))))
-                           .withColumn("_ok", ~F.exists("_p.cells", lambda c: (c["n"] != 0) | (c["digests"] != 0)))
-                           .select("pair", (F.col("_p.left") + F.col("_p.right")).alias("differing"), "_ok",
+        size = F.size("a") + F.size("b")
+        splits = F.least(F.lit(MOST_SPLITS), F.greatest(F.lit(least), F.ceil(F.log(4.0, F.greatest(size, F.lit(1)) / FULL)))).cast("int")
+        sketches = F.call_function("shiftleft", F.lit(1), 2 * F.col("splits"))
+
+        def part_of(side: str) -> Column:
+            return F.filter(side, lambda d: F.call_function("shiftrightunsigned", d, 64 - F.col("used") - 2 * F.col("splits"))
+                            .bitwiseAND(sketches.cast("long") - 1) == F.col("part"))
+
+        parts = (rest.withColumn("splits", splits).withColumn("part", F.explode(F.sequence(F.lit(0), sketches - 1)))
+                 .select("pair", part_of("a").alias("a"), part_of("b").alias("b"), (F.col("used") + 2 * F.col("splits")).alias("used"))
+                 .where((F.size("a") > 0) | (F.size("b") > 0)))
+        peeled = F.when(F.size("a") + F.size("b") <= 2 * FULL, peel(subtract(sketch(F.col("a")), sketch(F.col("b")))))
+        tried = checkpoint(parts.withColumn("_p", peeled)
+                           .withColumn("_ok", F.col("_p").isNotNull() & ~F.exists("_p.cells", lambda c: (c["n"] != 0) | (c["digests"] != 0)))
+                           .select("pair", (F.col("_p.left") + F.col("_p.right")).alias("differing"), "used", "_ok",
                                    *[F.when(~F.col("_ok"), F.col(side)).alias(side) for side in ("a", "b")]))
         done.append(tried.where("_ok").select("pair", "differing"))
-        rest = tried.where("not _ok")
+        rest, least = tried.where("not _ok").select("pair", "a", "b", "used"), 1
         if rest.isEmpty():
-            break
-        shift = 64 - SPLIT_BITS * (depth + 1)
-        parts = F.explode(F.sequence(F.lit(0), F.lit((1 << SPLIT_BITS) - 1))).alias("part")
-
-        def dealt(side: str) -> Column:
-            return F.filter(side, lambda d: F.shiftrightunsigned(d, shift).bitwiseAND((1 << SPLIT_BITS) - 1) == F.col("part"))
-
-        rest = (rest.select("pair", "a", "b", parts).select("pair", dealt("a").alias("a"), dealt("b").alias("b"))
-                .where((F.size("a") > 0) | (F.size("b") > 0)))
-        depth += 1
-    return reduce(DataFrame.unionAll, done).groupBy("pair").agg(F.sum("differing").alias("differing"))
+            return reduce(DataFrame.unionAll, done).groupBy("pair").agg(F.sum("differing").alias("differing"))
 
 
 def fingerprint_versions(versions: DataFrame, others: dict[str, str], *, text: str = "text",
@@ -170,6 +172,7 @@ def fingerprint_versions(versions: DataFrame, others: dict[str, str], *, text: s
     names = ["text", *others.values()]
     digests = checkpoint(versions.select(
         *map(quoted, keep), *[paragraph_digests(quoted(c)).alias(f"_{x}") for c, x in zip([text, *others], names)])
+        .withColumns({f"_n_{x}": F.size(f"_{x}") for x in names})  # so that an array needn't be shuffled for its size
         .withColumn("_row", F.monotonically_increasing_id()))
     sides = F.array(*[F.struct(F.lit(i).alias("i"), F.col(f"_{x}").alias("b")) for i, x in enumerate(others.values())])
     pairs = (digests.select("_row", F.col("_text").alias("a"), F.explode(sides).alias("s"))
@@ -178,7 +181,7 @@ def fingerprint_versions(versions: DataFrame, others: dict[str, str], *, text: s
              .agg(*[F.sum(F.when(F.col("pair.i") == i, F.col("differing"))).alias(f"_d{i}") for i in range(len(others))]))
     columns = [sketch_text(sketch(F.col("_text"))).alias("fingerprint")]
     for i, x in enumerate(others.values()):
-        both, differing = F.size("_text") + F.size(f"_{x}"), F.coalesce(f"_d{i}", F.lit(0))
+        both, differing = F.col("_n_text") + F.col(f"_n_{x}"), F.coalesce(f"_d{i}", F.lit(0))
         columns += [sketch_text(sketch(F.col(f"_{x}"))).alias(f"{x}_fingerprint"),
                     F.when(both == 0, 1.0).otherwise((both - differing) / (both + differing)).alias(f"near_{x}")]
     return digests.join(found, "_row", "left").select(*map(quoted, keep), *columns)
