@@ -57,11 +57,9 @@ def source_targets(sizes: DataFrame, weights: DataFrame, max_copies: int = MAX_C
         "weight", "limit",
         F.coalesce(F.sum("limit").over(order.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0.0)).alias("full"),
         F.sum("weight").over(order.rowsBetween(Window.currentRow, Window.unboundedFollowing)).alias("open"))
-    total = sizes.agg(F.coalesce(F.sum("source_size"), F.lit(0)).alias("total"))
-    level = levels.crossJoin(F.broadcast(total)).agg(F.max((F.col("total") - F.col("full")) / F.col("open")).alias("level"))
-    return joined.join(F.broadcast(level)).select(
-        "source", "source_size",
-        F.least("limit", F.coalesce(F.col("weight") * F.col("level"), F.lit(0.0))).alias("target"))
+    total = sizes.agg(F.sum("source_size")).first()[0] or 0
+    level = levels.agg(F.max((F.lit(total) - F.col("full")) / F.col("open"))).first()[0] or 0.0
+    return joined.select("source", "source_size", F.least("limit", F.col("weight") * F.lit(float(level))).alias("target"))
 
 
 def _beside(docs: DataFrame, per_source: DataFrame, how: str = "inner") -> DataFrame:
