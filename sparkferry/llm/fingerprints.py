@@ -7,7 +7,7 @@ check sums. Subtracting two sketches cancels the paragraphs that both texts
 have. A cell that is left with a single digest reveals it, and taking this digest out
 of its other cells reveals more. Texts with many paragraphs get several
 sketches from the start, and where too many differ for the cells of one, its
-digests are dealt to four others, and so on.
+digests are dealt to others, and so on.
 
 Everything is built from Spark's own functions and runs in the JVM.
 """
@@ -27,10 +27,10 @@ from sparkferry.session import checkpoint
 TABLES, CELLS = 3, 8
 #: Peeling ends by itself; no sketch of this size needs more rounds than it has cells.
 ROUNDS = TABLES * CELLS
-#: Bits of a digest that choose its cells; the rest, from the top, choose the sketch.
+#: Bits of a digest that choose its cell in a table; others choose the sketch.
 CELL_BITS = 3
-#: Digests of both texts that a sketch gets, if all of them differ; and how often digests are dealt to four at once.
-FULL, MOST_SPLITS = 24, 3
+#: Digests of both texts that a sketch gets on average, all of which may differ; and sketches dealt to at once.
+FULL, MOST_SKETCHES = 18, 64
 #: Characters up to which a line is one paragraph, and characters of a piece at most.
 LONG_LINE, LONGEST_PIECE = 80, 128
 #: One in so many different units (a word or less) ends a piece.
@@ -130,30 +130,29 @@ def count_differences(pairs: DataFrame) -> DataFrame:
     """How many digests only one side of each pair has: columns ``pair`` and ``differing``.
 
     ``pairs`` has a unique ``pair`` and two arrays of distinct digests, ``a``
-    and ``b``. The sizes of both choose the first number of sketches. Sketches that can't be peeled are tried again with their
-    digests dealt to four times as many. Each retry works on those
-    that failed only, so long texts take more rounds, not larger rows.
+    and ``b``. The sizes of both choose the number of sketches. Those that can't be peeled are tried
+    again with their digests dealt to two others at least. So long texts take more rounds, not larger rows.
     """
-    done, rest, least = [], pairs.select("pair", "a", "b", F.lit(0).alias("used")), 0
+    done, rest, turn = [], pairs.select("pair", "a", "b"), 0
     while True:
         size = F.size("a") + F.size("b")
-        splits = F.least(F.lit(MOST_SPLITS), F.greatest(F.lit(least), F.ceil(F.log(4.0, F.greatest(size, F.lit(1)) / FULL)))).cast("int")
-        sketches = F.call_function("shiftleft", F.lit(1), 2 * F.col("splits"))
+        number = F.least(F.lit(MOST_SKETCHES), F.greatest(F.lit(1 if turn == 0 else 2), F.ceil(size / FULL))).cast("int")
 
-        def part_of(side: str) -> Column:
-            return F.filter(side, lambda d: F.call_function("shiftrightunsigned", d, 64 - F.col("used") - 2 * F.col("splits"))
-                            .bitwiseAND(sketches.cast("long") - 1) == F.col("part"))
+        def dealt(side: str) -> Column:
+            def choice(digest: Column) -> Column:  # another one in each turn
+                return F.shiftrightunsigned(digest, TABLES * CELL_BITS) if turn == 0 else F.xxhash64(digest, F.lit(turn))
 
-        parts = (rest.withColumn("splits", splits).withColumn("part", F.explode(F.sequence(F.lit(0), sketches - 1)))
-                 .select("pair", part_of("a").alias("a"), part_of("b").alias("b"), (F.col("used") + 2 * F.col("splits")).alias("used"))
-                 .where((F.size("a") > 0) | (F.size("b") > 0)))
-        peeled = F.when(F.size("a") + F.size("b") <= 2 * FULL, peel(subtract(sketch(F.col("a")), sketch(F.col("b")))))
+            return F.filter(side, lambda d: F.pmod(choice(d), F.col("number")) == F.col("part"))
+
+        parts = (rest.withColumn("number", number).withColumn("part", F.explode(F.sequence(F.lit(0), F.col("number") - 1)))
+                 .select("pair", dealt("a").alias("a"), dealt("b").alias("b")).where((F.size("a") > 0) | (F.size("b") > 0)))
+        peeled = F.when(size <= 3 * FULL, peel(subtract(sketch(F.col("a")), sketch(F.col("b")))))
         tried = checkpoint(parts.withColumn("_p", peeled)
                            .withColumn("_ok", F.col("_p").isNotNull() & ~F.exists("_p.cells", lambda c: (c["n"] != 0) | (c["digests"] != 0)))
-                           .select("pair", (F.col("_p.left") + F.col("_p.right")).alias("differing"), "used", "_ok",
+                           .select("pair", (F.col("_p.left") + F.col("_p.right")).alias("differing"), "_ok",
                                    *[F.when(~F.col("_ok"), F.col(side)).alias(side) for side in ("a", "b")]))
         done.append(tried.where("_ok").select("pair", "differing"))
-        rest, least = tried.where("not _ok").select("pair", "a", "b", "used"), 1
+        rest, turn = tried.where("not _ok").select("pair", "a", "b"), turn + 1
         if rest.isEmpty():
             return reduce(DataFrame.unionAll, done).groupBy("pair").agg(F.sum("differing").alias("differing"))
 
