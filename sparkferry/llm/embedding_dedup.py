@@ -155,7 +155,8 @@ def neighbour_links(vectors: DataFrame, pool: np.ndarray, passes: range, pivots:
     parts = (in_order.groupBy("part").agg(F.count("*").alias("n"), F.min("at").alias("first"))
              .select("part", (before - F.col("first")).alias("shift")))  # one row for each partition
     block = F.floor((F.col("at") + F.col("shift")) / window)
-    return (in_order.join(F.broadcast(parts), "part").select("pass", "node", block.alias("block"), F.explode(F.array(F.lit(False), F.lit(True))).alias("next"))
+    return (in_order.join(F.broadcast(parts), "part")
+            .select("pass", "node", block.alias("block"), F.explode(F.array(F.lit(False), F.lit(True))).alias("next"))
             .withColumn("block", F.col("block") - F.col("next").cast("int"))
             .join(vectors.select("node", "vector"), "node").groupBy("block").applyInPandas(compare, "node long, key long"))
 
