@@ -19,14 +19,15 @@ from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType
 
 from sparkferry.operators.clean import quoted
 from sparkferry.session import checkpoint
 
 #: A digest has one cell in each of three tables.
 TABLES, CELLS = 3, 8
-#: Peeling ends by itself; no sketch of this size needs more rounds than it has cells.
-ROUNDS = TABLES * CELLS
+#: Rounds of peeling; a sketch that takes more counts as failed and is dealt anew. Few do.
+ROUNDS = 10
 #: Bits of a digest that choose its cell in a table; others choose the sketch.
 CELL_BITS = 3
 #: Digests of both texts that a sketch gets on average, all of which may differ; and sketches dealt to at once.
@@ -45,7 +46,7 @@ def line_pieces(line: Column) -> Column:
     but most small Latin letters, which also divides text without spaces.
     """
     marked = F.transform(F.split(line, "(?<=[^b-z])"), lambda unit: F.when(
-        F.pmod(F.xxhash64(unit), F.lit(UNITS)) == 0, F.concat(unit, F.lit("\n"))).otherwise(unit))
+        F.xxhash64(unit).bitwiseAND(UNITS - 1) == 0, F.concat(unit, F.lit("\n"))).otherwise(unit))
     return F.when(F.length(line) <= LONG_LINE, F.array(line)).otherwise(
         F.regexp_extract_all(F.array_join(marked, ""), F.lit(f"[^\n]{{1,{LONGEST_PIECE}}}"), F.lit(0)))
 
@@ -56,8 +57,18 @@ def paragraph_digests(text: Column) -> Column:
     return F.array_distinct(F.transform(F.filter(pieces, lambda piece: F.trim(piece) != ""), lambda piece: F.xxhash64(piece)))
 
 
+def _long(number: int) -> Column:
+    return F.lit(number).cast("long")
+
+
 def _cell(digest: Column, table: int) -> Column:
-    return F.shiftrightunsigned(digest, CELL_BITS * table).bitwiseAND(CELLS - 1)
+    """The bits of a digest that name its cell in a table, left in their place."""
+    return digest.bitwiseAND(_long(CELLS - 1 << CELL_BITS * table))
+
+
+def _cells(table: int) -> Column:
+    """The names of a table's cells, in order."""
+    return F.sequence(_long(0), _long(CELLS - 1 << CELL_BITS * table), _long(1 << CELL_BITS * table))
 
 
 def _put(cell: Column, n: Column, digest: Column) -> Column:
@@ -68,13 +79,13 @@ def _put(cell: Column, n: Column, digest: Column) -> Column:
 
 def sketch(digests: Column) -> Column:
     """The cells of an array of distinct digests."""
-    empty = F.struct(F.lit(0).alias("n"), F.lit(0).cast("long").alias("digests"), F.lit(0).cast("long").alias("checks"))
+    empty = F.struct(F.lit(0).alias("n"), _long(0).alias("digests"), _long(0).alias("checks"))
 
     def table(t: int) -> Column:
-        return F.transform(F.sequence(F.lit(0), F.lit(CELLS - 1)), lambda i: F.aggregate(
-            F.filter(digests, lambda d: _cell(d, t) == i), empty, lambda cell, d: _put(cell, F.lit(1), d)))
+        return F.transform(_cells(t), lambda name: F.aggregate(
+            F.filter(digests, lambda d: _cell(d, t) == name), empty, lambda cell, d: _put(cell, F.lit(1), d)))
 
-    return F.concat(*map(table, range(TABLES)))
+    return F.flatten(F.array(*map(table, range(TABLES))))
 
 
 def sketch_text(cells: Column) -> Column:
@@ -96,33 +107,36 @@ def _let(value: Column, use: Callable[[Column], Column]) -> Column:
 
 
 def peel(cells: Column) -> Column:
-    """Recover the digests in subtracted cells: ``struct<live, cells, left, right>``.
+    """Recover the digests in subtracted cells: ``struct<live, cells, found>`` with the number found.
 
-    ``left`` and ``right`` count the digests recovered from each side.
-    Recovery is complete when every cell is empty in the end.
+    A cell whose checks are those of its digests holds a single one, of either
+    side. Recovery is complete when every cell is empty in the end.
     """
     def singles(of: Column) -> Column:
         return F.array_distinct(F.transform(
-            F.filter(of, lambda c: (F.abs(c["n"]) == 1) & (F.xxhash64(c["digests"]) == c["checks"])),
-            lambda c: F.struct(c["n"].alias("n"), c["digests"].alias("digest"))))
+            F.filter(of, lambda c: (c["checks"] != 0) & (F.xxhash64(c["digests"]) == c["checks"])), lambda c: c["digests"]))
 
     def without(of: Column, fresh: Column) -> Column:
+        def take(cell: Column, digest: Column) -> Column:
+            return F.struct(cell["digests"].bitwiseXOR(digest).alias("digests"),
+                            cell["checks"].bitwiseXOR(F.xxhash64(digest)).alias("checks"))
+
         def table(t: int) -> Column:
-            return F.transform(F.slice(of, t * CELLS + 1, CELLS), lambda cell, i: F.aggregate(
-                F.filter(fresh, lambda d: _cell(d["digest"], t) == i), cell, lambda c, d: _put(c, -d["n"], d["digest"])))
+            return F.zip_with(F.slice(of, t * CELLS + 1, CELLS), _cells(t), lambda cell, name: F.when(
+                cell["checks"] == 0, cell).otherwise(F.aggregate(F.filter(fresh, lambda d: _cell(d, t) == name), cell, take)))
 
-        return F.concat(*map(table, range(TABLES)))
+        return F.flatten(F.array(*map(table, range(TABLES))))
 
     def step(state: Column, _: Column) -> Column:
         def take_out(fresh: Column) -> Column:
-            return F.struct(
-                (F.size(fresh) > 0).alias("live"), without(state["cells"], fresh).alias("cells"),
-                (state["left"] + F.size(F.filter(fresh, lambda d: d["n"] > 0))).alias("left"),
-                (state["right"] + F.size(F.filter(fresh, lambda d: d["n"] < 0))).alias("right"))
+            some = F.size(fresh) > 0
+            return F.struct(some.alias("live"), F.when(some, without(state["cells"], fresh)).otherwise(state["cells"]).alias("cells"),
+                            (state["found"] + F.size(fresh)).alias("found"))
 
         return F.when(state["live"], _let(singles(state["cells"]), take_out)).otherwise(state)
 
-    begin = F.struct(F.lit(True).alias("live"), cells.alias("cells"), F.lit(0).alias("left"), F.lit(0).alias("right"))
+    begin = F.struct(F.lit(True).alias("live"), F.transform(cells, lambda c: F.struct(
+        c["digests"].alias("digests"), c["checks"].alias("checks"))).alias("cells"), F.lit(0).alias("found"))
     return F.aggregate(F.sequence(F.lit(1), F.lit(ROUNDS)), begin, step)
 
 
@@ -148,8 +162,8 @@ def count_differences(pairs: DataFrame) -> DataFrame:
                  .select("pair", dealt("a").alias("a"), dealt("b").alias("b")).where((F.size("a") > 0) | (F.size("b") > 0)))
         peeled = F.when(size <= 3 * FULL, peel(subtract(sketch(F.col("a")), sketch(F.col("b")))))
         tried = checkpoint(parts.withColumn("_p", peeled)
-                           .withColumn("_ok", F.col("_p").isNotNull() & ~F.exists("_p.cells", lambda c: (c["n"] != 0) | (c["digests"] != 0)))
-                           .select("pair", (F.col("_p.left") + F.col("_p.right")).alias("differing"), "_ok",
+                           .withColumn("_ok", F.col("_p").isNotNull() & ~F.exists("_p.cells", lambda c: (c["digests"] != 0) | (c["checks"] != 0)))
+                           .select("pair", F.col("_p.found").alias("differing"), "_ok",
                                    *[F.when(~F.col("_ok"), F.col(side)).alias(side) for side in ("a", "b")]))
         done.append(tried.where("_ok").select("pair", "differing"))
         rest, turn = tried.where("not _ok").select("pair", "a", "b"), turn + 1
@@ -161,7 +175,8 @@ def fingerprint_versions(versions: DataFrame, others: dict[str, str], *, text: s
                          keep: tuple[str, ...] = ("doc_id",)) -> DataFrame:
     """Fingerprints of a text column and of other texts beside it, and how alike they are.
 
-    ``others`` names further text columns and gives each a short name. The result has the
+    ``others`` names further text columns and gives each a short name; a column of arrays is taken
+    for texts' ``paragraph_digests``, so that a text compared more than once needs cutting only once. The result has the
     ``keep`` columns, ``fingerprint``, and for each short name ``x`` the columns
     ``x_fingerprint`` and ``near_x``: the share of common paragraphs (or pieces of
     long ones) among all those of both texts, from the number of differing digests that peeling
@@ -169,8 +184,13 @@ def fingerprint_versions(versions: DataFrame, others: dict[str, str], *, text: s
     nothing else (0). Equal texts have equal fingerprints; null counts as empty.
     """
     names = ["text", *others.values()]
+
+    def digests_of(column: str) -> Column:
+        ready = isinstance(versions.schema[column].dataType, ArrayType)
+        return quoted(column) if ready else paragraph_digests(quoted(column))
+
     digests = checkpoint(versions.select(
-        *map(quoted, keep), *[paragraph_digests(quoted(c)).alias(f"_{x}") for c, x in zip([text, *others], names)])
+        *map(quoted, keep), *[digests_of(c).alias(f"_{x}") for c, x in zip([text, *others], names)])
         .withColumns({f"_n_{x}": F.size(f"_{x}") for x in names})  # so that an array needn't be shuffled for its size
         .withColumn("_row", F.monotonically_increasing_id()))
     sides = F.array(*[F.struct(F.lit(i).alias("i"), F.col(f"_{x}").alias("b")) for i, x in enumerate(others.values())])

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from sparkferry.llm.byte_bpe import PerfectHash, decode_ids, encode_texts, read_ranks
 from sparkferry.llm.chat_format import conversation_digests, format_turns, read_turn
-from sparkferry.llm.fingerprints import fingerprint_versions
+from sparkferry.llm.fingerprints import fingerprint_versions, paragraph_digests
 from sparkferry.llm.language_id import UNDETERMINED, identify_language, learn_profiles
 from sparkferry.llm.packing import hilbert_keys, pack_documents
 from sparkferry.llm.pieces import SPLIT_PATTERN
@@ -124,6 +124,22 @@ def test_fingerprints_of_a_long_line(spark):
         assert min(near[0], near[1]) >= (0.8 if text != "of " * 900 else 0.3) and near[2] >= 0.3 and near[3] == 0
 
 
+def test_likeness_equals_that_of_all_digests(spark):
+    draw = random.Random(8)
+    def line(): return " ".join(f"w{draw.randrange(500)}" for _ in range(draw.choice((3, 60, 400))))
+    pairs = []
+    for i in range(30):
+        a = [line() for _ in range(draw.randrange(12))]
+        pairs.append((i, "\n".join(a), "\n".join(a[: len(a) // 2] + [line() for _ in range(draw.randrange(4))])))
+    rows = spark.createDataFrame(pairs, "doc_id long, text string, other string")
+    cut = rows.select("doc_id", *[paragraph_digests(rows[c]).alias(c) for c in ("text", "other")])
+    known = {r["doc_id"]: (set(r["text"]), set(r["other"])) for r in cut.collect()}
+    from_texts, from_digests = [{r["doc_id"]: r for r in fingerprint_versions(of, {"other": "other"}).collect()} for of in (rows, cut)]
+    assert from_texts == from_digests and len(from_texts) == 30
+    for i, (a, b) in known.items():
+        assert from_texts[i]["near_other"] == pytest.approx(len(a & b) / len(a | b) if a | b else 1.0)
+
+
 def test_secrets(spark):
     texts = ["é token = 'abcdefgh1234' x", "AKIA" + "B7" * 8, "ff" * 10, "password: short", None, "plain words only"]
     model = fit_random_strings(labelled_runs(_docs(spark, texts)))
